@@ -27,7 +27,7 @@ def _matrix(mixes: pa.ListArray, vocabulary: np.ndarray) -> tuple[np.ndarray, np
     return matrix, np.bincount(rows[~inside], shares[~inside] ** 2, len(mixes))
 
 
-def as_points(first: pa.ListArray, second: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+def _as_points(first: pa.ListArray, second: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """Dense points with the same distances from one block to the other as the mixes have.
 
     Products that occur on one side only fold into one axis per side, so rare names cost nothing.
@@ -40,27 +40,41 @@ def as_points(first: pa.ListArray, second: pa.ListArray) -> tuple[np.ndarray, np
     )
 
 
-def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def _squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     squared = (a * a).sum(axis=1)[:, None] - 2 * a @ b.T + (b * b).sum(axis=1)
     return np.maximum(squared, 0, out=squared)
 
 
 def nearest(queries: pa.ListArray, members: pa.ListArray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """For each query, the positions of its ``count`` nearest members and the distances to them."""
-    a, b = as_points(queries, members)
+    a, b = _as_points(queries, members)
     count = min(count, len(b))
-    positions = np.argpartition(squared_distances(a, b), count - 1, axis=1)[:, :count]
+    positions = np.argpartition(_squared_distances(a, b), count - 1, axis=1)[:, :count]
     return positions, np.linalg.norm(a[:, None, :] - b[positions], axis=2)
 
 
-def distances_to_cells(
-    mixes: pa.ListArray, homes: np.ndarray, pivots: pa.ListArray
-) -> np.ndarray:
-    """A lower bound on the distance from each mix to anything in each pivot's cell.
+def nearest_pivot(pivots: pa.ListArray, mixes: pa.ListArray) -> pa.Array:
+    return pa.array(_squared_distances(*_as_points(mixes, pivots)).argmin(axis=1))
 
-    A cell lies beyond the plane halfway between its pivot and the pivot of the mix's home cell.
+
+def reachable_cells(
+    pivots: pa.ListArray, mixes: pa.ListArray, homes: pa.Array, radii: pa.Array
+) -> pa.ListArray:
+    """For each mix, the cells other than its home that can hold something within its radius.
+
+    A cell lies beyond the plane halfway between its pivot and that of the home cell.
     """
-    squared = squared_distances(*as_points(mixes, pivots))
-    apart = np.sqrt(squared_distances(*as_points(pivots.take(homes), pivots)))
-    further = squared - squared[np.arange(len(homes)), homes][:, None]
-    return further / (2 * np.maximum(apart, 1e-6))
+    at_home = np.arange(len(mixes)), homes.to_numpy()
+    squared = _squared_distances(*_as_points(mixes, pivots))
+    apart = np.sqrt(_squared_distances(*_as_points(pivots.take(homes), pivots)))
+    to_plane = (squared - squared[at_home][:, None]) / (2 * np.maximum(apart, 1e-6))
+    reached = to_plane < radii.to_numpy()[:, None]
+    reached[at_home] = False
+    starts = np.concatenate([[0], reached.sum(axis=1).cumsum()]).astype(np.int32)
+    return pa.ListArray.from_arrays(starts, reached.nonzero()[1])
+
+
+def in_slices(function, pivots: pa.ListArray, *columns: pa.Array, rows: int = 512) -> pa.Array:
+    """Apply ``function`` to few rows at a time, since it builds a matrix of rows by pivots."""
+    slices = ([each.slice(at, rows) for each in columns] for at in range(0, len(columns[0]), rows))
+    return pa.concat_arrays([function(pivots, *part) for part in slices])

@@ -6,7 +6,6 @@ that reach within that bound. No candidate is ever capped or sampled away.
 """
 
 import math
-from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargomix.columns import ROUTE
-from cargomix.mixes.geometry import as_points, distances_to_cells, nearest, squared_distances
+from cargomix.mixes.geometry import in_slices, nearest, nearest_pivot, reachable_cells
 from cargomix.operators.ranking import top_per_group
 from cargomix.workspace import materialize, materialize_observing
 
@@ -70,32 +69,20 @@ def _choose_pivots(vectors: DataFrame, count: int) -> pa.ListArray:
     return distinct.orderBy(F.xxhash64("mix")).limit(count).toArrow()["mix"].combine_chunks()
 
 
-def _in_slices(function: Callable[..., pa.Array], rows: int = 512) -> Callable[..., pa.Array]:
-    """Apply ``function`` to few rows at a time, since it builds a matrix of rows by pivots."""
-
-    def sliced(*columns: pa.Array) -> pa.Array:
-        starts = range(0, len(columns[0]), rows)
-        return pa.concat_arrays([function(*(each.slice(at, rows) for each in columns)) for at in starts])
-
-    return sliced
-
-
 def _home_cell(pivots: pa.ListArray) -> Column:
+    @F.arrow_udf("bigint")
     def home(mixes: pa.Array) -> pa.Array:
-        return pa.array(squared_distances(*as_points(mixes, pivots)).argmin(axis=1))
+        return in_slices(nearest_pivot, pivots, mixes)
 
-    return F.arrow_udf(_in_slices(home), "bigint", F.ArrowUDFType.SCALAR)("mix")
+    return home("mix")
 
 
 def _cells_within(pivots: pa.ListArray, radius: Column) -> Column:
+    @F.arrow_udf("array<bigint>")
     def others(mixes: pa.Array, homes: pa.Array, radii: pa.Array) -> pa.Array:
-        homes = homes.to_numpy()
-        reached = distances_to_cells(mixes, homes, pivots) < radii.to_numpy()[:, None]
-        reached[np.arange(len(homes)), homes] = False
-        starts = np.concatenate([[0], reached.sum(axis=1).cumsum()]).astype(np.int32)
-        return pa.ListArray.from_arrays(starts, reached.nonzero()[1])
+        return in_slices(reachable_cells, pivots, mixes, homes, radii)
 
-    return F.arrow_udf(_in_slices(others), "array<bigint>", F.ArrowUDFType.SCALAR)("mix", "cell", radius)
+    return others("mix", "cell", radius)
 
 
 def _search(queries: DataFrame, members: DataFrame, peers: int, block_rows: int) -> DataFrame:

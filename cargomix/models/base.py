@@ -1,5 +1,6 @@
 """What all models have in common, and the data that they learn from."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -10,6 +11,8 @@ from cargomix.columns import LABEL, MODEL_FEATURES
 from cargomix.operators.training_tables import feature_values, in_split, usable_features
 from cargomix.workspace import materialize_observing
 
+log = logging.getLogger(__name__)
+
 BOOSTED_TREES = "boosted_trees"
 RANDOM_FOREST = "random_forest"
 LINEAR_REGRESSION = "linear_regression"
@@ -43,15 +46,22 @@ class ShareModel(ABC):
         return F.array(*feature_values(self.features))
 
 
+def _summary(split: str) -> tuple[str, Column]:
+    month = F.when(F.col("split") == split, F.col("date"))
+    return split, F.struct(F.count(month), F.min(month), F.max(month))
+
+
 class TrainingSet:
-    """A model input table with a ``split`` column, computed once for all fits and evaluations."""
+    """A table with ``date`` and ``split`` columns, computed once for all fits and evaluations."""
 
     def __init__(self, table: DataFrame, label: str = LABEL, features: Sequence[str] = MODEL_FEATURES):
         self.spark = table.sparkSession
         self.label = label
         self.features = usable_features(table, features)
-        counts = {name: F.count_if(F.col("split") == name) for name in SPLITS}
-        self.table, self.sizes = materialize_observing(table, "training", **counts)
+        self.table, seen = materialize_observing(table, "training", **dict(map(_summary, SPLITS)))
+        self.sizes = {name: rows for name, (rows, _, _) in seen.items()}
+        for name in filter(self.sizes.get, SPLITS):
+            log.info("%s: %d rows from %s to %s", name, *seen[name])
 
     @property
     def can_train(self) -> bool:

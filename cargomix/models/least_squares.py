@@ -48,7 +48,9 @@ class LinearModel(ShareModel):
     def explain(self, rows: DataFrame) -> DataFrame:
         """``rows`` are also the background, so they are read twice."""
         values = feature_values(self.features)
-        means = [mean or 0.0 for mean in rows.agg(*map(F.avg, values)).first()]
+        # A summed mean can miss a constant by a rounding error, which would pass for importance.
+        exact = (F.when(F.min(v) == F.max(v), F.min(v)).otherwise(F.avg(v)) for v in values)
+        means = [mean or 0.0 for mean in rows.agg(*exact).first()]
         terms = zip(self.weights(), values, means, strict=True)
         return rows.withColumns(
             {

@@ -76,8 +76,10 @@ class FittedTrees(ShareModel):
             yield from walk(tree_no, node.leftChild, 2 * node_no, weight)
             yield from walk(tree_no, node.rightChild, 2 * node_no + 1, weight)
 
-        weights = enumerate(self.model.treeWeights[:trees])
-        nodes = (node for tree_no, weight in weights for node in walk(tree_no, 0, 1, weight))
+        weights = self.model.treeWeights[:trees]
+        if isinstance(self.model, RandomForestRegressionModel):
+            weights = [1 / len(weights)] * len(weights)
+        nodes = (node for tree_no, weight in enumerate(weights) for node in walk(tree_no, 0, 1, weight))
         return TreeEnsemble(nodes, self.features)
 
     @cached_property

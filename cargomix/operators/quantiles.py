@@ -33,31 +33,20 @@ class _Bracket(NamedTuple):
 
 
 def exact_quantiles(
-    df: DataFrame,
-    group: str,
-    value: str,
-    probabilities: Sequence[float],
-    frequency: str | None = None,
-    cells: int = CELLS,
+    df: DataFrame, group: str, value: str, probabilities: Sequence[float], cells: int = CELLS
 ) -> dict[Hashable, list[float]]:
     """Each group's quantiles, linearly interpolated at the zero-based position ``q * (n - 1)``.
 
-    A row counts ``frequency`` times. Values that are null or not finite are ignored. The groups
-    must be few, such as months or column names, and ``df`` should be a stored table, since it is
-    read once per pass.
+    Values that are null or not finite are ignored. The groups must be few, such as months or
+    column names, and ``df`` should be a stored table, since it is read once per pass.
     """
-    values = df.select(
-        F.col(group).alias("group"),
-        F.col(value).cast("double").alias("value"),
-        (F.col(frequency) if frequency else F.lit(1)).alias("frequency"),
-    ).where(F.col("group").isNotNull() & (F.abs("value") < math.inf))
-    summary = values.groupBy("group").agg(
-        F.min("value"), F.max("value"), F.count("*"), F.sum("frequency")
-    )
+    values = df.select(F.col(group).alias("group"), F.col(value).cast("double").alias("value"))
+    values = values.where(F.col("group").isNotNull() & (F.abs("value") < math.inf))
+    summary = values.groupBy("group").agg(F.min("value"), F.max("value"), F.count("*"))
 
     positions, brackets = {}, []
-    for name, low, high, rows, size in collect_at_most(summary, MAX_GROUPS, "the list of groups"):
-        positions[name] = [q * (size - 1) for q in probabilities]
+    for name, low, high, rows in collect_at_most(summary, MAX_GROUPS, "the list of groups"):
+        positions[name] = [q * (rows - 1) for q in probabilities]
         ranks = {side(at) for at in positions[name] for side in (math.floor, math.ceil)}
         brackets.append(_Bracket(name, low, high, rows, 0, sorted(ranks)))
 
@@ -84,31 +73,26 @@ def _narrow(values: DataFrame, brackets: list[_Bracket], cells: int) -> list[_Br
         brackets,
         f"group {group_type}, low double, high double, rows long, below long, ranks array<long>",
     )
-    # A bracket with few rows gets one cell per value, which closes it in this pass.
-    cell = F.expr(f"if(rows <= {cells}, value, floor((value - low) / (high - low) * {cells}))")
+    # A bracket with few rows gets one cell per value, which closes it in this pass. Dividing by
+    # the bracket's magnitude first keeps its width from overflowing.
+    magnitude = F.greatest(F.abs("low"), F.abs("high"))
+    value, low, high = (F.col(name) / magnitude for name in ("value", "low", "high"))
+    cell = F.when(F.col("rows") <= cells, F.col("value")).otherwise(
+        F.floor((value - low) / (high - low) * cells)
+    )
     histogram = (
         values.join(F.broadcast(bounds), "group")
         .where("value BETWEEN low AND high")
-        .groupBy("group", "below", cell.alias("cell"))
-        .agg(
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
-            F.count("*").alias("rows"),
-            F.sum("frequency").alias("size"),
-        )
+        .groupBy("group", "below", "ranks", cell.alias("cell"))
+        .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("rows"))
     )
-    running = F.sum("size").over(Window.partitionBy("group", "below").orderBy("cell"))
-    hits = (
-        histogram.withColumn("through", F.col("below") + running)
-        .join(F.broadcast(bounds.select("group", "below", "ranks")), ["group", "below"])
-        .selectExpr(
-            "group",
-            "low",
-            "high",
-            "rows",
-            "through - size AS below",
-            "filter(ranks, at -> at >= through - size AND at < through) AS ranks",
-        )
-        .where("size(ranks) > 0")
+    running = F.sum("rows").over(Window.partitionBy("group", "below").orderBy("cell"))
+    hits = histogram.withColumn("through", F.col("below") + running).selectExpr(
+        "group",
+        "low",
+        "high",
+        "rows",
+        "through - rows AS below",
+        "filter(ranks, at -> at >= through - rows AND at < through) AS ranks",
     )
-    return [_Bracket(*row) for row in hits.collect()]
+    return [_Bracket(*row) for row in hits.where("size(ranks) > 0").collect()]

@@ -18,7 +18,7 @@ from cargomix.models.base import ShareModel
 from cargomix.operators.cleaning import roll_up, valid_shipments
 from cargomix.operators.feature_panel import FeaturePanel
 from cargomix.operators.ranking import leaders
-from cargomix.operators.shares import MARKET_SIZE
+from cargomix.operators.shares import MARKET_SIZE, TREND_THRESHOLD
 from cargomix.sources.folders import Folder
 from cargomix.sources.keyed_table import KeyedTable
 from cargomix.streaming.runner import start_stream, update_name, upsert_batch
@@ -82,8 +82,13 @@ class MonthCloseStream:
 class TrendStream:
     """Shares, trend classes and leader flags that are right after every batch."""
 
-    def __init__(self, folder: Folder, **limits: float):
-        self.store = TrendStore(folder, **limits)
+    def __init__(
+        self,
+        folder: Folder,
+        market_size: float = MARKET_SIZE,
+        trend_threshold: float = TREND_THRESHOLD,
+    ):
+        self.store = TrendStore(folder, market_size, trend_threshold)
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         return start_stream(roll_up(feed), self.store.folder / "checkpoint", self._on_batch, every)

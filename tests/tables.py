@@ -1,6 +1,8 @@
 """Building small tables and comparing results."""
 
 import datetime as dt
+import io
+from contextlib import contextmanager, redirect_stdout
 from decimal import Decimal
 from pathlib import Path
 
@@ -9,9 +11,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from cargomix.columns import MARKET_COLUMNS
 from cargomix.small_tables import small_table
 from cargomix.streaming.runner import FEED_SCHEMA
 
+HEADER = "\t".join(MARKET_COLUMNS)
+
 
 def day(text: str) -> dt.date:
     """The date of ``YYYY-MM-DD``, or the first of ``YYYY-MM``."""
@@ -43,6 +48,26 @@ def values(df: DataFrame, *columns: str, order=()) -> list:
     return [row[0] if len(columns) == 1 else tuple(row) for row in rows]
 
 
+def write_lines(path: Path, *lines: str) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+
+
+def plan_of(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
+@contextmanager
+def session_setting(spark, key: str, value: str):
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def run_sql(data_dir, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
