@@ -68,13 +68,19 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> bool:
 def _trends(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Publish the shares and trend classes of market files as CSV."""
     limits = args.market_size, args.trend_threshold
-    published = publish_trends(spark, args.input, args.output, *limits, args.quarantine, args.strict)
+    published = publish_trends(
+        spark, args.input, args.output, *limits, args.quarantine, args.strict
+    )
     return not published.isEmpty()
 
 
 def _forecast(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Publish each route's predicted leader for the target month as CSV."""
-    forecast = run_forecast(spark, args.input, args.output, args.settings, args.quarantine, args.strict)
+    forecast = run_forecast(
+        spark, args.input, args.output, args.settings, args.quarantine, args.strict
+    )
+    if args.report and not forecast.is_empty:
+        forecast.publish_report(args.report)
     return not forecast.is_empty
 
 
@@ -130,10 +136,13 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--input": {"required": True, "help": "path or URI to read"},
     "--output": {"required": True, "help": "folder for the CSV; an earlier output is replaced"},
     "--settings": {"required": True, "type": _settings_argument, "help": "TOML, JSON or YAML file"},
+    "--report": {"help": "folder for the metrics and feature importance"},
     "--quarantine": {"help": "folder for malformed lines"},
     "--strict": {"action": "store_true", "help": "fail on a malformed line"},
     "--market-size": {"type": float, "default": MARKET_SIZE, "help": "weight a market must exceed"},
-    "--trend-threshold": {"type": float, "default": TREND_THRESHOLD, "help": "largest stable change"},
+    "--trend-threshold": {
+        "type": float, "default": TREND_THRESHOLD, "help": "largest stable change"
+    },
     "--model": {"required": True, "help": "folder of the saved model"},
     "--store": {"required": True, "help": "folder of the stored tables"},
     "--name": {"required": True, "help": "identifies the delivery, so that a repeat is skipped"},
@@ -147,7 +156,7 @@ _LIMITS = ("--market-size", "--trend-threshold")
 _COMMANDS = {
     "validate": (_validate, "--input", "--rows"),
     "trends": (_trends, *_FILES, *_LIMITS, "--output"),
-    "forecast": (_forecast, *_FILES, "--settings", "--output"),
+    "forecast": (_forecast, *_FILES, "--settings", "--output", "--report"),
     "next-month": (_next_month, *_FILES, "--settings", "--output"),
     "train": (_train, *_FILES, "--settings", "--model"),
     "score": (_score, *_FILES, "--settings", "--model", "--output"),

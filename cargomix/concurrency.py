@@ -13,7 +13,9 @@ Result = TypeVar("Result")
 MAX_THREADS = 4
 
 
-def run_together(spark: SparkSession, work: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
+def run_together(
+    spark: SparkSession, work: Mapping[Key, Callable[[], Result]]
+) -> dict[Key, Result]:
     """Call every function, so that the cluster is not idle between one learner's many small jobs.
 
     All of them run to their end before the first error is raised.

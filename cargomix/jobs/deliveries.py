@@ -46,7 +46,9 @@ class RollupStore(KeyedTable):
         written = self.changed_by(delivery).select(*PANEL_KEY)
         existing = self.read(matching=written, before=delivery)
         change = F.when(F.col("shipment_rows").isNull(), "inserted").otherwise("updated")
-        changes = written.join(existing, self.key, "left").select(*PANEL_KEY, change.alias("change"))
+        changes = written.join(existing, self.key, "left").select(
+            *PANEL_KEY, change.alias("change")
+        )
         return self.read().join(changes, self.key, "left").fillna({"change": "unchanged"})
 
 

@@ -35,7 +35,8 @@ def _predict(panel: FeaturePanel, forecaster: Forecaster | None) -> DataFrame:
         scored = without_rows(panel.latest(), pred_share="double")
     else:
         scored = forecaster.model.score(forecaster.scaler.transform(panel.latest()), "pred_share")
-    return scored.withColumn("date", F.add_months("date", 1)).select(*PANEL_KEY, LABEL, "pred_share")
+    moved_on = scored.withColumn("date", F.add_months("date", 1))
+    return moved_on.select(*PANEL_KEY, LABEL, "pred_share")
 
 
 def _publish(forecast: DataFrame, output_path: str | None) -> DataFrame:
@@ -59,8 +60,7 @@ def forecast_next_month(
     scaler, data = _prepare(panel, settings)
     comparison = compare(data, settings.models, LAST_SHARE)
     shares = _predict(panel, Forecaster(scaler, comparison.best) if comparison.models else None)
-    model = F.lit(comparison.best_name).cast("string").alias("model")
-    named = shares.select(*PANEL_KEY, LABEL, model, "pred_share")
+    named = shares.select(*PANEL_KEY, LABEL, comparison.winner(), "pred_share")
     return _publish(mark_leaders(named, "pred_share"), output_path)
 
 

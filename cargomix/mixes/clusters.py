@@ -67,16 +67,16 @@ def cluster_routes(
 def _k_means(mixes: DataFrame, clusters: int, seed: int, leading_products: int) -> DataFrame:
     """The assignment of the best of several starts, on the products with the largest shares."""
     weights = mixes.groupBy("product").agg(F.sum(F.pow("share", 2)).alias("weight"))
-    leading = [row.product for row in weights.orderBy(F.desc("weight"), "product").take(leading_products)]
+    heaviest = weights.orderBy(F.desc("weight"), "product").take(leading_products)
+    leading = [row.product for row in heaviest]
     by_route = mixes.groupBy(*ROUTE).agg(
         F.map_from_entries(
             F.collect_list(F.when(F.col("product").isin(leading), F.struct("product", "share")))
         ).alias("mix")
     )
     shares = F.transform(F.lit(leading), lambda product: or_zero(F.try_element_at("mix", product)))
-    points = checkpoint(
-        by_route.select(*ROUTE, array_to_vector(shares).alias("features")).sortWithinPartitions(*ROUTE)
-    )
+    vectors = by_route.select(*ROUTE, array_to_vector(shares).alias("features"))
+    points = checkpoint(vectors.sortWithinPartitions(*ROUTE))
     starts = {
         start: partial(KMeans(k=clusters, seed=seed + start, maxIter=100).fit, points)
         for start in range(STARTS)
@@ -110,7 +110,7 @@ def _squared_distances(mixes: DataFrame, assigned: DataFrame, clusters: int) ->
         for number in numbers
     ]
     return (
-        join_lookup(members, means, ["product"], spread_by=ROUTE)
+        join_lookup(members, means, ["product"])
         .groupBy(*ROUTE, "cluster_no")
         .agg(F.array(*squared).alias("squared"))
     )

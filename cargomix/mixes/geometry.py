@@ -45,7 +45,9 @@ def _squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum(squared, 0, out=squared)
 
 
-def nearest(queries: pa.ListArray, members: pa.ListArray, count: int) -> tuple[np.ndarray, np.ndarray]:
+def nearest(
+    queries: pa.ListArray, members: pa.ListArray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
     """For each query, the positions of its ``count`` nearest members and the distances to them."""
     a, b = _as_points(queries, members)
     count = min(count, len(b))

@@ -95,7 +95,10 @@ def _search(queries: DataFrame, members: DataFrame, peers: int, block_rows: int)
     def blocks(side: DataFrame, name: str) -> DataFrame:
         return side.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias(f"{name}s"))
 
-    layout = F.broadcast(blocks(queries, "query_block").join(blocks(members, "member_block"), "cell"))
+    # One row per cell, so no more than MAX_PIVOTS.
+    layout = F.broadcast(
+        blocks(queries, "query_block").join(blocks(members, "member_block"), "cell")
+    )
 
     def grouped(side: DataFrame, own: str, other: str):
         placed = side.select("cell", *ROUTE, "mix").join(layout, "cell").select(

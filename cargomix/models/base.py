@@ -54,14 +54,19 @@ def _summary(split: str) -> tuple[str, Column]:
 class TrainingSet:
     """A table with ``date`` and ``split`` columns, computed once for all fits and evaluations."""
 
-    def __init__(self, table: DataFrame, label: str = LABEL, features: Sequence[str] = MODEL_FEATURES):
+    def __init__(
+        self, table: DataFrame, label: str = LABEL, features: Sequence[str] = MODEL_FEATURES
+    ):
         self.spark = table.sparkSession
         self.label = label
         self.features = usable_features(table, features)
         self.table, seen = materialize_observing(table, "training", **dict(map(_summary, SPLITS)))
         self.sizes = {name: rows for name, (rows, _, _) in seen.items()}
-        for name in filter(self.sizes.get, SPLITS):
-            log.info("%s: %d rows from %s to %s", name, *seen[name])
+        self.description = "; ".join(
+            "{}: {} rows from {:%Y-%m} to {:%Y-%m}".format(name, *seen[name])
+            for name in filter(self.sizes.get, SPLITS)
+        )
+        log.info("%s", self.description)
 
     @property
     def can_train(self) -> bool:

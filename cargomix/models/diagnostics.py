@@ -15,6 +15,7 @@ from cargomix.models.base import ShareModel, TrainingSet
 from cargomix.models.evaluation import best_model, evaluate
 from cargomix.models.least_squares import Triangle, triangle, triangles
 from cargomix.models.trees import TreeTrainer
+from cargomix.operators.lookups import join_by_month
 from cargomix.operators.training_tables import feature_values
 from cargomix.settings import ForestSettings
 from cargomix.small_tables import small_table
@@ -51,14 +52,13 @@ def backtest(data: TrainingSet) -> DataFrame:
     for month, history in zip(months[1:], histories, strict=True):
         model = history.solve(data.label, data.features)
         fits.append((month, history.rows, model.intercept, model.weights()))
-    per_month = small_table(
-        data.spark, fits, "label_date date, train_rows bigint, intercept double, weights array<double>"
-    )
+    schema = "label_date date, train_rows bigint, intercept double, weights array<double>"
+    per_month = small_table(data.spark, fits, schema)
 
     terms = (F.col("weights")[at] * value for at, value in enumerate(feature_values(data.features)))
     actual = F.col(data.label)
     return (
-        data.table.join(F.broadcast(per_month), "label_date")
+        join_by_month(data.table, per_month, "label_date")
         .withColumn("error", actual - sum(terms, F.col("intercept")))
         .groupBy("label_date", "train_rows")
         .agg(
@@ -91,7 +91,9 @@ def tune_forest(
     trainer = TreeTrainer(data)
 
     def fit_all_depths(leaf_size: int) -> dict[int, ShareModel]:
-        deepest = trainer.random_forest(replace(settings, max_depth=max(depths), min_leaf_rows=leaf_size))
+        deepest = trainer.random_forest(
+            replace(settings, max_depth=max(depths), min_leaf_rows=leaf_size)
+        )
         return {depth: deepest.ensemble(max_depth=depth) for depth in depths}
 
     forests = run_together(data.spark, {size: partial(fit_all_depths, size) for size in leaf_sizes})

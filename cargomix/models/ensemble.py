@@ -51,7 +51,9 @@ class TreeEnsemble(ShareModel):
         def nest(node: Node):
             if node.is_leaf:
                 return node.leaf_value
-            left, right = (by_number.get((node.tree_no, 2 * node.node_no + side)) for side in (0, 1))
+            left, right = (
+                by_number.get((node.tree_no, 2 * node.node_no + side)) for side in (0, 1)
+            )
             if not (left and right):
                 raise ValueError(f"node {node.node_no} of tree {node.tree_no} lacks a child")
             left_fraction = left.train_rows / (left.train_rows + right.train_rows)

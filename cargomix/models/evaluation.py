@@ -32,8 +32,9 @@ def score_each(
     """One row per input row and model: the ``keep`` columns, ``model`` and the prediction."""
     predictions = []
     for place, (name, model) in enumerate(models.items()):
-        rows = model.score(rows, f"_model_{place}")
-        predictions.append(F.struct(F.lit(name).alias("model"), F.col(f"_model_{place}").alias(output)))
+        column = f"_model_{place}"
+        rows = model.score(rows, column)
+        predictions.append(F.struct(F.lit(name).alias("model"), F.col(column).alias(output)))
     return rows.select(*keep, F.inline(F.array(*predictions)))
 
 

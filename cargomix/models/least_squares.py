@@ -52,12 +52,9 @@ class LinearModel(ShareModel):
         exact = (F.when(F.min(v) == F.max(v), F.min(v)).otherwise(F.avg(v)) for v in values)
         means = [mean or 0.0 for mean in rows.agg(*exact).first()]
         terms = zip(self.weights(), values, means, strict=True)
-        return rows.withColumns(
-            {
-                "base_value": F.lit(self.intercept + float(np.dot(self.weights(), means))),
-                "contributions": F.array(*(weight * (value - mean) for weight, value, mean in terms)),
-            }
-        )
+        contributions = F.array(*(weight * (value - mean) for weight, value, mean in terms))
+        base_value = F.lit(self.intercept + float(np.dot(self.weights(), means)))
+        return rows.withColumns({"base_value": base_value, "contributions": contributions})
 
     def importance(self) -> dict[str, float]:
         """The size of each coefficient."""
@@ -76,7 +73,8 @@ class Triangle:
         return round(self.factor[0, 0] ** 2)
 
     def merge(self, other: Triangle) -> Triangle:
-        return Triangle(self.columns, np.linalg.qr(np.vstack([self.factor, other.factor]), mode="r"))
+        stacked = np.vstack([self.factor, other.factor])
+        return Triangle(self.columns, np.linalg.qr(stacked, mode="r"))
 
     def correlation(self, first: str, second: str) -> float | None:
         """Pearson's correlation, or ``None`` if either column is constant."""
@@ -120,7 +118,8 @@ def triangles(df: DataFrame, columns: Sequence[str], by: Column) -> dict[Hashabl
     """The ``Triangle`` of ``columns`` for each value of ``by``, which has few, such as months.
 
     Every task reduces its rows to a triangle per group. The rows of a triangle stand for the rows
-    it came from, so the same step merges the tasks' triangles after a tiny shuffle.
+    it came from, so the same step merges the tasks' triangles after a tiny shuffle. Missing values
+    count as 0.
     """
     width = 1 + len(columns)
 
@@ -128,13 +127,13 @@ def triangles(df: DataFrame, columns: Sequence[str], by: Column) -> dict[Hashabl
         factors = {}
         for batch in batches:
             for group in batch["group"].unique():
-                values = batch["values"].filter(pc.equal(batch["group"], group))
-                rows = values.flatten().to_numpy().reshape(-1, width)
+                values = batch["values"].filter(pc.equal(batch["group"], group)).flatten()
+                rows = np.nan_to_num(values.to_numpy(zero_copy_only=False)).reshape(-1, width)
                 factors[group] = np.linalg.qr(np.vstack([factors.get(group, rows[:0]), rows]), "r")
         for group, factor in factors.items():
             yield pa.record_batch({"group": pa.repeat(group, len(factor)), "values": list(factor)})
 
-    rows = df.select(by.alias("group"), F.array(F.lit(1.0), *feature_values(columns)).alias("values"))
+    rows = df.select(by.alias("group"), F.array(F.lit(1.0), *columns).alias("values"))
     per_task = rows.mapInArrow(reduce_rows, rows.schema)
     merged = per_task.repartition("group").mapInArrow(reduce_rows, rows.schema)
 

@@ -47,8 +47,10 @@ def add_contributions(tree, columns: np.ndarray, rule, path: dict, out: np.ndarr
         feature, threshold, left_fraction, left, right = tree
         fraction, passes = path.get(feature, (1.0, True))
         goes_left = columns[feature] <= threshold
-        for child, part, goes in (left, left_fraction, goes_left), (right, 1 - left_fraction, ~goes_left):
-            add_contributions(child, columns, rule, {**path, feature: (fraction * part, passes & goes)}, out)
+        to_left = {**path, feature: (fraction * left_fraction, passes & goes_left)}
+        to_right = {**path, feature: (fraction * (1 - left_fraction), passes & ~goes_left)}
+        add_contributions(left, columns, rule, to_left, out)
+        add_contributions(right, columns, rule, to_right, out)
     elif path:
         fractions, passes = map(np.array, zip(*path.values(), strict=True))
         bits = np.arange(len(path), dtype=np.uint16)[:, None]

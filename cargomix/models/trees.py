@@ -61,7 +61,8 @@ class FittedTrees(ShareModel):
         """For a forest its normalised reduction in squared error, for boosting the split counts."""
         if isinstance(self.model, GBTRegressionModel):
             return self.ensemble().importance()
-        return dict(zip(self.features, self.model.featureImportances.toArray().tolist(), strict=True))
+        reductions = self.model.featureImportances.toArray().tolist()
+        return dict(zip(self.features, reductions, strict=True))
 
     def ensemble(self, trees: int | None = None, max_depth: int | None = None) -> TreeEnsemble:
         """The model as a table of nodes, optionally cut to its first trees or upper levels."""
@@ -79,7 +80,9 @@ class FittedTrees(ShareModel):
         weights = self.model.treeWeights[:trees]
         if isinstance(self.model, RandomForestRegressionModel):
             weights = [1 / len(weights)] * len(weights)
-        nodes = (node for tree_no, weight in enumerate(weights) for node in walk(tree_no, 0, 1, weight))
+        nodes = (
+            node for tree_no, weight in enumerate(weights) for node in walk(tree_no, 0, 1, weight)
+        )
         return TreeEnsemble(nodes, self.features)
 
     @cached_property
@@ -130,8 +133,8 @@ class TreeTrainer:
         # Bootstrap draws follow the row order. Placing rows by their own hash spreads them evenly
         # and makes the draws independent of how the input was stored.
         place = F.xxhash64(*(name for name in data.table.columns if name not in data.features))
-        placed = data.rows("train").repartition(partitions, place).sortWithinPartitions(data.label, place)
-        self._train = checkpoint(self._labelled(placed))
+        placed = data.rows("train").repartition(partitions, place)
+        self._train = checkpoint(self._labelled(placed.sortWithinPartitions(data.label, place)))
 
     def random_forest(self, settings: ForestSettings = ForestSettings()) -> FittedTrees:
         """Bagged trees with every feature open to every split."""
@@ -197,7 +200,7 @@ class TreeTrainer:
 
 
 def stopping_rounds(errors: Sequence[float], patience: int | None) -> tuple[int, int]:
-    """The best round, the earliest on ties, and the first one that is ``patience`` past the best."""
+    """The best round, the earliest on ties, and the first that is ``patience`` past the best."""
     best = 1
     for round_no, error in enumerate(errors, start=1):
         if error < errors[best - 1]:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargomix.columns import ACTUAL_WEIGHT, MARKET_COLUMNS, PANEL_KEY, REVENUE, ROUTE
@@ -73,7 +73,29 @@ def repeat_distortion(shipments: DataFrame, market_size: float = MARKET_SIZE) ->
         add_weight_shares(rollup, market_size)
         .withColumn("share_without_repeats", corrected)
         .where("surplus_rows > 0")
-        .select(*PANEL_KEY, "surplus_rows", "surplus_weight", "weight_share", "share_without_repeats")
+        .select(
+            *PANEL_KEY, "surplus_rows", "surplus_weight", "weight_share", "share_without_repeats"
+        )
+    )
+
+
+def spelling_variants(panel: DataFrame) -> DataFrame:
+    """The product names that differ from a heavier one only in case, spacing or Unicode form.
+
+    Names are compared exactly everywhere else, so each variant takes share from its
+    ``usual_name`` and shows up as a new product.
+    """
+    folded = F.collate(F.trim(F.regexp_replace("product", r"[\s\p{Z}]+", " ")), "UNICODE_CI")
+    heaviest_first = Window.partitionBy(folded).orderBy(F.desc("actual_weight"), "product")
+    return (
+        panel.groupBy("product")
+        .agg(
+            F.count("*").alias("panel_rows"),
+            F.sum(ACTUAL_WEIGHT).alias("actual_weight"),
+            F.max("weight_share").alias("largest_share"),
+        )
+        .withColumn("usual_name", F.first("product").over(heaviest_first))
+        .where("product != usual_name")
     )
 
 

@@ -1,6 +1,7 @@
 """Which shipments count, and their roll-up to one row per product, route and month."""
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from cargomix.columns import (
     require_columns,
 )
 from cargomix.functions.months import date_of, month_start
-from cargomix.functions.numbers import measure, money_total, total
+from cargomix.functions.numbers import money_total, total
 
 MAX_CITY_CODE_LENGTH = 3
 
@@ -48,13 +49,16 @@ def valid_shipments(shipments: DataFrame, date_format: str | None = None) -> Dat
 def shipped_in(shipments: DataFrame, month: dt.date) -> DataFrame:
     """The shipments of one month, by a range of days that reaches the file scan."""
     first_day = month_start(date_of(month))
-    return shipments.where((F.col("date") >= first_day) & (F.col("date") < F.add_months(first_day, 1)))
+    date = F.col("date")
+    return shipments.where((date >= first_day) & (date < F.add_months(first_day, 1)))
 
 
-def nan_to_null(shipments: DataFrame) -> DataFrame:
-    """Spell a missing measure in one way. Decimal columns hold no NaN and keep their type."""
-    floating = {name for name, kind in shipments.dtypes if kind in ("float", "double")}
-    return shipments.withColumns({name: measure(name) for name in MEASURES if name in floating})
+def nan_to_null(df: DataFrame, names: Iterable[str] = MEASURES) -> DataFrame:
+    """Spell a missing number in one way. Columns that can hold no NaN stay as they are."""
+    floating = {name for name, kind in df.dtypes if kind in ("float", "double")}
+    return df.withColumns(
+        {name: F.expr(f"nanvl(`{name}`, NULL)") for name in names if name in floating}
+    )
 
 
 def clean(shipments: DataFrame, date_format: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from cargomix.columns import ACTUAL_WEIGHT, REVENUE, ROUTE
 from cargomix.functions.months import month_text
 from cargomix.operators.cleaning import clean, valid_shipments
 from cargomix.operators.lookups import join_lookup
+from cargomix.operators.peers import QUARTILE_EDGES
 from cargomix.workspace import materialize
 
 # A quantile's rank is off by at most 1 / QUANTILE_ACCURACY of the rows.
@@ -29,8 +30,7 @@ def _percentiles(
 
 def size_quartile_edges(panel: DataFrame) -> DataFrame:
     """Each month's quartiles of the route totals, a route counting once per product."""
-    edges = {"edge_25": 0.25, "edge_50": 0.5, "edge_75": 0.75}
-    return _percentiles(panel, ["date"], F.col("total_weight"), "panel_rows", edges)
+    return _percentiles(panel, ["date"], F.col("total_weight"), "panel_rows", QUARTILE_EDGES)
 
 
 def _weighed(shipments: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def heavy_routes(shipments: DataFrame, fraction: float = HEAVY_FRACTION) -> Data
     )
     totals = counts.groupBy("product").agg(F.sum("rows").alias("product_rows"))
     return (
-        join_lookup(counts, totals, ["product"], spread_by=ROUTE)
+        join_lookup(counts, totals, ["product"])
         .where(F.col("rows") / F.col("product_rows") >= fraction)
         .select("product", *ROUTE, "product_rows", F.col("rows").alias("estimated_rows"))
     )

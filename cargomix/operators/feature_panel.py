@@ -47,8 +47,12 @@ class FeaturePanel:
     """
 
     def __init__(self, with_market_features: DataFrame):
-        windowed = features.add_moving_averages(features.add_lags(with_market_features))
-        self._stored, self.span = store_panel(windowed)
+        self._stored, self.span = store_panel(
+            with_market_features.transform(features.add_lags)
+            .transform(features.add_moving_averages)
+            .transform(features.add_yields)
+            .fillna(0, ["weight_share_ma3", "active_count_ma3"])
+        )
 
     @classmethod
     def from_rollup(
@@ -109,9 +113,7 @@ class FeaturePanel:
 
     def _complete(self, stored: DataFrame) -> DataFrame:
         return (
-            add_peer_features(stored)
-            .transform(features.add_yields)
+            add_peer_features(stored, self.span.rows)
             .withColumns(calendar_features(self.span.first_year))
-            .fillna(0, ["weight_share_ma3", "active_count_ma3"])
             .select(*FEATURE_PANEL_COLUMNS)
         )

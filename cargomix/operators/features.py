@@ -87,7 +87,9 @@ def add_competition(panel: DataFrame) -> DataFrame:
     by_share = Window.partitionBy(*MARKET).orderBy(F.desc("weight_share"))
     market = whole(by_share)
     top_shares = [
-        or_zero(F.nth_value("weight_share", place + 1).over(market)) for place in range(TOP_PRODUCTS)
+        or_zero(
+            F.nth_value("weight_share", place + 1).over(market)
+        ) for place in range(TOP_PRODUCTS)
     ]
     return panel.withColumns(
         {

@@ -22,6 +22,7 @@ def leader_changes(scored: DataFrame) -> DataFrame:
     by_prediction = route_window().orderBy(comparable("pred_share").desc(), "product")
     route = whole(by_prediction)
     share = F.col("weight_share")
+    margin = F.col("pred_share") - F.lead("pred_share").over(by_prediction)
     return (
         scored.select(
             *ROUTE,
@@ -29,7 +30,7 @@ def leader_changes(scored: DataFrame) -> DataFrame:
             F.col("product").alias("predicted_leader"),
             "pred_share",
             F.lead("product").over(by_prediction).alias("runner_up"),
-            comparable(F.col("pred_share") - F.lead("pred_share").over(by_prediction)).alias("margin"),
+            comparable(margin).alias("margin"),
             (share < F.max(share).over(route)).alias("leader_changes"),
             F.row_number().over(by_prediction).alias("place"),
         )

@@ -1,41 +1,56 @@
-"""Joining a large table to a lookup table whose size is not known in advance."""
+"""Attaching lookup tables to a large table, without ever broadcasting one of unknown size."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cargomix.functions.numbers import or_zero
 from cargomix.workspace import materialize_observing
 
 MAX_BROADCAST_BYTES = 64 << 20
-SALTS = 32
+# A key with this fraction of the rows is hot, so there are at most 1 / HOT_FRACTION of them.
+HOT_FRACTION = 0.001
+SALTS = 1024
 
 _BYTES_PER_FIELD = 16
 
 
+def join_by_month(rows: DataFrame, per_month: DataFrame, month: str = "date") -> DataFrame:
+    """Attach a table with one row per month. The calendar bounds it, so it is always broadcast."""
+    return rows.join(F.broadcast(per_month), month)
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
     on: Sequence[str],
-    spread_by: Sequence[str],
     how: str = "inner",
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` although a single key may hold a large part of ``rows``.
 
     The lookup is computed once and measured on the way. Within ``max_broadcast_bytes`` it is
-    broadcast and ``rows`` are not shuffled at all. Beyond that, each key is split over ``SALTS``
-    tasks by a hash of the ``spread_by`` columns of ``rows``. ``how`` is ``inner``, ``left``,
-    ``left_semi`` or ``left_anti``.
+    broadcast and ``rows`` are not shuffled at all; beyond that the join is salted. ``how`` is
+    ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    text_bytes = [
-        F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in lookup.dtypes if kind == "string"
-    ]
-    row_bytes = sum(text_bytes, F.lit(_BYTES_PER_FIELD * len(lookup.columns)))
-    lookup, seen = materialize_observing(lookup, "lookup", size=F.sum(row_bytes))
-    if (seen["size"] or 0) <= max_broadcast_bytes:
+    texts = [or_zero(F.octet_length(name)) for name, kind in lookup.dtypes if kind == "string"]
+    row_bytes = sum(texts, F.lit(_BYTES_PER_FIELD * len(lookup.columns)))
+    lookup, seen = materialize_observing(lookup, "lookup", size=or_zero(F.sum(row_bytes)))
+    if seen["size"] <= max_broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(on), how)
+    return _salted_join(rows, lookup, on, how)
+
 
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Find the hot keys in one pass, and split each by the input partition that its rows are in.
+
+    That spreads even identical rows, and gives the same salts when a lost task runs again. Only
+    the lookup rows of hot keys are copied.
+    """
+    key = F.xxhash64(*on)
+    (hot_keys,) = rows.select(key.alias("key")).freqItems(["key"], HOT_FRACTION).first()
+    salts = F.when(key.isin(hot_keys), SALTS).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")

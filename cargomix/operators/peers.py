@@ -1,56 +1,58 @@
-"""Features that compare a product's share across routes."""
+"""Features that compare a product's share across routes.
 
-from pyspark.sql import DataFrame, Window
+Pass a stored panel, since it is read several times, and its number of rows if that is known.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cargomix.columns import ROUTE
-from cargomix.operators.lookups import join_lookup
+from cargomix.columns import schema_of
+from cargomix.operators.lookups import join_by_month, join_lookup
 from cargomix.operators.quantiles import exact_quantiles
 from cargomix.small_tables import small_table
 
-QUARTILES = (0.25, 0.5, 0.75)
+QUARTILE_EDGES = {"edge_25": 0.25, "edge_50": 0.5, "edge_75": 0.75}
 
 
-def add_size_quartiles(panel: DataFrame) -> DataFrame:
+def add_size_quartiles(panel: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Add ``route_size_quartile``: 1 plus the number of the month's edges below the route's total.
 
     The edges are exact quartiles over panel rows, so a route counts once per product. Equal
-    totals always share a quartile, also where edges coincide. Pass a stored panel.
+    totals always share a quartile, also where edges coincide.
     """
-    by_month = exact_quantiles(panel, "date", "total_weight", QUARTILES)
+    levels = list(QUARTILE_EDGES.values())
+    by_month = exact_quantiles(panel, "date", "total_weight", levels, max_rows)
     edges = small_table(
         panel.sparkSession,
         [(month, *quartiles) for month, quartiles in by_month.items()],
-        "date date, edge_25 double, edge_50 double, edge_75 double",
+        schema_of("date", *QUARTILE_EDGES),
     )
-    edge_names = edges.columns[1:]
-    edges_below = " + ".join(f"int({edge} < total_weight)" for edge in edge_names)
+    edges_below = " + ".join(f"int({edge} < total_weight)" for edge in QUARTILE_EDGES)
     return (
-        panel.join(F.broadcast(edges), "date")
+        join_by_month(panel, edges)
         .withColumn("route_size_quartile", F.expr(f"1 + {edges_below}"))
-        .drop(*edge_names)
+        .drop(*QUARTILE_EDGES)
     )
 
 
-def add_peer_features(panel: DataFrame) -> DataFrame:
+def add_peer_features(panel: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Add the product's mean share that month on all routes and on routes of similar size.
 
     A window by product and month would send a popular product's rows to one task. The means are
-    aggregated instead and looked up. Pass a stored panel: it is read several times.
+    aggregated instead and looked up.
     """
-    peer_key = ["product", "date", "route_size_quartile"]
-    sized = add_size_quartiles(panel)
-    sums = sized.groupBy(*peer_key).agg(
-        F.sum("weight_share").alias("shares"), F.count("*").alias("routes")
+    sized = add_size_quartiles(panel, max_rows)
+    by_quartile = (
+        F.expr(f"avg(weight_share) FILTER (WHERE route_size_quartile = {quartile})")
+        for quartile in range(1, len(QUARTILE_EDGES) + 2)
     )
-    quartiles = Window.partitionBy("product", "date")
-    means = sums.select(
-        *peer_key,
-        (F.sum("shares").over(quartiles) / F.sum("routes").over(quartiles)).alias(
-            "product_avg_share"
-        ),
-        (F.col("shares") / F.col("routes")).alias("similar_routes_performance"),
+    means = sized.groupBy("product", "date").agg(
+        F.avg("weight_share").alias("product_avg_share"), F.array(*by_quartile).alias("by_quartile")
     )
-    return join_lookup(sized, means, peer_key, spread_by=ROUTE).withColumn(
-        "share_vs_peers", F.col("weight_share") - F.col("similar_routes_performance")
+    peer_mean = F.element_at("by_quartile", F.col("route_size_quartile"))
+    return (
+        join_lookup(sized, means, ["product", "date"])
+        .withColumn("similar_routes_performance", peer_mean)
+        .withColumn("share_vs_peers", F.expr("weight_share - similar_routes_performance"))
+        .drop("by_quartile")
     )

@@ -2,97 +2,116 @@
 
 Spark's ``percentile`` gathers all distinct values of a group in one task's memory. Here each
 wanted rank is instead tracked by a bracket of values that is known to contain it. A pass over the
-data builds a histogram of every open bracket and shrinks the bracket to the cell that holds the
-rank. Two or three passes close all brackets on any realistic data, and no task sorts more than
-``cells`` rows per bracket.
+data builds a histogram, combined within each task, and shrinks every bracket to the cell that
+holds its rank. Two or three passes close all brackets on any realistic data, and only histogram
+cells are ever sorted, never rows.
 """
 
 import math
 from collections.abc import Hashable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargomix.functions.months import MAX_MONTHS
 from cargomix.small_tables import collect_at_most, small_table
 
+# The first histogram is logarithmic, so that it needs no range and shrugs off outliers.
+CELLS_PER_LOG_UNIT = 64
+# Later ones cut a bracket into this many cells of equal width.
 CELLS = 1 << 14
 MAX_GROUPS = MAX_MONTHS
+# Up to this many values fit into any task's memory.
+SMALL_TABLE_ROWS = 500_000
 
 
 class _Bracket(NamedTuple):
-    """The ``rows`` of a group from ``low`` to ``high``, above ``below`` smaller values."""
+    """``rows`` of a group's ``size`` values, from ``low`` to ``high``, above ``below`` others."""
 
     group: Hashable
+    size: int
     low: float
     high: float
     rows: int
     below: int
-    ranks: list[int]
 
 
 def exact_quantiles(
-    df: DataFrame, group: str, value: str, probabilities: Sequence[float], cells: int = CELLS
+    df: DataFrame,
+    group: str,
+    value: str,
+    probabilities: Sequence[float],
+    max_rows: int | None = None,
+    cells: int = CELLS,
 ) -> dict[Hashable, list[float]]:
     """Each group's quantiles, linearly interpolated at the zero-based position ``q * (n - 1)``.
 
     Values that are null or not finite are ignored. The groups must be few, such as months or
-    column names, and ``df`` should be a stored table, since it is read once per pass.
+    column names, and ``df`` should be a stored table, since it is read once per pass. If
+    ``max_rows`` says that it is small, one pass of Spark's own aggregate does.
     """
     values = df.select(F.col(group).alias("group"), F.col(value).cast("double").alias("value"))
-    values = values.where(F.col("group").isNotNull() & (F.abs("value") < math.inf))
-    summary = values.groupBy("group").agg(F.min("value"), F.max("value"), F.count("*"))
+    values = values.where("group IS NOT NULL AND abs(value) < double('inf')")
+    if max_rows is not None and max_rows <= SMALL_TABLE_ROWS:
+        found = values.groupBy("group").agg(F.percentile("value", list(map(float, probabilities))))
+        return dict(found.collect())
+    return _narrow_down(values, probabilities, cells)
 
-    positions, brackets = {}, []
-    for name, low, high, rows in collect_at_most(summary, MAX_GROUPS, "the list of groups"):
-        positions[name] = [q * (rows - 1) for q in probabilities]
-        ranks = {side(at) for at in positions[name] for side in (math.floor, math.ceil)}
-        brackets.append(_Bracket(name, low, high, rows, 0, sorted(ranks)))
 
-    found = {}
-    while brackets:
+def _narrow_down(
+    values: DataFrame, probabilities: Sequence[float], cells: int
+) -> dict[Hashable, list[float]]:
+    group_type = values.schema["group"].dataType.simpleString()
+    schema = f"group {group_type}, size long, low double, high double, rows long, below long"
+    log_cell = F.expr(f"floor(signum(value) * log1p(abs(value)) * {CELLS_PER_LOG_UNIT})")
+    histogram = _histogram(values, log_cell, "group").withColumns(
+        {"size": F.sum("rows").over(Window.partitionBy("group")), "below": F.lit(0)}
+    )
+    closed = {}
+    while True:
+        brackets = _cells_with_ranks(histogram, probabilities)
         for bracket in brackets:
             if bracket.low == bracket.high:
-                found.update({(bracket.group, rank): bracket.low for rank in bracket.ranks})
+                closed.setdefault(bracket.group, []).append(bracket)
         still_open = [bracket for bracket in brackets if bracket.low < bracket.high]
-        brackets = _narrow(values, still_open, cells) if still_open else []
+        if not still_open:
+            break
+        bounds = F.broadcast(small_table(values.sparkSession, still_open, schema))
+        inside = values.join(bounds, "group").where("value BETWEEN low AND high")
+        histogram = _histogram(inside, _bracket_cell(cells), "group", "size", "below")
+    return {name: [_quantile(found, q) for q in probabilities] for name, found in closed.items()}
 
-    def interpolate(name: Hashable, at: float) -> float:
-        lower, upper = found[name, math.floor(at)], found[name, math.ceil(at)]
-        return lower + (upper - lower) * (at - math.floor(at))
 
-    return {name: [interpolate(name, at) for at in wanted] for name, wanted in positions.items()}
+def _histogram(values: DataFrame, cell: Column, *keys: str) -> DataFrame:
+    return values.groupBy(*keys, cell).agg(
+        F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("rows")
+    )
 
 
-def _narrow(values: DataFrame, brackets: list[_Bracket], cells: int) -> list[_Bracket]:
-    """One pass: replace each bracket by those of its cells that hold one of its ranks."""
-    group_type = values.schema["group"].dataType.simpleString()
-    bounds = small_table(
-        values.sparkSession,
-        brackets,
-        f"group {group_type}, low double, high double, rows long, below long, ranks array<long>",
-    )
-    # A bracket with few rows gets one cell per value, which closes it in this pass. Dividing by
-    # the bracket's magnitude first keeps its width from overflowing.
-    magnitude = F.greatest(F.abs("low"), F.abs("high"))
-    value, low, high = (F.col(name) / magnitude for name in ("value", "low", "high"))
-    cell = F.when(F.col("rows") <= cells, F.col("value")).otherwise(
-        F.floor((value - low) / (high - low) * cells)
-    )
-    histogram = (
-        values.join(F.broadcast(bounds), "group")
-        .where("value BETWEEN low AND high")
-        .groupBy("group", "below", "ranks", cell.alias("cell"))
-        .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("rows"))
-    )
-    running = F.sum("rows").over(Window.partitionBy("group", "below").orderBy("cell"))
-    hits = histogram.withColumn("through", F.col("below") + running).selectExpr(
-        "group",
-        "low",
-        "high",
-        "rows",
-        "through - rows AS below",
-        "filter(ranks, at -> at >= through - rows AND at < through) AS ranks",
+def _bracket_cell(cells: int) -> Column:
+    """A bracket with few rows gets one cell per value, which closes it in this pass."""
+    # Dividing by the bracket's magnitude first keeps its width from overflowing.
+    value, low, high = (f"{name} / greatest(-low, high)" for name in ("value", "low", "high"))
+    equal_width = f"floor(({value} - {low}) / ({high} - {low}) * {cells})"
+    return F.expr(f"if(rows <= {cells}, value, {equal_width})")
+
+
+def _cells_with_ranks(histogram: DataFrame, probabilities: Sequence[float]) -> list[_Bracket]:
+    """The cells that hold a value next to a wanted position: at most two for each."""
+    running = F.sum("rows").over(Window.partitionBy("group", "below").orderBy("low"))
+    placed = histogram.withColumn("below", F.col("below") + running - F.col("rows"))
+    positions = (f"{float(q)!r}D * (size - 1)" for q in probabilities)
+    is_wanted = " OR ".join(f"({at} > below - 1 AND {at} < below + rows)" for at in positions)
+    wanted = placed.where(is_wanted).select(*_Bracket._fields)
+    most = 2 * len(probabilities) * MAX_GROUPS
+    return [_Bracket(*row) for row in collect_at_most(wanted, most, "the set of quantiles")]
+
+
+def _quantile(closed: list[_Bracket], q: float) -> float:
+    position = q * (closed[0].size - 1)
+    lower, upper = (
+        next(each.low for each in closed if each.below <= rank < each.below + each.rows)
+        for rank in (math.floor(position), math.ceil(position))
     )
-    return [_Bracket(*row) for row in hits.where("size(ranks) > 0").collect()]
+    return lower + (upper - lower) * (position - math.floor(position))

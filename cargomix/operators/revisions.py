@@ -25,9 +25,7 @@ def apply_revisions(shipments: DataFrame, revisions: DataFrame) -> DataFrame:
     if "is_revised" not in shipments.columns:
         shipments = shipments.withColumn("is_revised", F.lit(False))
     revised_ids = revisions.select("shipment_id").distinct()
-    untouched = join_lookup(
-        shipments, revised_ids, ["shipment_id"], spread_by=MARKET_COLUMNS, how="left_anti"
-    )
+    untouched = join_lookup(shipments, revised_ids, ["shipment_id"], how="left_anti")
     return untouched.unionByName(replacements, allowMissingColumns=True)
 
 

@@ -6,6 +6,7 @@ keep named columns and put it at 0, and they fit into a ``pyspark.ml.Pipeline``
 
 from abc import abstractmethod
 from collections.abc import Sequence
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from cargomix.columns import ACTUAL_WEIGHT, CHARGEABLE_WEIGHT, REVENUE
+from cargomix.operators.cleaning import nan_to_null
 from cargomix.operators.quantiles import exact_quantiles
 from cargomix.small_tables import small_table
 
@@ -68,10 +70,16 @@ class ColumnScale(NamedTuple):
     low: float = 0.0
     width: float = 1.0
 
+    def expression(self) -> Column:
+        """Kept short, because the JVM does not compile the code of 35 long ones in a row."""
+        value = _input(self.column, self.is_logged)
+        shifted = f"({value} - {self.low!r}D)" if self.low else value
+        return F.expr(f"{shifted} * {100 / self.width!r}D")
 
-def _input(column: str, is_logged: bool) -> Column:
-    value = f"nanvl(double(`{column}`), NULL)"
-    return F.expr(f"log1p(if({value} < 0, 0, {value}))" if is_logged else value)
+
+def _input(column: str, is_logged: bool) -> str:
+    value = f"double(`{column}`)"
+    return f"log1p(if({value} < 0, 0, {value}))" if is_logged else value
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -86,13 +94,9 @@ class FittedScaler(Model):
         self.scales = tuple(sorted(scales))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumns(
-            {
-                column: 100 * (_input(column, is_logged) - low) / width
-                for column, is_logged, low, width in self.scales
-                if column in dataset.columns
-            }
-        )
+        present = (scale for scale in self.scales if scale.column in dataset.columns)
+        scaled = {scale.column: scale.expression() for scale in present}
+        return nan_to_null(dataset, scaled).withColumns(scaled)
 
 
 class _Scaler(Estimator):
@@ -103,7 +107,9 @@ class _Scaler(Estimator):
     def _fit(self, dataset: DataFrame) -> FittedScaler:
         learnt, scales = self._choose_columns(dataset)
         inputs = [_input(scale.column, scale.is_logged) for scale in learnt]
-        lows, highs = dataset.agg(F.array(*map(F.min, inputs)), F.array(*map(F.max, inputs))).first()
+        ends = (", ".join(f"{end}({value})" for value in inputs) for end in ("min", "max"))
+        known = nan_to_null(dataset, (scale.column for scale in learnt))
+        lows, highs = known.agg(*(F.expr(f"array({each})") for each in ends)).first()
         for scale, low, high in zip(learnt, lows, highs, strict=True):
             has_values = low is not None
             scales.append(scale._replace(low=low, width=high - low or 1.0) if has_values else scale)
@@ -144,7 +150,7 @@ SCALERS = {"simple": SimpleScaler, "domain": DomainScaler}
 def column_statistics(features: DataFrame) -> DataFrame:
     """The exact range, median and interquartile range of each numeric column, as scalers see it."""
     columns = [(name, name in REVENUE_COLUMNS) for name in numeric_columns(features)]
-    values = features.select(F.posexplode(F.array(*(_input(*column) for column in columns))))
+    values = features.selectExpr(f"posexplode(array({', '.join(starmap(_input, columns))}))")
     quantiles = exact_quantiles(values, "pos", "col", (0, 0.25, 0.5, 0.75, 1))
     return small_table(
         features.sparkSession,

@@ -21,9 +21,10 @@ TREND_THRESHOLD = 0.02
 HISTORY_ROWS = 3
 
 
-class MonthSpan(NamedTuple):
-    """The first and the latest month of a panel; both are ``None`` if it is empty."""
+class PanelSpan(NamedTuple):
+    """A panel's number of rows, and its first and latest month: ``None`` if it is empty."""
 
+    rows: int
     first: dt.date | None
     latest: dt.date | None
 
@@ -32,10 +33,12 @@ class MonthSpan(NamedTuple):
         return self.first.year if self.first else dt.MINYEAR
 
 
-def store_panel(panel: DataFrame) -> tuple[DataFrame, MonthSpan]:
-    """Compute a monthly table once, and learn its first and latest month in the same pass."""
-    stored, seen = materialize_observing(panel, "panel", first=F.min("date"), latest=F.max("date"))
-    return stored, MonthSpan(**seen)
+def store_panel(panel: DataFrame) -> tuple[DataFrame, PanelSpan]:
+    """Compute a monthly table once, and learn its span in the same pass."""
+    stored, seen = materialize_observing(
+        panel, "panel", rows=F.count("*"), first=F.min("date"), latest=F.max("date")
+    )
+    return stored, PanelSpan(**seen)
 
 
 def in_month(panel: DataFrame, month: dt.date | None) -> DataFrame:

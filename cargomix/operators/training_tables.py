@@ -109,7 +109,9 @@ def next_month_input(table: DataFrame, split: TimeSplit = TimeSplit()) -> DataFr
     )
 
 
-def repeatable_sample(panel: DataFrame, rows: int = SAMPLE_ROWS, seed: int = SAMPLE_SEED) -> DataFrame:
+def repeatable_sample(
+    panel: DataFrame, rows: int = SAMPLE_ROWS, seed: int = SAMPLE_SEED
+) -> DataFrame:
     """A uniform sample without replacement that depends only on the keys and the seed.
 
     It takes the smallest hashes, of which each task passes on at most ``rows``.

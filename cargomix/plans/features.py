@@ -31,7 +31,9 @@ def revenue_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def seasonality_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month, quarter, time index and the moving averages over three rows."""
     averages = ("ma3_share_wt", "ma3_share_rev", "ma3_revenue")
-    panel = features.add_moving_averages(features.add_revenue_shares(inputs.shares(spark, data_dir)))
+    panel = features.add_moving_averages(
+        features.add_revenue_shares(inputs.shares(spark, data_dir))
+    )
     stored, span = store_panel(panel.select(*PANEL_KEY, *averages))
     calendar = calendar_features(span.first_year)
     return stored.withColumns(calendar).select(*PANEL_KEY, *calendar, *averages)
@@ -72,7 +74,8 @@ def route_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def peer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each share against the product's mean on all routes and on those of its size quartile."""
     panel = inputs.shares(spark, data_dir).select(*PANEL_KEY, "total_weight", "weight_share")
-    return add_peer_features(materialize(panel, "panel")).select(
+    stored, span = store_panel(panel)
+    return add_peer_features(stored, span.rows).select(
         *PANEL_KEY,
         "product_avg_share",
         "route_size_quartile",

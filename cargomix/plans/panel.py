@@ -57,6 +57,11 @@ def repeated_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.repeat_distortion(inputs.shipments(spark, data_dir))
 
 
+def product_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The misspelt product names that split a product's share, and how much cargo they hold."""
+    return audits.spelling_variants(inputs.shares(spark, data_dir))
+
+
 def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each configured run's size limit keeps, and how its threshold classifies that."""
     choices = [

@@ -75,6 +75,14 @@ SELECT {KEY}, panel.shipment_rows - once.shipment_rows AS surplus_rows,
 FROM ({shares()}) panel JOIN once USING ({KEY})
 WHERE panel.shipment_rows > once.shipment_rows"""
 
+PRODUCT_NAME_VARIANTS = rf"""
+SELECT product, count(*) AS panel_rows, sum(benchmark_actual_weight) AS actual_weight,
+    max(weight_share) AS largest_share,
+    first_value(product) OVER (
+        PARTITION BY lower(nfc_normalize(trim(regexp_replace(product, '[\s\pZ]+', ' ', 'g'))))
+        ORDER BY sum(benchmark_actual_weight) DESC, product) AS usual_name
+FROM ({shares()}) GROUP BY product QUALIFY product <> usual_name"""
+
 _USABLE_RUNS = """
 SELECT run_name, market_size, trend_threshold FROM run_settings
 WHERE market_size >= 0 AND trend_threshold >= 0 AND NOT isnan(market_size + trend_threshold)"""

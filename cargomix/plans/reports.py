@@ -13,22 +13,21 @@ from cargomix.operators.shares import in_month, store_panel
 from cargomix.plans import inputs
 from cargomix.sources.tables import read_table
 
-
-def _latest_month(panel: DataFrame, *columns: str) -> DataFrame:
-    stored, span = store_panel(panel.select(*PANEL_KEY, "total_weight", "weight_share", *columns))
-    return in_month(stored, span.latest)
+_SHARES = (*PANEL_KEY, "total_weight", "weight_share")
 
 
 def strong_routes_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's ten best markets today, measured against routes of the same size."""
-    latest = _latest_month(inputs.trends(spark, data_dir), "product_trend")
-    return network_reports.strongest_routes(add_peer_features(latest))
+    panel, span = store_panel(inputs.trends(spark, data_dir).select(*_SHARES, "product_trend"))
+    latest = add_peer_features(in_month(panel, span.latest), span.rows)
+    return network_reports.strongest_routes(latest)
 
 
 def service_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each route, three products that it does not carry although similar routes do."""
-    latest = _latest_month(inputs.shares(spark, data_dir))
-    return network_reports.missing_products(add_size_quartiles(latest))
+    panel, span = store_panel(inputs.shares(spark, data_dir).select(*_SHARES))
+    latest = add_size_quartiles(in_month(panel, span.latest), span.rows)
+    return network_reports.missing_products(latest)
 
 
 def rising_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,7 +91,8 @@ FROM ({with_next_month(trends())}) GROUP BY product, product_trend, next_trend""
 
 LEADER_SPELLS = f"""
 WITH led AS (
-    SELECT * FROM ({shares()}) QUALIFY weight_share = max(weight_share) OVER (PARTITION BY {MARKET})),
+    SELECT * FROM ({shares()})
+    QUALIFY weight_share = max(weight_share) OVER (PARTITION BY {MARKET})),
 steps AS (
     SELECT *, date_diff('month', lag(date) OVER (PARTITION BY product, {ROUTE} ORDER BY date), date)
         AS step

@@ -31,7 +31,8 @@ def _models(spark: SparkSession, data_dir: str) -> dict[str, ShareModel]:
 
 
 def _boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _trees(spark, data_dir)[BOOSTED_TREES].score(inputs.future(spark, data_dir), "pred_share")
+    model = _trees(spark, data_dir)[BOOSTED_TREES]
+    return model.score(inputs.future(spark, data_dir), "pred_share")
 
 
 def _validation_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,9 @@ def _validation_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored model's prediction for every product and route in the target month."""
-    scored = score_each(inputs.future(spark, data_dir), _models(spark, data_dir), PANEL_KEY, "pred_share")
+    scored = score_each(
+        inputs.future(spark, data_dir), _models(spark, data_dir), PANEL_KEY, "pred_share"
+    )
     return scored.select("model", *PANEL_KEY, "pred_share")
 
 
@@ -67,28 +70,27 @@ def forecast_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     model = _trees(spark, data_dir)[BOOSTED_TREES]
     scored = model.score(inputs.future(spark, data_dir), "pred_share")
     reasons = explanation.top_reasons(model, leaders(scored, comparable("pred_share")), SERIES)
-    return reasons.select(*ROUTE, "reason_rank", "product", "feature", "feature_value", "contribution")
+    return reasons.select(
+        *ROUTE, "reason_rank", "product", "feature", "feature_value", "contribution"
+    )
 
 
 def stored_tree_shapley_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tree models' features by mean absolute Shapley value over all validation rows."""
     month = _validation_month(spark, data_dir)
-    rows = [
-        (name, *entry)
+    by_model = {
+        name: explanation.shapley_importance(model, month)
         for name, model in _trees(spark, data_dir).items()
-        for entry in explanation.ranked(explanation.shapley_importance(model, month))
-    ]
-    return small_table(spark, rows, "model string, feature string, importance double, importance_rank int")
+    }
+    return explanation.ranking_table(spark, "model", by_model)
 
 
 def stored_linear_shapley_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear model's features by mean absolute Shapley value over all validation rows."""
     model = linear_model(read_table(spark, data_dir, "linear_terms"))
     importance = explanation.shapley_importance(model, _validation_month(spark, data_dir))
-    rows = [
-        (feature, model.coefficients.get(feature, 0.0), value, rank)
-        for feature, value, rank in explanation.ranked(importance, explanation.CONTRIBUTION_DECIMALS)
-    ]
+    ranking = explanation.ranked(importance, explanation.CONTRIBUTION_DECIMALS)
+    rows = [(name, model.coefficients.get(name, 0.0), value, rank) for name, value, rank in ranking]
     schema = "feature string, coefficient double, importance double, importance_rank int"
     return small_table(spark, rows, schema)
 

@@ -44,7 +44,7 @@ def stream_distinct_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_month_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How complete each route-month was at its close, and whether late rows changed its standing."""
+    """How complete each route-month was at its close, and what late rows did to that."""
     job = MonthCloseStream(new_folder(spark, "close-stream"))
     replay_shipments(inputs.shipments(spark, data_dir), job.start)
     return job.read()

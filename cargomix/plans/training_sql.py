@@ -2,14 +2,17 @@
 
 from cargomix.columns import LABEL, MODEL_FEATURES
 from cargomix.plans.features_sql import MODEL_INPUT_TABLE
-from cargomix.plans.inputs_sql import FEATURE_LIST, KEY
+from cargomix.plans.inputs_sql import FEATURE_LIST
 
 FEATURE_CORRELATIONS = f"""
-WITH cells AS (
-    SELECT {KEY}, unnest({[LABEL, *MODEL_FEATURES]}) AS name,
-        unnest([weight_share, {FEATURE_LIST}]) AS x
-    FROM ({MODEL_INPUT_TABLE}) WHERE split = 'train')
-SELECT a.name AS feature_a, b.name AS feature_b,
-    if(min(a.x) < max(a.x) AND min(b.x) < max(b.x), round(corr(a.x, b.x), 6), NULL) AS correlation,
-    count(*) AS samples
-FROM cells a JOIN cells b USING ({KEY}) WHERE a.name < b.name GROUP BY ALL"""
+WITH names AS (SELECT unnest({[LABEL, *MODEL_FEATURES]}) AS name, unnest(range(1, 28)) AS place),
+pairs AS (
+    SELECT a.name AS feature_a, b.name AS feature_b, x[a.place] AS x_a, x[b.place] AS x_b
+    FROM names a JOIN names b ON a.name < b.name
+    LEFT JOIN (
+        SELECT [weight_share, {FEATURE_LIST}] AS x FROM ({MODEL_INPUT_TABLE}) WHERE split = 'train'
+    ) ON true)
+SELECT feature_a, feature_b,
+    if(min(x_a) < max(x_a) AND min(x_b) < max(x_b), round(corr(x_a, x_b), 6), NULL) AS correlation,
+    count(x_a) AS samples
+FROM pairs GROUP BY ALL"""

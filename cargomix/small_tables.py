@@ -9,7 +9,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A DataFrame of a few Python rows.
 
     Going through Arrow puts the rows into the plan itself, so that the optimizer knows their
@@ -22,7 +24,9 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
 
 def without_rows(df: DataFrame, **more_types: str) -> DataFrame:
     """An empty table with the columns of ``df`` and further ones of the given types."""
-    return df.limit(0).withColumns({name: F.lit(None).cast(kind) for name, kind in more_types.items()})
+    return df.limit(0).withColumns(
+        {name: F.lit(None).cast(kind) for name, kind in more_types.items()}
+    )
 
 
 def collect_at_most(df: DataFrame, max_rows: int, what: str) -> list[Row]:

@@ -6,6 +6,7 @@ is therefore invisible, nothing is ever rewritten in place, and an update whose
 there is skipped. A table has one writer at a time.
 """
 
+import secrets
 from collections.abc import Sequence
 from typing import NamedTuple
 from urllib.parse import quote
@@ -23,12 +24,13 @@ UPDATES_PER_SNAPSHOT = 16
 
 class _Update(NamedTuple):
     number: int
+    attempt: str
     kind: str
     name: str
 
     @property
     def folder_name(self) -> str:
-        return f"{self.number:010d}-{self.kind}-{self.name}"
+        return f"{self.number:010d}-{self.attempt}-{self.kind}-{self.name}"
 
 
 def _folder_safe(name: str) -> str:
@@ -91,21 +93,21 @@ class KeyedTable:
         if self.has(name):
             return
         live = self._live_updates()
-        update = _Update(live[0].number + 1 if live else 1, kind, _folder_safe(name))
+        number = live[0].number + 1 if live else 1
+        update = _Update(number, secrets.token_hex(4), kind, _folder_safe(name))
         (
             rows.withColumn("update_no", F.lit(update.number))
             .to(self._schema)
-            .write.mode("overwrite")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             .parquet((self.folder / update.folder_name).path)
         )
         if kind == "changes" and len(live) >= UPDATES_PER_SNAPSHOT:
-            self.replace(f"after-{update.folder_name}", self.read())
+            self.replace(f"after-{update.number}-{update.attempt}", self.read())
 
     def _started_updates(self) -> list[_Update]:
         """Newest first, including those that never finished."""
-        parts = (name.split("-", 2) for name in reversed(self.folder.names()) if name[0].isdigit())
-        return [_Update(int(number), kind, name) for number, kind, name in parts]
+        parts = (name.split("-", 3) for name in reversed(self.folder.names()) if name[0].isdigit())
+        return [_Update(int(number), *rest) for number, *rest in parts]
 
     def _is_complete(self, update: _Update) -> bool:
         return (self.folder / update.folder_name / "_SUCCESS").exists()

@@ -14,18 +14,18 @@ _CSV_FORMAT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# The library's part files carry its name, which tells an earlier result from anybody's data.
+_PART_NAME = "part-cargomix"
+_COMMIT_FILES = ("_SUCCESS", "_temporary", ".spark-staging")
+
 
 def _replacing_writer(df: DataFrame, path: str, suffix: str) -> DataFrameWriter:
-    """A writer that replaces an earlier result, complete or not, but nothing else."""
-    foreign = [
-        name
-        for name in Folder(df.sparkSession, path).names()
-        if not (name in ("_SUCCESS", "_temporary") or name.startswith(".spark-staging"))
-        and not (name.startswith("part-") and name.endswith(suffix))
-    ]
-    if foreign:
-        raise FileExistsError(f"{path} holds {foreign[0]!r}, which is no earlier output")
-    return df.write.mode("overwrite")
+    """A writer that replaces the library's earlier result, complete or not, and nothing else."""
+    for name in Folder(df.sparkSession, path).names():
+        is_own_part = name.startswith(_PART_NAME) and name.endswith(suffix)
+        if not (is_own_part or name.startswith(_COMMIT_FILES)):
+            raise FileExistsError(f"{path} holds {name!r}, which is no earlier output")
+    return df.write.mode("overwrite").option("mapreduce.output.basename", _PART_NAME)
 
 
 def with_month_text(df: DataFrame) -> DataFrame:
@@ -46,7 +46,9 @@ def write_csv(df: DataFrame, path: str, order_by: tuple[str, ...] = ()) -> None:
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back what ``write_csv`` wrote."""
     # Unless null has a spelling that never occurs, Spark also reads a quoted empty text as null.
-    reader = spark.read.options(**_CSV_FORMAT, nullValue="\0null\0", multiLine=True, mode="FAILFAST")
+    reader = spark.read.options(
+        **_CSV_FORMAT, nullValue="\0null\0", multiLine=True, mode="FAILFAST"
+    )
     return reader.schema(schema).csv(path)
 
 

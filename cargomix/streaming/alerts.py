@@ -14,7 +14,9 @@ from cargomix.sources.keyed_table import KeyedTable
 from cargomix.streaming.runner import append_batch, read_batches, start_stream, update_name
 from cargomix.workspace import materialize
 
-_ALERT_SCHEMA = f"{schema_of(*MARKET)}, qualified_at timestamp_ntz, weight_then double, rows_then bigint"
+_ALERT_SCHEMA = (
+    f"{schema_of(*MARKET)}, qualified_at timestamp_ntz, weight_then double, rows_then bigint"
+)
 _RUNNING_SCHEMA = f"{schema_of(*MARKET)}, weight double, rows bigint, is_alerted boolean"
 
 
@@ -26,7 +28,9 @@ def first_crossings(arrivals: DataFrame, earlier: DataFrame, market_size: float)
     over single arrivals only within the minutes that can hold the crossing, so that the arrivals
     of a busy route never meet in one task.
     """
-    minute = F.expr("unix_date(date(received_at)) * 1440L + hour(received_at) * 60 + minute(received_at)")
+    minute = F.expr(
+        "unix_date(date(received_at)) * 1440L + hour(received_at) * 60 + minute(received_at)"
+    )
     timed = arrivals.withColumn("minute", minute)
     minutes = timed.groupBy(*MARKET, "minute").agg(
         F.sum("weight").alias("minute_weight"),
@@ -93,9 +97,9 @@ class MarketSizeAlertStream:
         crossings = first_crossings(arrivals, earlier, self.market_size)
         alerts = append_batch(self.folder / "alerts", crossings, batch_no)
 
-        parts = earlier.unionByName(arrivals.drop("received_at"), allowMissingColumns=True).unionByName(
-            alerts.select(*MARKET, F.lit(True).alias("is_alerted")), allowMissingColumns=True
-        )
+        parts = earlier
+        for more in (arrivals, alerts.select(*MARKET, F.lit(True).alias("is_alerted"))):
+            parts = parts.unionByName(more, allowMissingColumns=True)
         totals = parts.groupBy(*MARKET).agg(
             F.sum("weight").alias("weight"),
             F.sum("rows").alias("rows"),

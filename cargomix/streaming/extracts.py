@@ -22,7 +22,9 @@ class ExtractStream:
     its files. ``file_id`` names files as in ``MarketFiles.read``.
     """
 
-    def __init__(self, folder: Folder, market_size: float = MARKET_SIZE, file_id: Column | None = None):
+    def __init__(
+        self, folder: Folder, market_size: float = MARKET_SIZE, file_id: Column | None = None
+    ):
         self.folder = folder
         self.market_size = market_size
         self._file_id = (F.col("file") if file_id is None else file_id).cast("string")
@@ -30,15 +32,18 @@ class ExtractStream:
         self._shares = KeyedTable(folder / "shares", schema, PANEL_KEY)
 
     def start(self, landing_path: str, every: str | None = None, **options) -> StreamingQuery:
-        text = self.folder.spark.readStream.options(recursiveFileLookup=True, **options).text(landing_path)
-        return start_stream(located_lines(text), self.folder / "checkpoint", self._on_batch, every)
+        reader = self.folder.spark.readStream.options(recursiveFileLookup=True, **options)
+        lines = located_lines(reader.text(landing_path))
+        return start_stream(lines, self.folder / "checkpoint", self._on_batch, every)
 
     def read(self) -> DataFrame:
         """The weight shares, and in ``files`` how many extracts gave each row a line."""
         return self._shares.read()
 
     def read_quarantine(self) -> DataFrame:
-        return read_batches(self.folder / "quarantine", "file_id string, line_text string, reason string")
+        return read_batches(
+            self.folder / "quarantine", "file_id string, line_text string, reason string"
+        )
 
     def _on_batch(self, lines: DataFrame, batch_no: int) -> None:
         # The shares are written last, so a batch that has them is complete.
@@ -53,7 +58,10 @@ class ExtractStream:
             read_batches(self.folder / "per_file", _PER_FILE_SCHEMA)
             .join(markets, list(MARKET), "left_semi")
             .groupBy(*PANEL_KEY)
-            .agg(F.sum(ACTUAL_WEIGHT).alias(ACTUAL_WEIGHT), F.count_distinct("file_id").alias("files"))
+            .agg(
+                F.sum(ACTUAL_WEIGHT).alias(ACTUAL_WEIGHT),
+                F.count_distinct("file_id").alias("files"),
+            )
         )
         shares = add_weight_shares(totals, self.market_size)
         self._shares.replace(update_name(batch_no), shares, matching=markets)

@@ -1,5 +1,6 @@
 """Reading a shipment feed and starting a stream, in the way that all streaming jobs share."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -10,7 +11,7 @@ from cargomix.small_tables import small_table
 from cargomix.sources.folders import Folder
 from cargomix.sources.keyed_table import KeyedTable
 from cargomix.sources.outputs import write_parquet
-from cargomix.workspace import scratch_scope
+from cargomix.workspace import is_local, scratch_scope
 
 SHIPMENT_FIELDS = (
     "shipment_id bigint, product string, origin_city string, destination_city string, date date, "
@@ -26,19 +27,26 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# The session holds those settings only while a stream starts, so starts must take turns.
+_STARTING = threading.Lock()
 
 
 def read_feed(spark: SparkSession, path: str, **options) -> DataFrame:
     """The Parquet files of shipments that land below ``path``, as a stream."""
-    return spark.readStream.schema(FEED_SCHEMA).options(recursiveFileLookup=True, **options).parquet(path)
+    reader = spark.readStream.schema(FEED_SCHEMA)
+    return reader.options(recursiveFileLookup=True, **options).parquet(path)
 
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open. A stream copies them at its start."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    """Fill in the state settings that the session leaves open, for a stream to copy."""
+    defaults = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # Each partition has a store that commits in every batch; one machine needs no 200.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
@@ -65,7 +73,7 @@ def start_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(in_scope).trigger(**trigger)
-    with _state_defaults(stream.sparkSession):
+    with _STARTING, _state_defaults(stream.sparkSession):
         return writer.option("checkpointLocation", checkpoint.path).start()
 
 

@@ -37,7 +37,8 @@ class RollupStream:
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         totals = roll_up(feed, F.max("received_at").alias("last_received_at"))
-        return start_stream(totals, self.folder / "checkpoint", partial(upsert_batch, self._table), every)
+        upsert = partial(upsert_batch, self._table)
+        return start_stream(totals, self.folder / "checkpoint", upsert, every)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -66,7 +67,8 @@ class MonthCloseStream:
                 total(F.when(~on_time, weight)).alias("late_weight"),
             )
         )
-        return start_stream(totals, self.folder / "checkpoint", partial(upsert_batch, self._table), every)
+        upsert = partial(upsert_batch, self._table)
+        return start_stream(totals, self.folder / "checkpoint", upsert, every)
 
     def read(self, market_size: float = MARKET_SIZE) -> DataFrame:
         """The counts, and whether the route-month was large enough at its close and is now."""
@@ -102,7 +104,7 @@ class TrendStream:
 
 
 class ForecastStream:
-    """Each route's predicted leader for the month after the latest, by a model of unscaled features.
+    """Each route's predicted leader for the coming month, by a model of unscaled features.
 
     One shipment can move the quartile edges and peer means of all routes, so every batch replaces
     the whole forecast. It is built from the stored roll-up, never from the shipments.

@@ -39,12 +39,15 @@ def shapley_values(all_nodes, rows, leaf_by_leaf: bool = False) -> dict:
         trees[node.tree_no][node.node_no] = node
     games = trees.values()
     if leaf_by_leaf:
-        games = [_only_leaf(tree, at) for tree in games for at, node in tree.items() if node.is_leaf]
+        games = [
+            _only_leaf(tree, at) for tree in games for at, node in tree.items() if node.is_leaf
+        ]
 
     result = defaultdict(float)
     for game in games:
         players = sorted({node.feature for node in game.values() if not node.is_leaf})
-        teams = (frozenset(team) for size in range(len(players) + 1) for team in combinations(players, size))
+        sizes = range(len(players) + 1)
+        teams = (frozenset(team) for size in sizes for team in combinations(players, size))
         worth = {team: _value(game, 1, rows, team) for team in teams}
         for team in worth:
             for player in set(players) - team:

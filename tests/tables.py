@@ -53,9 +53,9 @@ def write_lines(path: Path, *lines: str) -> None:
     path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
 
 
-def plan_of(df: DataFrame) -> str:
+def plan_of(df: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as text:
-        df.explain("formatted")
+        df.explain(mode)
     return text.getvalue()
 
 
@@ -90,9 +90,13 @@ def assert_same_table(actual, expected, tolerance: float = 1e-9) -> None:
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
-    for name, got, wanted in zip(actual.column_names, actual.columns, expected.columns, strict=True):
+    for name, got, wanted in zip(
+        actual.column_names, actual.columns, expected.columns, strict=True
+    ):
         if pa.types.is_floating(got.type):
             assert got.is_null().equals(wanted.is_null()), name
-            np.testing.assert_allclose(got.to_numpy(), wanted.to_numpy(), tolerance, tolerance, err_msg=name)
+            np.testing.assert_allclose(
+                got.to_numpy(), wanted.to_numpy(), tolerance, tolerance, err_msg=name
+            )
         else:
             assert got.to_pylist() == wanted.to_pylist(), name

@@ -56,8 +56,12 @@ def test_rows_without_a_positive_weight_are_not_estimated(spark):
     rows = [shipment("A", "C-D", "2024-01", kilos, revenue=1) for kilos in (None, math.nan, 0, -1)]
     rows += [shipment("A", "A-B", month, 2, revenue=-3) for month in ("2024-01", "2024-02")]
     rows.append(shipment("A", ("AB", ""), "2024-02", 2, number=1))
-    assert values(yield_quantiles(feed(spark, rows)), "shipment_rows", "yield_95") == [(1, -1.5)] * 2
-    assert values(active_routes(feed(spark, rows)), "period", "shipment_rows", "routes", "waybills") == [
+    assert values(
+        yield_quantiles(feed(spark, rows)), "shipment_rows", "yield_95"
+    ) == [(1, -1.5)] * 2
+    assert values(
+        active_routes(feed(spark, rows)), "period", "shipment_rows", "routes", "waybills"
+    ) == [
         ("2024-01", 1, 1, 1),
         ("2024-02", 2, 2, 2),
         ("all", 3, 2, 2),

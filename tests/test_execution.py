@@ -1,12 +1,13 @@
 """The properties of plans and scratch space that matter on a large cluster."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
 
 from cargomix.plans import features, files, panel, reports, stored_models
 from cargomix.workspace import materialize, scratch_folder, scratch_scope, shared_folder
-from tests.tables import plan_of
+from tests.tables import plan_of, session_setting
 
 
 @pytest.mark.parametrize(
@@ -32,6 +33,15 @@ def test_the_wide_feature_table_is_not_shuffled_again(spark, data_dir, query):
     assert "hashpartitioning" not in plan_of(query(spark, data_dir))
 
 
+@pytest.mark.parametrize("query", [features.domain_scaled_panel, features.model_input_table])
+def test_the_widest_projections_stay_within_what_the_jvm_compiles(spark, data_dir, query):
+    """A generated method above 8000 bytes is interpreted, at about a quarter of the speed."""
+    table = query(spark, data_dir)
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(table, "codegen"))
+    assert max(map(int, sizes)) <= 8000
+
+
 def test_the_latest_month_is_pushed_into_the_scan(spark, data_dir):
     assert "EqualTo(date,2025-01-01)" in plan_of(features.future_frame(spark, data_dir))
 

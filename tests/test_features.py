@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cargomix.columns import FEATURE_PANEL_COLUMNS, MARKET
-from cargomix.operators import features
+from cargomix.operators import features, quantiles
 from cargomix.operators.feature_panel import FeaturePanel
 from cargomix.operators.peers import add_size_quartiles
 from cargomix.operators.shares import share_panel, trend_panel
@@ -30,7 +30,9 @@ def test_ties_share_a_rank_but_only_three_rows_make_the_top_three(spark):
 
 def test_growth_looks_back_six_rows_or_six_months(spark):
     volumes = {"2024-01": 100, "2024-02": 200, "2024-07": 400}
-    rows = [shipment(p, "A-B", month, kilos / 4) for month, kilos in volumes.items() for p in "ABCD"]
+    rows = [
+        shipment(p, "A-B", month, kilos / 4) for month, kilos in volumes.items() for p in "ABCD"
+    ]
 
     def growth(basis):
         panel = features.add_route_features(panel_of(spark, rows), basis)
@@ -81,7 +83,9 @@ def test_the_future_keeps_the_latest_features_under_the_target_calendar(spark):
     columns = "origin_city", "date", "month", "quarter", "t", "lag1_actual_wt"
     assert values(panel.future(), *columns) == [("A", day("2025-02"), 2, 1, 14, 30000)]
     assert values(panel.rows, "t") == [3, 12, 13]
-    assert values(panel.future(day("2026-04")), *columns) == [("A", day("2026-04"), 4, 2, 28, 30000)]
+    assert values(
+        panel.future(day("2026-04")), *columns
+    ) == [("A", day("2026-04"), 4, 2, 28, 30000)]
 
 
 def test_an_empty_feed_gives_an_empty_table_with_all_columns(spark):
@@ -107,6 +111,13 @@ def test_a_ready_panel_of_shuffled_shipments_gives_the_same_table(spark, data_di
     assert_same_table(FeaturePanel.from_trend_panel(trend_panel(shuffled)).rows, table)
 
 
+def test_a_panel_too_large_for_sparks_percentile_gives_the_same_table(
+    spark, data_dir, table, monkeypatch
+):
+    monkeypatch.setattr(quantiles, "SMALL_TABLE_ROWS", 0)
+    assert_same_table(inputs.features(spark, data_dir).rows, table)
+
+
 def test_the_table_obeys_its_laws(table):
     rows = table.toArrow().to_pandas()
     markets = rows.groupby(list(MARKET))

@@ -64,16 +64,23 @@ def test_the_forecast_command_runs_every_stage(spark, extracts, tmp_path, caplog
     settings, output, quarantine = tmp_path / "run.toml", tmp_path / "out", tmp_path / "bad"
     settings.write_text(SETTINGS)
     places = "--input", extracts, "--output", output, "--quarantine", quarantine
-    assert command("forecast", "--settings", settings, *places) == 0
+    assert command("forecast", "--settings", settings, "--report", tmp_path, *places) == 0
 
     rows = published(output)
     assert tuple(rows[0]) == FORECAST_COLUMNS and len(FORECAST_COLUMNS) == 41
-    assert [(row["origin_city"], row["product"]) for row in rows] == [(f"R{n}", f"P{n}") for n in range(6)]
+    assert [
+        (row["origin_city"], row["product"]) for row in rows
+    ] == [(f"R{n}", f"P{n}") for n in range(6)]
     for row in rows:
         assert (row["destination_city"], row["date"], row["t"]) == ("NAN", "2025-04", "16")
         assert float(row["pred_share"]) == pytest.approx(100 * float(row["weight_share"]))
     assert values(spark.read.parquet(str(quarantine)), "reason") == ["bad_date"]
-    for reported in ("validation: 36 rows", "random_forest on test", "selected linear", "(shapley)"):
+    (summary,) = published(tmp_path / "summary")
+    assert (summary["models_compared"], summary["best_model"]) == ("3", "linear_regression")
+    assert [len(published(tmp_path / name)) for name in ("metrics", "importance")] == [9, 52]
+    for reported in (
+        "validation: 36 rows", "random_forest on test", "selected linear", "(shapley)"
+    ):
         assert reported in caplog.text
 
 
@@ -84,7 +91,8 @@ def test_a_model_is_trained_once_and_scored_later(spark, extracts, tmp_path):
     assert command("score", *shared, "--output", tmp_path / "out") == 0
     rows = published(tmp_path / "out")
     assert len(rows) == 36 and {row["date"] for row in rows} == {"2025-02"}
-    assert all((float(row["pred_share"]) > 35) == (row["product"][1] == row["origin_city"][1]) for row in rows)
+    large = {(row["origin_city"], row["product"]) for row in rows if float(row["pred_share"]) > 35}
+    assert large == {(f"R{n}", f"P{n}") for n in range(6)}
 
 
 def test_validation_fails_on_a_malformed_file(spark, extracts):
@@ -97,9 +105,13 @@ def test_table_commands(spark, tmp_path):
     small = "--input", table, "--market-size", 100
     assert command("deliver", *small, "--name", "january", "--store", tmp_path / "batch") == 0
     assert command("stream", *small, "--store", tmp_path / "stream") == 0
-    assert command("query", "panel.monthly_rollup", "--input", tmp_path, "--save", tmp_path / "q") == 0
+    assert command(
+        "query", "panel.monthly_rollup", "--input", tmp_path, "--save", tmp_path / "q"
+    ) == 0
     for result in ("batch/panel/*", "stream/panel/*", "q"):
-        assert values(spark.read.parquet(str(tmp_path / result)), "benchmark_actual_weight") == [300]
+        assert values(
+            spark.read.parquet(str(tmp_path / result)), "benchmark_actual_weight"
+        ) == [300]
     with pytest.raises(SystemExit):
         command("query", "panel.nothing", "--input", tmp_path)
 
@@ -115,7 +127,9 @@ def test_empty_input_leaves_the_last_output_alone(spark, tmp_path):
     assert published(tmp_path / "out") == [{"product": "earlier"}]
 
 
-def test_configured_runs_neither_stop_nor_overwrite_each_other(spark, extracts, folder, tmp_path, caplog):
+def test_configured_runs_neither_stop_nor_overwrite_each_other(
+    spark, extracts, folder, tmp_path, caplog
+):
     table = small_table(
         spark,
         [
@@ -134,15 +148,21 @@ def test_configured_runs_neither_stop_nor_overwrite_each_other(spark, extracts,
         runs = configured_runs.validate_runs(table, TINY_MODELS)
         results = configured_runs.carry_out(runs, locations, folder / "root")
 
-    assert {run.name: (run.settings.scaling, result.leaders.count()) for run, result in results.items()} == {
+    assert {
+        run.name: (run.settings.scaling, result.leaders.count()) for run, result in results.items()
+    } == {
         "outer": ("domain", 6),
         "in/ner": ("simple", 6),
         "escaping": ("simple", 6),
         "too_high": ("simple", 0),
     }
-    written = sorted(str(marker.parent.relative_to(tmp_path)) for marker in tmp_path.rglob("_SUCCESS"))
+    written = sorted(
+        str(marker.parent.relative_to(tmp_path)) for marker in tmp_path.rglob("_SUCCESS")
+    )
     assert written == ["root/out/inner/run_name=in%2Fner", "root/out/run_name=outer"]
-    for reason in ("unknown data source", "market_size must be", "no training rows", "no relative folder"):
+    for reason in (
+        "unknown data source", "market_size must be", "no training rows", "no relative folder"
+    ):
         assert reason in caplog.text
 
 

@@ -98,7 +98,9 @@ def test_a_long_archived_extract_is_restored_in_parts_but_counts_as_one(spark):
 
 
 def test_csv_output_loses_nothing(spark, tmp_path):
-    texts = ["", None, " a ", "a,b", '55" Up', '""', "back\\slash\\", "NAN", "null", "特急便", "#1", "a\nb"]
+    texts = [
+        "", None, " a ", "a,b", '55" Up', '""', "back\\slash\\", "NAN", "null", "特急便", "#1", "a\nb"
+    ]
     numbers = [0.1 + 0.2, None, 1e-300, 1e22]
     table = small_table(spark, zip(texts, numbers * 3, range(12)), "text string, x double, id int")
     write_csv(table, str(tmp_path))
@@ -106,7 +108,7 @@ def test_csv_output_loses_nothing(spark, tmp_path):
 
 
 def test_a_rerun_replaces_what_a_stopped_run_left(spark, tmp_path):
-    write_lines(tmp_path / "part-00007-stale.csv", "id", "99")
+    write_lines(tmp_path / "part-cargomix-00007-stale.csv", "id", "99")
     write_lines(tmp_path / "_temporary" / "0" / "part-00001.csv", "id", "98")
     write_csv(spark.range(5).repartition(3), str(tmp_path), order_by=("id",))
     parts = sorted(tmp_path.rglob("part-*.csv"))
@@ -114,9 +116,9 @@ def test_a_rerun_replaces_what_a_stopped_run_left(spark, tmp_path):
     assert (tmp_path / "_SUCCESS").exists()
 
 
-@pytest.mark.parametrize("target", [".", "notes.txt"])
-def test_output_never_replaces_other_files(spark, tmp_path, target):
-    write_lines(tmp_path / "notes.txt", "keep me")
+@pytest.mark.parametrize("target", [".", "part-00000.csv"])
+def test_output_never_replaces_files_that_others_wrote(spark, tmp_path, target):
+    write_lines(tmp_path / "part-00000.csv", "keep me")
     with pytest.raises(FileExistsError):
         write_csv(spark.range(1), str(tmp_path / target))
-    assert (tmp_path / "notes.txt").read_text() == "keep me\n"
+    assert (tmp_path / "part-00000.csv").read_text() == "keep me\n"

@@ -43,7 +43,9 @@ def check_neighbours(found, matrix: pd.DataFrame, tolerance: float) -> None:
     routes = found.toArrow().to_pandas().sort_values("peer_rank").groupby(list(ROUTE))
     assert routes.ngroups == len(matrix)
     for route, rows in routes:
-        distances = pd.Series(np.linalg.norm(matrix - matrix.loc[route], axis=1), matrix.index).drop(route)
+        distances = pd.Series(
+            np.linalg.norm(matrix - matrix.loc[route], axis=1), matrix.index
+        ).drop(route)
         best = np.sort(distances)[:5]
         peers = list(rows[list(PEER)].itertuples(index=False, name=None))
         assert rows.peer_rank.tolist() == list(range(1, len(set(peers)) + 1))

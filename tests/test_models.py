@@ -58,7 +58,9 @@ def test_least_squares_on_a_single_row_or_none(spark):
 def test_linear_contributions_are_measured_from_the_mean(spark):
     model = LinearModel(("a", "b", "c"), 1.0, {"a": 2.0, "b": -3.0, "c": 5.0})
     table = numbers_table(spark, a=[1, 2, 3], b=[0, 0, 3], c=[0.1] * 3)
-    assert explanation.shapley_importance(model, table) == {"a": pytest.approx(4 / 3), "b": 4, "c": 0}
+    assert explanation.shapley_importance(model, table) == {
+        "a": pytest.approx(4 / 3), "b": 4, "c": 0
+    }
     assert explanation.shapley_importance(model, table.limit(0)) == {}
 
 
@@ -96,7 +98,9 @@ def random_tree(random, tree_no, depth, node_no=1, rows=5000):
         yield Node(tree_no, node_no, True, "", 0.0, random.normal(), rows)
         return
     left = int(random.integers(1, rows))
-    yield Node(tree_no, node_no, False, FEATURES[random.integers(4)], float(random.integers(4)), 0.0, rows)
+    yield Node(
+        tree_no, node_no, False, FEATURES[random.integers(4)], float(random.integers(4)), 0.0, rows
+    )
     yield from random_tree(random, tree_no, depth - 1, 2 * node_no, left)
     yield from random_tree(random, tree_no, depth - 1, 2 * node_no + 1, rows - left)
 
@@ -106,7 +110,9 @@ def test_tree_contributions_are_the_shapley_values_by_definition(spark, rows):
     random = np.random.default_rng(5)
     nodes = [node for depth in (0, 1, 3, 7) for node in random_tree(random, depth, depth)]
     model = TreeEnsemble(nodes, FEATURES)
-    table = numbers_table(spark, **{name: random.integers(5, size=rows).tolist() for name in FEATURES})
+    table = numbers_table(
+        spark, **{name: random.integers(5, size=rows).tolist() for name in FEATURES}
+    )
     for row in model.explain(model.score(table.coalesce(1))).collect():
         expected = shapley_values(nodes, row.asDict())
         assert row.contributions == pytest.approx([expected[name] for name in FEATURES], abs=1e-12)
@@ -191,7 +197,9 @@ def test_a_saved_model_predicts_what_the_fitted_one_did(spark, steps, comparison
 
 def test_a_node_table_round_trips(spark, comparison):
     forest = comparison.models["random_forest"]
-    assert tree_models(node_table(spark, "f", forest), FEATURES)["f"].nodes == forest.ensemble().nodes
+    assert tree_models(
+        node_table(spark, "f", forest), FEATURES
+    )["f"].nodes == forest.ensemble().nodes
 
 
 def test_a_shallow_forest_is_the_top_of_a_deep_one_however_the_rows_were_stored(steps, comparison):

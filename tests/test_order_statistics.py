@@ -38,7 +38,9 @@ def test_quantiles_are_exact_however_coarse_the_histogram(spark, cells):
     found = exact_quantiles(table, "name", "x", LEVELS, cells=cells)
     assert found.keys() == groups.keys()
     for name, members in groups.items():
-        np.testing.assert_allclose(found[name], np.quantile(members, LEVELS), rtol=1e-15, err_msg=name)
+        np.testing.assert_allclose(
+            found[name], np.quantile(members, LEVELS), rtol=1e-15, err_msg=name
+        )
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
@@ -69,10 +71,14 @@ def test_near_ties_go_to_the_first_product_in_code_point_order(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, how):
-    rows = spark.range(600).withColumn("key", F.expr("if(id < 300, 'hot', nullif(string(id % 7), '3'))"))
-    lookup = small_table(spark, [("hot", 1), ("1", 2), ("1", 3), (None, 4)], "key string, found int")
-    small = join_lookup(rows, lookup, ["key"], ["id"], how)
-    large = join_lookup(rows, lookup, ["key"], ["id"], how, max_broadcast_bytes=10)
+    rows = spark.range(600).withColumn(
+        "key", F.expr("if(id < 300, 'hot', nullif(string(id % 7), '3'))")
+    )
+    lookup = small_table(
+        spark, [("hot", 1), ("1", 2), ("1", 3), (None, 4)], "key string, found int"
+    )
+    small = join_lookup(rows, lookup, ["key"], how)
+    large = join_lookup(rows, lookup, ["key"], how, max_broadcast_bytes=10)
     assert "BroadcastHashJoin" in plan_of(small)
     assert "BroadcastHashJoin" not in plan_of(large)
     assert_same_table(small, rows.join(lookup, "key", how))

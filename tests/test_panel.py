@@ -85,7 +85,9 @@ def test_one_series_passes_through_all_trend_classes(spark):
 
 
 def test_trend_threshold_is_a_parameter(spark):
-    panel = trend_panel(feed(spark, series({"2024-01": 0.5, "2024-02": 0.75})), trend_threshold=0.25)
+    panel = trend_panel(
+        feed(spark, series({"2024-01": 0.5, "2024-02": 0.75})), trend_threshold=0.25
+    )
     assert values(panel, "product_trend") == ["new", "new", "stable", "stable"]
 
 
@@ -136,6 +138,14 @@ def test_repeats_can_be_all_that_keeps_a_market_in_the_panel(spark):
     assert values(report, *columns) == [("A", 1, 20000, 1, None)]
 
 
+def test_variants_differ_in_case_spacing_or_unicode_form_but_not_in_accents(spark):
+    variants = [" café noir", "CAFÉ\u00a0NOIR", "Cafe\u0301  Noir"]
+    kilos = {"Café Noir": 30000, "Cafe Noir": 1, **dict.fromkeys(variants, 1)}
+    rows = [shipment(name, "AMS-JFK", "2024-01", weight) for name, weight in kilos.items()]
+    found = audits.spelling_variants(share_panel(feed(spark, rows)))
+    assert values(found, "product", "usual_name") == [(name, "Café Noir") for name in variants]
+
+
 def test_a_size_limit_applies_before_history_is_looked_at(spark):
     kilos = {"2024-01": 100, "2024-02": 300}
     rollup = roll_up(feed(spark, [shipment("A", "AMS-JFK", *month) for month in kilos.items()]))

@@ -43,7 +43,9 @@ def test_centring_a_ratio_on_its_median_first_would_change_nothing(spark):
     lower, median, upper = np.quantile(numbers, [0.25, 0.5, 0.75])
     robust = (numbers - median) / (upper - lower)
     scaled = DomainScaler().fit_transform(column(spark, "revenue_per_kg", numbers))
-    assert values(scaled, "revenue_per_kg") == pytest.approx(100 * (robust - robust[0]) / np.ptp(robust))
+    assert values(scaled, "revenue_per_kg") == pytest.approx(
+        100 * (robust - robust[0]) / np.ptp(robust)
+    )
 
 
 def test_other_rows_are_scaled_with_the_fitted_range_and_not_clipped(spark):
@@ -52,8 +54,12 @@ def test_other_rows_are_scaled_with_the_fitted_range_and_not_clipped(spark):
 
 
 def test_the_simple_scaler_leaves_categories_alone(spark):
-    table = small_table(spark, [("a", 1, 5), ("b", 4, 7)], "name string, route_size_quartile int, t int")
-    assert values(SimpleScaler().fit_transform(table), *table.columns) == [("a", 1, 0), ("b", 4, 100)]
+    table = small_table(
+        spark, [("a", 1, 5), ("b", 4, 7)], "name string, route_size_quartile int, t int"
+    )
+    assert values(
+        SimpleScaler().fit_transform(table), *table.columns
+    ) == [("a", 1, 0), ("b", 4, 100)]
 
 
 @pytest.mark.parametrize("scaler", [SimpleScaler, DomainScaler])
@@ -73,7 +79,9 @@ def test_missing_features_are_reported_and_the_rest_are_used(spark, caplog):
 
 
 def test_the_next_month_label_follows_the_calendar(spark):
-    flown = [("A", "2024-01"), ("B", "2024-01"), ("A", "2024-02"), ("C", "2024-02"), ("B", "2024-04")]
+    flown = [
+        ("A", "2024-01"), ("B", "2024-01"), ("A", "2024-02"), ("C", "2024-02"), ("B", "2024-04")
+    ]
     panel = share_panel(feed(spark, [shipment(p, "A-B", month, 30000) for p, month in flown]))
     split = TimeSplit(day("2024-01-31"), day("2024-02-29"))
     table = next_month_input(model_input(panel, split, features=["total_weight"]), split)
@@ -85,7 +93,11 @@ def test_the_next_month_label_follows_the_calendar(spark):
 
 def test_a_sample_is_even_and_does_not_depend_on_the_layout(spark):
     rows = spark.range(5000).selectExpr(
-        "id", "'A' AS product", "string(id) AS origin_city", "'' AS destination_city", "date '2024' AS date"
+        "id",
+        "'A' AS product",
+        "string(id) AS origin_city",
+        "'' AS destination_city",
+        "date '2024-01-01' AS date",
     )
     drawn = values(repeatable_sample(rows, 500), "id")
     assert len(set(drawn)) == 500

@@ -64,11 +64,16 @@ def test_markets_enter_and_leave_the_streamed_panel(spark, deliver, folder):
         assert sum(values(job.read(), "is_market_leader")) == leaders
 
 
-def test_a_batch_that_fails_between_two_tables_is_completed_on_restart(deliver, folder, monkeypatch):
+def test_a_batch_that_fails_between_two_tables_is_completed_on_restart(
+    deliver, folder, monkeypatch
+):
     failing = TrendStream(folder / "job")
     monkeypatch.setattr(failing.store, "restate", lambda update: 1 / 0)
     with pytest.raises(StreamingQueryException):
-        deliver([shipment("A", "A-B", "2024-01", 30000), shipment("A", "C-D", "2024-01", 30000)], failing.start)
+        deliver(
+            [shipment("A", "A-B", "2024-01", 30000), shipment("A", "C-D", "2024-01", 30000)],
+            failing.start,
+        )
     job = TrendStream(folder / "job")
     deliver([shipment("A", "A-B", "2024-01", 1)], job.start)
     assert values(job.read(), "total_weight") == [30000, 30001]
@@ -89,7 +94,8 @@ def test_copies_land_once_and_invalid_rows_are_set_aside(deliver, folder):
 def test_a_month_closes_at_the_start_of_the_eleventh(deliver, folder):
     job = MonthCloseStream(folder / "job")
     arrivals = {"2024-02-10 23:59:59.999999": 25000, "2024-02-11": 1}
-    deliver([shipment("A", "A-B", "2024-01-31", kg, received=at) for at, kg in arrivals.items()], job.start)
+    rows = [shipment("A", "A-B", "2024-01-31", kg, received=at) for at, kg in arrivals.items()]
+    deliver(rows, job.start)
     assert values(job.read(), *job.read().columns[3:]) == [(1, 1, 25000, 1, False, True)]
 
 
@@ -101,7 +107,9 @@ def test_an_alert_is_raised_once_at_the_first_crossing(deliver, folder):
     blip = [arrival("A-B", "08:00:01", 11), arrival("A-B", "08:00:02", -11)]
     cancelled_at_once = [arrival("C-D", "08:00:01", 20), arrival("C-D", "08:00:01", -10)]
     deliver(blip + cancelled_at_once, job.start)
-    later = [arrival("C-D", "09:00", None), arrival("C-D", "09:30", 0.5), arrival("C-D", "09:45", 5)]
+    later = [
+        arrival("C-D", "09:00", None), arrival("C-D", "09:30", 0.5), arrival("C-D", "09:45", 5)
+    ]
     deliver([arrival("A-B", "09:00", 50), *later], job.start)
     assert values(job.read(), "origin_city", "qualified_at", "weight_then", "rows_then") == [
         ("A", dt.datetime(2024, 2, 1, 8, 0, 1), 11, 1),
@@ -110,7 +118,9 @@ def test_an_alert_is_raised_once_at_the_first_crossing(deliver, folder):
 
 
 def test_the_forecast_moves_on_with_the_latest_month(deliver, folder):
-    job = ForecastStream(folder / "job", LinearModel(("product_rank",), 0.0, {"product_rank": -1.0}))
+    job = ForecastStream(
+        folder / "job", LinearModel(("product_rank",), 0.0, {"product_rank": -1.0})
+    )
     deliver([shipment("A", "A-B", "2024-01", 30000)], job.start)
     assert values(job.read(), "origin_city", "date") == [("A", day("2024-02"))]
     deliver([shipment("A", "C-D", "2024-02", 1), shipment("B", "C-D", "2024-02", 30000)], job.start)

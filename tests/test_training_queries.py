@@ -40,7 +40,9 @@ def rmse(errors) -> float:
 def least_squares_errors(train: pd.DataFrame, rows: pd.DataFrame) -> pd.Series:
     def fit(names, target):
         weights = np.linalg.lstsq(train[names] - train[names].mean(), target - target.mean())[0]
-        return lambda table: (table[names] - train[names].mean()).to_numpy() @ weights + target.mean()
+        return lambda table: (
+            table[names] - train[names].mean()
+        ).to_numpy() @ weights + target.mean()
 
     used = []
     for name in FEATURES:
@@ -84,7 +86,9 @@ def test_each_model_ranks_all_features(spark, data_dir, models):
     totals = rows.groupby("model").importance.sum()
     assert totals["random_forest"] == pytest.approx(1)
     assert totals["boosted_trees"] in range(1, 63 * models.boosting.trees + 1)
-    for _, part in rows.sort_values(["importance", "feature"], ascending=[False, True]).groupby("model"):
+    for _, part in rows.sort_values(
+        ["importance", "feature"], ascending=[False, True]
+    ).groupby("model"):
         assert part.importance_rank.tolist() == list(range(1, 27))
         assert part.is_top_five.tolist() == [True] * 5 + [False] * 21
 
@@ -104,9 +108,8 @@ def test_contributions_add_up_to_each_prediction(spark, data_dir, models, decemb
     rows = frame(training.boosted_tree_contributions(spark, data_dir, models))
     per_row = rows.groupby(list(PANEL_KEY))
     assert len(rows) == 26 * len(december) and rows.base_value.nunique() == 1
-    np.testing.assert_allclose(
-        per_row.contribution.sum() + per_row.base_value.first(), per_row.prediction.first(), atol=1e-9
-    )
+    added_up = per_row.contribution.sum() + per_row.base_value.first()
+    np.testing.assert_allclose(added_up, per_row.prediction.first(), atol=1e-9)
 
 
 def test_the_learning_curve_ends_fifty_rounds_after_its_best(spark, data_dir, models, next_month):
@@ -137,10 +140,14 @@ def test_the_backtest_matches_refitting_each_month(spark, data_dir, next_month):
     report = frame(training.rolling_origin_backtest(spark, data_dir))
     assert sorted(report.label_date) == sorted(set(next_month.label_date))[1:]
     for month, *found in report.itertuples(index=False):
-        train, rows = next_month[next_month.label_date < month], next_month[next_month.label_date == month]
+        train, rows = next_month[next_month.label_date < month], next_month[
+            next_month.label_date == month
+        ]
         errors = least_squares_errors(train, rows)
         naive = rmse(rows.next_share - rows.weight_share)
-        assert found == pytest.approx([len(train), len(rows), rmse(errors), errors.abs().mean(), naive])
+        assert found == pytest.approx(
+            [len(train), len(rows), rmse(errors), errors.abs().mean(), naive]
+        )
 
 
 def test_tuning_marks_the_lowest_validation_error(spark, data_dir, models, next_month):
@@ -166,9 +173,13 @@ def test_the_next_month_forecast_follows_the_shares_without_repeating_them(spark
 def test_unscaled_scoring_applies_the_scaled_fit_to_raw_features(spark, data_dir, models, unscaled):
     leaders = frame(forecasts.forecast_leaders_unscaled_scoring(spark, data_dir, models))
     lead = unscaled.share_vs_peers
-    raw = unscaled.assign(raw=unscaled.similar_routes_performance + np.ptp(lead) * lead + 100 * lead.min())
+    raw = unscaled.assign(
+        raw=unscaled.similar_routes_performance + np.ptp(lead) * lead + 100 * lead.min()
+    )
     best = raw[raw.date == raw.date.max()].groupby(list(ROUTE)).raw.max()
-    np.testing.assert_allclose(leaders.set_index(list(ROUTE)).pred_share.sort_index(), best, atol=1e-3)
+    np.testing.assert_allclose(
+        leaders.set_index(list(ROUTE)).pred_share.sort_index(), best, atol=1e-3
+    )
 
 
 def stored_nodes(data_dir, model: str) -> list[Node]:

@@ -57,7 +57,10 @@ def test_an_unfinished_update_is_invisible_and_can_be_redone(spark, table, tmp_p
     next(tmp_path.glob("*second/_SUCCESS")).unlink()
     assert content(table.read()) == {"a": 1}
     with pytest.raises(SparkRuntimeException):
-        table.upsert("second", spark.range(1).select(F.lit("a").alias("name"), F.raise_error("stop").alias("size")))
+        table.upsert(
+            "second",
+            spark.range(1).select(F.lit("a").alias("name"), F.raise_error("stop").alias("size")),
+        )
     assert content(table.read()) == {"a": 1}
     table.upsert("second", sizes(spark, a=3))
     assert content(table.read()) == {"a": 3}
@@ -96,8 +99,12 @@ def test_late_rows_restate_the_stored_panel_even_after_a_stop(spark, folder):
 
     everything = feed(spark, HISTORY + LATE)
     assert_same_table(store.rollup.read(), roll_up(everything), tolerance=0)
-    assert_same_table(store.panel.read().drop("is_market_leader"), trend_panel(everything), tolerance=0)
-    assert values(store.change_log("late"), "origin_city", "date", "change", "old_trend", "new_trend") == [
+    assert_same_table(
+        store.panel.read().drop("is_market_leader"), trend_panel(everything), tolerance=0
+    )
+    assert values(
+        store.change_log("late"), "origin_city", "date", "change", "old_trend", "new_trend"
+    ) == [
         ("OUT", day("2024-01"), "deleted", "new", None),
         ("UP", day("2024-01"), "inserted", None, "new"),
         ("UP", day("2024-02"), "updated", "new", "stable"),
@@ -111,7 +118,9 @@ def test_the_latest_revision_replaces_every_row_of_its_shipment(spark):
         row = shipment("A", "A-B", "2024-01", kilos, number=number)[:-1]
         return revision_id, dt.datetime(2025, 1, 1, hour), kilos is None, *row
 
-    history = feed(spark, [shipment("A", "A-B", "2024-01", 1, number=n) for n in (1, 1, 2, 3, 4, 4)])
+    history = feed(
+        spark, [shipment("A", "A-B", "2024-01", 1, number=n) for n in (1, 1, 2, 3, 4, 4)]
+    )
     revisions = small_table(
         spark,
         [
@@ -123,5 +132,7 @@ def test_the_latest_revision_replaces_every_row_of_its_shipment(spark):
         f"revision_id long, revised_at timestamp_ntz, is_cancelled boolean, {SHIPMENT_FIELDS}",
     )
     revised = apply_revisions(history, revisions)
-    assert values(revised, "shipment_id", ACTUAL_WEIGHT) == [(1, 12), (3, 30), (4, 1), (4, 1), (5, 50)]
+    assert values(revised, "shipment_id", ACTUAL_WEIGHT) == [
+        (1, 12), (3, 30), (4, 1), (4, 1), (5, 50)
+    ]
     assert_same_table(apply_revisions(revised, revisions), revised)
