@@ -25,6 +25,7 @@ from cargomix.sources.market_files import MarketFiles
 from cargomix.sources.outputs import write_parquet
 from cargomix.streaming.runner import read_feed
 from cargomix.streaming.totals import TrendStream
+from cargomix.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -59,10 +60,11 @@ def _rollup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Check market files, and fail if any is not in order."""
-    faulty = MarketFiles.read(spark, args.input).stored().report().where("status != 'ok'")
-    faulty.show(args.rows, truncate=False)
-    return faulty.isEmpty()
+    """Check market files, and fail if any is not in order or none has a line."""
+    report = materialize(MarketFiles.read(spark, args.input).report(), "report")
+    faulty = report.where("status != 'ok'")
+    faulty.orderBy("file_id").show(args.rows, truncate=False)
+    return faulty.isEmpty() and not report.isEmpty()
 
 
 def _trends(spark: SparkSession, args: argparse.Namespace) -> bool:

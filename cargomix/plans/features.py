@@ -15,7 +15,6 @@ from cargomix.operators.training_tables import (
     split_report,
 )
 from cargomix.plans import inputs
-from cargomix.workspace import materialize
 
 
 def _with_split(panel: DataFrame) -> DataFrame:
@@ -111,7 +110,7 @@ def domain_scaled_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range, median and spread of every numeric feature, to spot what outliers do to scaling."""
-    return column_statistics(materialize(feature_panel(spark, data_dir), "features"))
+    return column_statistics(feature_panel(spark, data_dir))
 
 
 def scale_holdout_with_training_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """DuckDB SQL that states the same-month forecasts of ``cargomix.plans.forecasts``.
 
 Two features add up to the label, so the winning model is known to reproduce the scaled label.
+That takes two training months: in the first alone, the moving average equals the label as well.
 """
 
 from cargomix.plans.files_sql import READ_MARKET_FILES
@@ -17,7 +18,10 @@ from cargomix.plans.inputs_sql import (
 
 
 def _predicted(panel: str, share: str = "100 * weight_share", target: str = "2025-02-01") -> str:
-    labelled = f"SELECT *, 'linear_regression' AS model, {share} AS pred_share FROM ({panel})"
+    """The two months before the target are held out, and without an earlier one nothing is fit."""
+    labelled = f"""
+    SELECT *, 'linear_regression' AS model, {share} AS pred_share FROM ({panel})
+    QUALIFY min(date) OVER () < DATE '{target}' - INTERVAL 2 MONTH"""
     return future(labelled, f"DATE '{target}'")
 
 
