@@ -14,17 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from cargomix.jobs import next_month
 from cargomix.jobs.deliveries import TrendStore
 from cargomix.jobs.forecast import run_forecast
-from cargomix.jobs.intake import take_in
+from cargomix.jobs.intake import FileInput
 from cargomix.jobs.trends import publish_trends
 from cargomix.models.storage import load_forecaster, save_forecaster
 from cargomix.operators.shares import MARKET_SIZE, TREND_THRESHOLD
 from cargomix.session import build_session
-from cargomix.settings import ForecastSettings, SettingsError
+from cargomix.settings import SETTING_NAMES, ForecastSettings, SettingsError
 from cargomix.sources.folders import Folder
 from cargomix.sources.market_files import MarketFiles
 from cargomix.sources.outputs import write_parquet
+from cargomix.streaming.panels import TrendStream
 from cargomix.streaming.runner import read_feed
-from cargomix.streaming.totals import TrendStream
 from cargomix.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -37,7 +37,10 @@ def load_settings(path: str) -> ForecastSettings:
         parse = import_module("yaml").safe_load
     else:
         parse = json.loads if file.suffix == ".json" else tomllib.loads
-    return ForecastSettings.from_mapping(parse(file.read_text(encoding="utf-8")))
+    values = parse(file.read_text(encoding="utf-8"))
+    if unknown := sorted(set(values) - set(SETTING_NAMES)):
+        log.warning("%s has settings that are ignored: %s", path, ", ".join(unknown))
+    return ForecastSettings.from_mapping(values)
 
 
 def _settings_argument(path: str) -> ForecastSettings:
@@ -55,13 +58,14 @@ def _query_argument(name: str) -> Callable[[SparkSession, str], DataFrame]:
         raise argparse.ArgumentTypeError(f"there is no query {name!r}") from error
 
 
-def _rollup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return take_in(MarketFiles.read(spark, args.input), args.quarantine, args.strict)
+def _files(args: argparse.Namespace) -> FileInput:
+    return FileInput(args.input, args.quarantine, args.strict, args.date_format)
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Check market files, and fail if any is not in order or none has a line."""
-    report = materialize(MarketFiles.read(spark, args.input).report(), "report")
+    files = MarketFiles.read(spark, args.input, date_format=args.date_format)
+    report = materialize(files.report(), "report")
     faulty = report.where("status != 'ok'")
     faulty.orderBy("file_id").show(args.rows, truncate=False)
     return faulty.isEmpty() and not report.isEmpty()
@@ -70,17 +74,12 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> bool:
 def _trends(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Publish the shares and trend classes of market files as CSV."""
     limits = args.market_size, args.trend_threshold
-    published = publish_trends(
-        spark, args.input, args.output, *limits, args.quarantine, args.strict
-    )
-    return not published.isEmpty()
+    return not publish_trends(spark, _files(args), args.output, *limits).isEmpty()
 
 
 def _forecast(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Publish each route's predicted leader for the target month as CSV."""
-    forecast = run_forecast(
-        spark, args.input, args.output, args.settings, args.quarantine, args.strict
-    )
+    forecast = run_forecast(spark, _files(args), args.output, args.settings)
     if args.report and not forecast.is_empty:
         forecast.publish_report(args.report)
     return not forecast.is_empty
@@ -88,13 +87,13 @@ def _forecast(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _next_month(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Publish all shares of the coming month, from models trained to look a month ahead."""
-    forecast = next_month.forecast_next_month(_rollup(spark, args), args.settings, args.output)
-    return not forecast.isEmpty()
+    rollup = _files(args).roll_up(spark)
+    return not next_month.forecast_next_month(rollup, args.settings, args.output).isEmpty()
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Fit the scaler and the linear next-month model, and save them."""
-    forecaster = next_month.train_forecaster(_rollup(spark, args), args.settings)
+    forecaster = next_month.train_forecaster(_files(args).roll_up(spark), args.settings)
     if forecaster is None:
         log.error("no route has two months in a row, so there is nothing to train on")
         return False
@@ -105,7 +104,7 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> bool:
 def _score(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Publish all shares of the coming month from a saved model."""
     forecaster = load_forecaster(spark, args.model)
-    rollup = _rollup(spark, args)
+    rollup = _files(args).roll_up(spark)
     return not next_month.apply_forecaster(rollup, forecaster, args.settings, args.output).isEmpty()
 
 
@@ -141,6 +140,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--report": {"help": "folder for the metrics and feature importance"},
     "--quarantine": {"help": "folder for malformed lines"},
     "--strict": {"action": "store_true", "help": "fail on a malformed line"},
+    "--date-format": {"help": "pattern of dates that are not in ISO form, such as dd/MM/yyyy"},
     "--market-size": {"type": float, "default": MARKET_SIZE, "help": "weight a market must exceed"},
     "--trend-threshold": {
         "type": float, "default": TREND_THRESHOLD, "help": "largest stable change"
@@ -153,10 +153,10 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--rows": {"type": int, "default": 20, "help": "how many rows to show"},
 }
 
-_FILES = ("--input", "--quarantine", "--strict")
+_FILES = ("--input", "--quarantine", "--strict", "--date-format")
 _LIMITS = ("--market-size", "--trend-threshold")
 _COMMANDS = {
-    "validate": (_validate, "--input", "--rows"),
+    "validate": (_validate, "--input", "--date-format", "--rows"),
     "trends": (_trends, *_FILES, *_LIMITS, "--output"),
     "forecast": (_forecast, *_FILES, "--settings", "--output", "--report"),
     "next-month": (_next_month, *_FILES, "--settings", "--output"),

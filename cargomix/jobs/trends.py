@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from cargomix.columns import TREND_PANEL_COLUMNS
-from cargomix.jobs.intake import take_in
+from cargomix.jobs.intake import FileInput
 from cargomix.operators.shares import (
     MARKET_SIZE,
     TREND_THRESHOLD,
@@ -13,7 +13,6 @@ from cargomix.operators.shares import (
     add_weight_shares,
     store_panel,
 )
-from cargomix.sources.market_files import MarketFiles
 from cargomix.sources.outputs import read_csv, with_month_text, write_csv
 
 log = logging.getLogger(__name__)
@@ -21,23 +20,20 @@ log = logging.getLogger(__name__)
 
 def publish_trends(
     spark: SparkSession,
-    input_path: str,
+    files: FileInput,
     output_path: str,
     market_size: float = MARKET_SIZE,
     trend_threshold: float = TREND_THRESHOLD,
-    quarantine_path: str | None = None,
-    strict: bool = False,
 ) -> DataFrame:
     """Write the share and trend table and return what was written.
 
     An empty table is not published: the output of the last good run stays.
     """
-    rollup = take_in(MarketFiles.read(spark, input_path), quarantine_path, strict)
-    trends = add_trends(add_weight_shares(rollup, market_size), trend_threshold)
+    trends = add_trends(add_weight_shares(files.roll_up(spark), market_size), trend_threshold)
     panel, span = store_panel(trends.select(*TREND_PANEL_COLUMNS))
     published = with_month_text(panel)
     if span.latest is None:
-        log.warning("%s holds no market that is large enough; nothing is written", input_path)
+        log.warning("%s holds no market that is large enough; nothing is written", files.path)
         return published
     write_csv(published, output_path)
     return read_csv(spark, output_path, published.schema)

@@ -9,7 +9,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cargomix.columns import ROUTE
@@ -100,8 +100,9 @@ def _search(queries: DataFrame, members: DataFrame, peers: int, block_rows: int)
         blocks(queries, "query_block").join(blocks(members, "member_block"), "cell")
     )
 
-    def grouped(side: DataFrame, own: str, other: str):
-        placed = side.select("cell", *ROUTE, "mix").join(layout, "cell").select(
+    def grouped(side: DataFrame, own: str, other: str) -> GroupedData:
+        placed = side.join(layout, "cell").select(
+            # Fresh aliases, since both sides of the cogroup stem from the same tables.
             *(F.col(name).alias(name) for name in ("cell", *ROUTE, "mix")),
             F.pmod(F.xxhash64(*ROUTE), F.col(f"{own}s")).alias(own),
             F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),

@@ -108,8 +108,8 @@ class BoostingRound(NamedTuple):
     """The errors of the first ``round_no`` trees."""
 
     round_no: int
-    train_rmse: float
-    validation_rmse: float | None
+    train_error: float
+    validation_error: float | None
     is_best: bool
 
 
@@ -160,19 +160,19 @@ class TreeTrainer:
         rounds = min(settings.trees, 2 * patience) if patience else settings.trees
         while True:
             fitted = self._boost(settings, rounds)
-            validation = self._errors(fitted, "validation")
+            validation = self._errors(fitted, "validation", settings.eval_metric)
             best, last = stopping_rounds(validation, patience) if validation else (rounds, rounds)
             if rounds == settings.trees or last - best == patience:
                 break
             rounds = min(settings.trees, 2 * rounds)
 
-        train = self._errors(fitted, "train")
+        train = self._errors(fitted, "train", settings.eval_metric)
         curve = [
             BoostingRound(at + 1, train[at], validation[at] if validation else None, at + 1 == best)
             for at in range(last)
         ]
         for point in curve:
-            log.info("boosting round %d: train rmse %s, validation rmse %s", *point[:3])
+            log.info("boosting round %d: train error %s, validation error %s", *point[:3])
         return BoostingResult(fitted.ensemble(trees=best) if patience else fitted, curve)
 
     def _labelled(self, rows: DataFrame) -> DataFrame:
@@ -181,7 +181,8 @@ class TreeTrainer:
     def _boost(self, settings: BoostingSettings, rounds: int) -> FittedTrees:
         learner = GBTRegressor(
             maxIter=rounds,
-            # MLlib fits each tree to twice the residual, so half the step gives the stated rate.
+            # MLlib starts from one unshrunk tree instead of the mean, and fits each further tree
+            # to twice the residual, so half the step gives the stated rate.
             stepSize=settings.learning_rate / 2,
             maxDepth=settings.max_depth,
             minInstancesPerNode=settings.min_leaf_rows,
@@ -191,11 +192,13 @@ class TreeTrainer:
         )
         return FittedTrees(self.data.spark, learner.fit(self._train), self.data.features)
 
-    def _errors(self, fitted: FittedTrees, split: str) -> list[float]:
-        """The split's RMSE after each round, in one pass. An empty split has none."""
+    def _errors(self, fitted: FittedTrees, split: str, metric: str) -> list[float]:
+        """The split's error after each round, in one pass. An empty split has none."""
         if not self.data.sizes[split]:
             return []
         rows = self._labelled(self.data.rows(split))
+        if metric == "mae":
+            return list(fitted.model.evaluateEachIteration(rows, "absolute"))
         return [math.sqrt(error) for error in fitted.model.evaluateEachIteration(rows, "squared")]
 
 

@@ -29,9 +29,9 @@ def add_revenue_shares(panel: DataFrame) -> DataFrame:
     )
 
 
-def add_moving_averages(panel: DataFrame) -> DataFrame:
-    """Add means over this row and the product's two previous ones. Needs the revenue shares."""
-    recent = series_window().rowsBetween(1 - MOVING_AVERAGE_ROWS, 0)
+def add_moving_averages(panel: DataFrame, rows: int = MOVING_AVERAGE_ROWS) -> DataFrame:
+    """Add means over the product's last ``rows``, this one included. Needs the revenue shares."""
+    recent = series_window().rowsBetween(1 - rows, 0)
     return panel.withColumns(
         {
             "ma3_share_wt": F.avg("weight_share").over(recent),
@@ -41,16 +41,17 @@ def add_moving_averages(panel: DataFrame) -> DataFrame:
     )
 
 
-def add_lags(panel: DataFrame) -> DataFrame:
-    """Add the values of the product's previous row on the route, 0 on its first row."""
+def add_lags(panel: DataFrame, offset: int = 1) -> DataFrame:
+    """Add the values of the product's row ``offset`` places earlier on the route, or else 0."""
     series = series_window()
+    sources = {
+        "lag1_actual_wt": ACTUAL_WEIGHT,
+        "lag1_chargeable_wt": CHARGEABLE_WEIGHT,
+        "lag1_revenue": REVENUE,
+        "lag1_share": "weight_share",
+    }
     return panel.withColumns(
-        {
-            "lag1_actual_wt": F.lag(ACTUAL_WEIGHT, default=0.0).over(series),
-            "lag1_chargeable_wt": F.lag(CHARGEABLE_WEIGHT, default=0.0).over(series),
-            "lag1_revenue": F.lag(REVENUE, default=0.0).over(series),
-            "lag1_share": F.lag("weight_share", default=0.0).over(series),
-        }
+        {name: F.lag(source, offset, 0.0).over(series) for name, source in sources.items()}
     )
 
 
@@ -71,9 +72,9 @@ def concentration() -> Column:
     return F.sum(F.col("weight_share") * F.col("weight_share"))
 
 
-def diversity() -> Column:
-    """Aggregate over a route-month: how many products hold more than a token share."""
-    return F.count_if(F.col("weight_share") > DIVERSITY_FLOOR)
+def diversity(floor: float = DIVERSITY_FLOOR) -> Column:
+    """Aggregate over a route-month: how many products hold a share above ``floor``."""
+    return F.count_if(F.col("weight_share") > floor)
 
 
 def add_leader_flag(panel: DataFrame) -> DataFrame:
@@ -82,15 +83,12 @@ def add_leader_flag(panel: DataFrame) -> DataFrame:
     return panel.withColumn("is_market_leader", leads.cast("int"))
 
 
-def add_competition(panel: DataFrame) -> DataFrame:
-    """Add concentration, dense product rank, the top three's share and the leader flag."""
+def add_competition(panel: DataFrame, top_products: int = TOP_PRODUCTS) -> DataFrame:
+    """Add concentration, dense product rank, the top products' share and the leader flag."""
     by_share = Window.partitionBy(*MARKET).orderBy(F.desc("weight_share"))
     market = whole(by_share)
-    top_shares = [
-        or_zero(
-            F.nth_value("weight_share", place + 1).over(market)
-        ) for place in range(TOP_PRODUCTS)
-    ]
+    places = range(1, top_products + 1)
+    top_shares = [or_zero(F.nth_value("weight_share", place).over(market)) for place in places]
     return panel.withColumns(
         {
             "market_concentration": concentration().over(market),
@@ -100,25 +98,30 @@ def add_competition(panel: DataFrame) -> DataFrame:
     ).withColumn("is_market_leader", (F.col("product_rank") == 1).cast("int"))
 
 
-def add_route_features(panel: DataFrame, growth_basis: str = "rows") -> DataFrame:
+def add_route_features(
+    panel: DataFrame,
+    growth_basis: str = "rows",
+    growth_offset: int = GROWTH_OFFSET,
+    diversity_floor: float = DIVERSITY_FLOOR,
+) -> DataFrame:
     """Add the route's volume, product diversity, maturity and growth.
 
-    With ``growth_basis="rows"``, growth looks six of the route's product rows back, in order of
-    month and product; stored models expect that. With ``"months"`` it looks six calendar months
-    back. Maturity spans the route's whole history and is the same on all of its rows.
+    With ``growth_basis="rows"``, growth looks ``growth_offset`` of the route's product rows back,
+    in order of month and product; stored models expect that. With ``"months"`` it counts calendar
+    months. Maturity spans the route's whole history and is the same on all of its rows.
     """
     if growth_basis not in GROWTH_BASES:
         raise ValueError(f"growth_basis must be one of {GROWTH_BASES}, not {growth_basis!r}")
     history = route_window().orderBy("date", "product")
     if growth_basis == "rows":
-        earlier = F.lag("total_weight", GROWTH_OFFSET).over(history)
+        earlier = F.lag("total_weight", growth_offset).over(history)
     else:
-        earlier = route_value_at("total_weight", -GROWTH_OFFSET)
+        earlier = route_value_at("total_weight", -growth_offset)
     age = F.datediff(F.max("date").over(whole(history)), F.min("date").over(whole(history)))
     return panel.withColumns(
         {
             "route_total_volume": F.col("total_weight"),
-            "route_diversity": diversity().over(market_window()),
+            "route_diversity": diversity(diversity_floor).over(market_window()),
             "route_maturity": age / DAYS_PER_MONTH,
             "route_growth_trend": or_zero(growth("total_weight", earlier)),
         }

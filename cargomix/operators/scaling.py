@@ -19,7 +19,7 @@ from cargomix.operators.cleaning import nan_to_null
 from cargomix.operators.quantiles import exact_quantiles
 from cargomix.small_tables import small_table
 
-# The feature table's columns by kind, as the domain scaler treats them.
+# The feature table's columns, in its order, by how the domain scaler treats them.
 REVENUE_COLUMNS = (REVENUE, "total_revenue", "ma3_revenue", "lag1_revenue", "weighted_revenue")
 FRACTION_COLUMNS = (
     "weight_share",

@@ -68,18 +68,19 @@ def add_trends(
     panel: DataFrame,
     trend_threshold: Column | float = TREND_THRESHOLD,
     per: tuple[str, ...] = (),
+    history_rows: int = HISTORY_ROWS,
 ) -> DataFrame:
-    """Compare each share with the product's previous three rows on the route.
+    """Compare each share with the product's previous ``history_rows`` on the route.
 
     ``weight_share_ma3`` is the mean of the positive shares among them and ``active_count_ma3``
-    their number, which is null on the first two rows of a series. ``per`` names further columns
+    their number, which is null until a series has that many rows. ``per`` names further columns
     that separate series, for a table that holds several panels.
     """
     series = series_window().partitionBy(*SERIES, *per)
-    previous = series.rowsBetween(-HISTORY_ROWS, -1)
+    previous = series.rowsBetween(-history_rows, -1)
     share = F.col("weight_share")
     active = F.when(share > 0, share)
-    has_history = F.row_number().over(series) >= HISTORY_ROWS
+    has_history = F.row_number().over(series) >= history_rows
     return panel.withColumns(
         {
             "weight_share_ma3": F.avg(active).over(previous),

@@ -10,8 +10,9 @@ from cargomix.sources.tables import read_table
 from cargomix.streaming.alerts import MarketSizeAlertStream
 from cargomix.streaming.extracts import ExtractStream
 from cargomix.streaming.landing import LandingStream
+from cargomix.streaming.panels import ForecastStream, TrendStream
 from cargomix.streaming.replay import replay_extracts, replay_shipments
-from cargomix.streaming.totals import ForecastStream, MonthCloseStream, RollupStream, TrendStream
+from cargomix.streaming.totals import MonthCloseStream, RollupStream
 from cargomix.workspace import new_folder
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from numbers import Real
 from typing import Any
@@ -14,14 +14,37 @@ from cargomix.operators.scaling import SCALERS
 from cargomix.operators.shares import MARKET_SIZE, TREND_THRESHOLD
 from cargomix.operators.training_tables import TimeSplit
 
+# What a settings file may hold. The last three are tables of their models' settings.
+SETTING_NAMES = (
+    "market_size",
+    "trend_threshold",
+    "prediction_date",
+    "scaling_method",
+    "train_end",
+    "validation_end",
+    "growth_basis",
+    "score_unscaled",
+    "boosted_trees",
+    "random_forest",
+    "linear_regression",
+)
+
 
 class SettingsError(ValueError):
     """A run cannot start with the given settings."""
 
 
+def _require_choice(name: str, value: str, choices: Collection[str]) -> None:
+    if value not in choices:
+        raise SettingsError(f"{name} must be one of {', '.join(choices)}, not {value!r}")
+
+
 @dataclass(frozen=True)
 class BoostingSettings:
-    """With ``patience``, boosting ends that many rounds after the lowest validation error."""
+    """``eval_metric``, ``rmse`` or ``mae``, is tracked after every round.
+
+    With ``patience``, boosting ends that many rounds after its lowest value on the validation rows.
+    """
 
     trees: int = 200
     learning_rate: float = 0.1
@@ -29,8 +52,12 @@ class BoostingSettings:
     min_leaf_rows: int = 20
     max_bins: int = 64
     seed: int = 42
+    eval_metric: str = "rmse"
     patience: int | None = None
 
+    def __post_init__(self):
+        _require_choice("eval_metric", self.eval_metric, ("rmse", "mae"))
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -70,9 +97,8 @@ class ForecastSettings:
         for name in ("market_size", "trend_threshold"):
             if not is_usable_limit(value := getattr(self, name)):
                 raise SettingsError(f"{name} must be a number of at least 0, not {value!r}")
-        for name, choices in (("scaling", tuple(SCALERS)), ("growth_basis", GROWTH_BASES)):
-            if (value := getattr(self, name)) not in choices:
-                raise SettingsError(f"{name} must be one of {choices}, not {value!r}")
+        _require_choice("scaling", self.scaling, SCALERS)
+        _require_choice("growth_basis", self.growth_basis, GROWTH_BASES)
 
     @classmethod
     def from_mapping(cls, values: Mapping[str, Any]) -> ForecastSettings:

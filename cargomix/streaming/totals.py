@@ -1,4 +1,4 @@
-"""Streams that keep monthly totals, and what follows from them, current.
+"""Streams that keep monthly totals current.
 
 They have no watermark, since a shipment counts however late it is. Their state is one row per
 group, and rows are summed in every task before the shuffle, so a busy route is no hot spot.
@@ -12,16 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cargomix.columns import ACTUAL_WEIGHT, MARKET, MARKET_COLUMNS, PANEL_KEY, ROUTE, schema_of
 from cargomix.functions.months import month_start
-from cargomix.functions.numbers import comparable, total
-from cargomix.jobs.deliveries import RollupStore, TrendStore
-from cargomix.models.base import ShareModel
+from cargomix.functions.numbers import total
 from cargomix.operators.cleaning import roll_up, valid_shipments
-from cargomix.operators.feature_panel import FeaturePanel
-from cargomix.operators.ranking import leaders
-from cargomix.operators.shares import MARKET_SIZE, TREND_THRESHOLD
+from cargomix.operators.shares import MARKET_SIZE
 from cargomix.sources.folders import Folder
 from cargomix.sources.keyed_table import KeyedTable
-from cargomix.streaming.runner import start_stream, update_name, upsert_batch
+from cargomix.streaming.runner import start_stream, upsert_batch
 
 # A month closes when this many days of the next one have passed.
 DAYS_UNTIL_CLOSE = 10
@@ -79,53 +75,3 @@ class MonthCloseStream:
                 "in_panel_now": on_time + F.col("late_weight") > market_size,
             }
         )
-
-
-class TrendStream:
-    """Shares, trend classes and leader flags that are right after every batch."""
-
-    def __init__(
-        self,
-        folder: Folder,
-        market_size: float = MARKET_SIZE,
-        trend_threshold: float = TREND_THRESHOLD,
-    ):
-        self.store = TrendStore(folder, market_size, trend_threshold)
-
-    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start_stream(roll_up(feed), self.store.folder / "checkpoint", self._on_batch, every)
-
-    def read(self) -> DataFrame:
-        return self.store.panel.read()
-
-    def _on_batch(self, changed: DataFrame, batch_no: int) -> None:
-        upsert_batch(self.store.rollup, changed, batch_no)
-        self.store.restate(update_name(batch_no))
-
-
-class ForecastStream:
-    """Each route's predicted leader for the coming month, by a model of unscaled features.
-
-    One shipment can move the quartile edges and peer means of all routes, so every batch replaces
-    the whole forecast. It is built from the stored roll-up, never from the shipments.
-    """
-
-    def __init__(self, folder: Folder, model: ShareModel, market_size: float = MARKET_SIZE):
-        self.folder = folder
-        self.model = model
-        self.market_size = market_size
-        self._rollup = RollupStore(folder / "rollup")
-        schema = schema_of(*ROUTE, "product", "date", "weight_share", "pred_share")
-        self._forecast = KeyedTable(folder / "forecast", schema, ROUTE)
-
-    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start_stream(roll_up(feed), self.folder / "checkpoint", self._on_batch, every)
-
-    def read(self) -> DataFrame:
-        return self._forecast.read()
-
-    def _on_batch(self, changed: DataFrame, batch_no: int) -> None:
-        upsert_batch(self._rollup, changed, batch_no)
-        future = FeaturePanel.from_rollup(self._rollup.read(), self.market_size).future()
-        scored = self.model.score(future, "pred_share")
-        self._forecast.replace(update_name(batch_no), leaders(scored, comparable("pred_share")))

@@ -8,7 +8,7 @@ from cargomix.columns import FEATURE_PANEL_COLUMNS, MARKET
 from cargomix.operators import features, quantiles
 from cargomix.operators.feature_panel import FeaturePanel
 from cargomix.operators.peers import add_size_quartiles
-from cargomix.operators.shares import share_panel, trend_panel
+from cargomix.operators.shares import add_trends, share_panel, trend_panel
 from cargomix.plans import inputs
 from tests.tables import assert_same_table, day, feed, shipment, values
 
@@ -45,6 +45,23 @@ def test_growth_looks_back_six_rows_or_six_months(spark):
         growth("weeks")
 
 
+def test_window_widths_are_parameters(spark):
+    kilos = {"2024-01": 1, "2024-02": 2, "2024-03": 3}
+    rows = [shipment("A", "A-B", month, kg) for month, kg in kilos.items()]
+    rows += [shipment("B", "A-B", month, 4 - kg) for month, kg in kilos.items()]
+    panel = (
+        features.add_revenue_shares(panel_of(spark, rows))
+        .transform(add_trends, history_rows=1)
+        .transform(features.add_moving_averages, rows=2)
+        .transform(features.add_lags, offset=2)
+        .transform(features.add_competition, top_products=1)
+        .transform(features.add_route_features, diversity_floor=0.25)
+    )
+    last = panel.where("product = 'A' AND date = '2024-03-01'").first()
+    assert (last.weight_share_ma3, last.ma3_share_wt, last.lag1_share) == (0.5, 0.625, 0.25)
+    assert (last.top3_concentration, last.route_diversity) == (0.75, 1)
+
+
 @pytest.mark.parametrize(
     ("volumes", "quartiles"),
     [

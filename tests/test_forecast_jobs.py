@@ -11,6 +11,7 @@ import pytest
 from cargomix import cli
 from cargomix.jobs import configured_runs
 from cargomix.jobs.forecast import FORECAST_COLUMNS, run_forecast
+from cargomix.jobs.intake import FileInput
 from cargomix.jobs.trends import publish_trends
 from cargomix.plans.inputs import MONTHLY_RUN
 from cargomix.settings import (
@@ -21,6 +22,7 @@ from cargomix.settings import (
     SettingsError,
 )
 from cargomix.small_tables import small_table
+from cargomix.sources.market_files import MalformedLineError
 from tests.tables import HEADER, day, feed, shipment, values, write_lines
 
 TINY_MODELS = ModelSettings(BoostingSettings(2, max_depth=2), ForestSettings(2, max_depth=2))
@@ -99,6 +101,15 @@ def test_validation_fails_on_a_malformed_file(spark, extracts):
     assert command("validate", "--input", extracts) == 1
 
 
+def test_the_trend_command_reads_other_date_formats_and_can_be_strict(spark, tmp_path):
+    write_lines(tmp_path / "in" / "market.csv", HEADER, "A\tB\tC\t05/03/2024\t30000")
+    words = "trends", "--input", tmp_path / "in", "--output", tmp_path / "out", "--strict"
+    with pytest.raises(MalformedLineError, match="bad_date"):
+        command(*words)
+    assert command(*words, "--date-format", "dd/MM/yyyy") == 0
+    assert [row["date"] for row in published(tmp_path / "out")] == ["2024-03"]
+
+
 def test_table_commands(spark, tmp_path):
     table = tmp_path / "shipments.parquet"
     feed(spark, [shipment("A", "A-B", "2024-01", 300)]).write.parquet(str(table))
@@ -119,7 +130,7 @@ def test_table_commands(spark, tmp_path):
 def test_empty_input_leaves_the_last_output_alone(spark, tmp_path):
     write_lines(tmp_path / "in" / "market.csv", HEADER)
     write_lines(tmp_path / "out" / "part-00000.csv", "product", "earlier")
-    places = str(tmp_path / "in"), str(tmp_path / "out")
+    places = FileInput(str(tmp_path / "in")), str(tmp_path / "out")
     assert publish_trends(spark, *places).isEmpty()
     forecast = run_forecast(spark, *places)
     assert forecast.is_empty and forecast.leaders.isEmpty()
@@ -178,6 +189,7 @@ def test_configured_runs_neither_stop_nor_overwrite_each_other(
         {"growth_basis": "weeks"},
         {"train_end": "2025-06-30"},
         {"boosted_trees": {"leaves": 31}},
+        {"boosted_trees": {"eval_metric": "auc"}},
     ],
 )
 def test_unusable_settings_are_refused(mistake):

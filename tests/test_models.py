@@ -7,7 +7,7 @@ from cargomix.models import explanation
 from cargomix.models.base import MODEL_NAMES, TrainingSet
 from cargomix.models.comparison import compare
 from cargomix.models.ensemble import Node, TreeEnsemble
-from cargomix.models.evaluation import Metrics, best_model, error_metrics
+from cargomix.models.evaluation import Metrics, best_model, error_metrics, evaluate
 from cargomix.models.least_squares import LinearModel, fit_least_squares
 from cargomix.models.storage import (
     Forecaster,
@@ -224,7 +224,13 @@ def test_early_stopping_keeps_the_model_of_the_best_round(steps):
     assert 2 < best.round_no == len(curve) - 2
     validation = steps.rows("validation")
     errors = predictions(model, validation) - values(validation, "y", order=["id"])
-    assert np.sqrt(np.mean(errors**2)) == pytest.approx(best.validation_rmse)
+    assert np.sqrt(np.mean(errors**2)) == pytest.approx(best.validation_error)
+
+
+def test_boosting_can_track_the_absolute_error(steps):
+    model, curve = TreeTrainer(steps).boosted_trees(BoostingSettings(2, eval_metric="mae"))
+    train, validation = evaluate(steps.table, "y", {"boosted": model})
+    assert curve[-1][1:3] == pytest.approx((train.mae, validation.mae))
 
 
 def test_without_validation_rows_boosting_runs_to_the_end(steps):

@@ -13,8 +13,9 @@ from cargomix.operators.shares import trend_panel
 from cargomix.streaming.alerts import MarketSizeAlertStream
 from cargomix.streaming.extracts import ExtractStream
 from cargomix.streaming.landing import LandingStream
+from cargomix.streaming.panels import ForecastStream, TrendStream
 from cargomix.streaming.runner import read_feed
-from cargomix.streaming.totals import ForecastStream, MonthCloseStream, RollupStream, TrendStream
+from cargomix.streaming.totals import MonthCloseStream, RollupStream
 from tests.tables import HEADER, assert_same_table, day, feed, shipment, values, write_lines
 
 
