@@ -11,8 +11,11 @@ from pyspark import cloudpickle
 # These functions travel with each task, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+Tree = tuple | float
+Quadrature = tuple[np.ndarray, np.ndarray]
 
-def add_predictions(tree, columns: np.ndarray, rows: np.ndarray, out: np.ndarray) -> None:
+
+def add_predictions(tree: Tree, columns: np.ndarray, rows: np.ndarray, out: np.ndarray) -> None:
     """Add to ``out`` the leaf that each of ``rows`` reaches. ``columns`` is features by rows."""
     if not isinstance(tree, tuple):
         out[rows] += tree
@@ -23,7 +26,7 @@ def add_predictions(tree, columns: np.ndarray, rows: np.ndarray, out: np.ndarray
         add_predictions(right, columns, rows[~goes_left], out)
 
 
-def expected_value(tree) -> float:
+def expected_value(tree: Tree) -> float:
     """The tree's output when no feature is known."""
     if not isinstance(tree, tuple):
         return tree
@@ -31,13 +34,15 @@ def expected_value(tree) -> float:
     return left_fraction * expected_value(left) + (1 - left_fraction) * expected_value(right)
 
 
-def quadrature(depth: int) -> tuple[np.ndarray, np.ndarray]:
+def quadrature(depth: int) -> Quadrature:
     """Points and weights that integrate polynomials below degree ``depth`` exactly over [0, 1]."""
     points, weights = np.polynomial.legendre.leggauss(max(1, (depth + 1) // 2))
     return (points + 1) / 2, weights / 2
 
 
-def add_contributions(tree, columns: np.ndarray, rule, path: dict, out: np.ndarray) -> None:
+def add_contributions(
+    tree: Tree, columns: np.ndarray, rule: Quadrature, path: dict, out: np.ndarray
+) -> None:
     """Add to ``out`` (features by rows) the tree's path-dependent Shapley values.
 
     ``path`` maps each feature tested so far to the fraction of training rows that its tests let
@@ -65,7 +70,7 @@ def add_contributions(tree, columns: np.ndarray, rule, path: dict, out: np.ndarr
             out[feature] += share
 
 
-def _leaf_shares(fractions: np.ndarray, passes: np.ndarray, rule) -> np.ndarray:
+def _leaf_shares(fractions: np.ndarray, passes: np.ndarray, rule: Quadrature) -> np.ndarray:
     """The Shapley values of the chance of reaching a leaf, which is a product over its features.
 
     By Owen's multilinear extension (1972), a feature's value is its own gain times the integral,

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cargomix.jobs.intake import FileInput
 from cargomix.jobs.trends import publish_trends
 from cargomix.plans import inputs
 from cargomix.sources.line_archive import open_archive
@@ -33,5 +32,5 @@ def validate_market_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def share_trends_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the trend job and return the CSV that it published."""
-    source = FileInput(inputs.extracts_path(spark, data_dir))
+    source = inputs.extracts(spark, data_dir)
     return publish_trends(spark, source, new_folder(spark, "trends").path)

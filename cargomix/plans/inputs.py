@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cargomix.jobs.intake import FileInput
 from cargomix.operators.feature_panel import FeaturePanel
 from cargomix.operators.scaling import DomainScaler
 from cargomix.operators.shares import share_panel, trend_panel
@@ -9,6 +10,7 @@ from cargomix.operators.training_tables import model_input
 from cargomix.settings import ForecastSettings
 from cargomix.sources.line_archive import restore_files
 from cargomix.sources.tables import read_table
+from cargomix.workspace import new_folder
 
 # The regular monthly run, whose split dates and target month the queries use.
 MONTHLY_RUN = ForecastSettings(scaling="domain")
@@ -23,9 +25,10 @@ def all_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "shipments", "next_shipments")
 
 
-def extracts_path(spark: SparkSession, data_dir: str) -> str:
-    """A folder with the archived market extracts as text files."""
-    return restore_files(read_table(spark, data_dir, "market_lines")).path
+def extracts(spark: SparkSession, data_dir: str) -> FileInput:
+    """The archived market extracts as text files, with a new folder for their malformed lines."""
+    restored = restore_files(read_table(spark, data_dir, "market_lines"))
+    return FileInput(restored.path, new_folder(spark, "quarantine").path)
 
 
 def shares(spark: SparkSession, data_dir: str) -> DataFrame:

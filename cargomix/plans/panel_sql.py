@@ -50,7 +50,7 @@ FROM grid LEFT JOIN panel USING ({KEY})"""
 CALENDAR_FILLED_TRENDS = f"SELECT * EXCLUDE (active_count_ma3) FROM ({with_trends(_FILLED_PANEL)})"
 
 CLEANING_AUDIT = f"""
-WITH judged AS (
+WITH outcomes AS (
     SELECT coalesce(strftime(date, '%Y-%m'), 'unknown') AS period, {KILOS} AS kilos,
         benchmark_revenue,
         CASE WHEN product IS NULL OR origin_city IS NULL OR destination_city IS NULL
@@ -63,7 +63,7 @@ WITH judged AS (
 SELECT period, outcome, count(*) AS row_count, count(*) - count(kilos) AS unweighed_rows,
     coalesce(sum(kilos), 0) AS actual_weight,
     CAST(coalesce(sum(benchmark_revenue), 0) AS DOUBLE) AS revenue
-FROM judged GROUP BY ALL"""
+FROM outcomes GROUP BY ALL"""
 
 REPEATED_SHIPMENTS = f"""
 WITH once AS (

@@ -36,7 +36,11 @@ class Folder:
         file_system, location = self.resolve()
         if not file_system.exists(location):
             return []
-        return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+        # Joined in the JVM, since fetching thousands of names one by one would take seconds.
+        jvm = self.spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+        listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def create(self) -> Folder:
         file_system, location = self.resolve()

@@ -12,7 +12,8 @@ def order_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shipment per order line that finds its part, its supplier and its customer.
 
     The route runs from the supplier's region to the customer's. All tables but the nations grow
-    with the business, so no join is hinted: Spark broadcasts a side only when its size allows.
+    with the business, so no join is hinted: adaptive execution broadcasts a side only when its
+    size allows, and splits the partition of a part or customer with very many rows.
     """
     nations = read_table(spark, data_dir, "nation")
 

@@ -16,8 +16,12 @@ def pytest_addoption(parser):
 
 
 @pytest.fixture(scope="session")
-def spark():
-    config = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
+def spark(tmp_path_factory):
+    config = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "8g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+    }
     session = build_session("cargomix-tests", "local[*]", config)
     session.sparkContext.setLogLevel("ERROR")
     return session

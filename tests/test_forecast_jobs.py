@@ -7,9 +7,11 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from cargomix import cli
 from cargomix.jobs import configured_runs
+from cargomix.jobs.configured_runs import ConfiguredRun
 from cargomix.jobs.forecast import FORECAST_COLUMNS, run_forecast
 from cargomix.jobs.intake import FileInput
 from cargomix.jobs.trends import publish_trends
@@ -86,6 +88,14 @@ def test_the_forecast_command_runs_every_stage(spark, extracts, tmp_path, caplog
         assert reported in caplog.text
 
 
+def test_the_next_month_command_marks_each_routes_leader(spark, extracts, tmp_path):
+    (tmp_path / "run.toml").write_text(SETTINGS)
+    places = "--input", extracts, "--output", tmp_path / "out"
+    assert command("next-month", "--settings", tmp_path / "run.toml", *places) == 0
+    leaders = [row["product"] for row in published(tmp_path / "out") if row["is_leader"] == "true"]
+    assert leaders == [f"P{n}" for n in range(6)]
+
+
 def test_a_model_is_trained_once_and_scored_later(spark, extracts, tmp_path):
     (tmp_path / "run.toml").write_text(SETTINGS)
     shared = "--input", extracts, "--settings", tmp_path / "run.toml", "--model", tmp_path / "model"
@@ -154,10 +164,10 @@ def test_configured_runs_neither_stop_nor_overwrite_each_other(
         "run_name string, data_source string, market_size double, trend_threshold double, "
         "scaling_method string, prediction_date string, output_path string",
     )
-    locations = {"local": extracts, "gcs": Path(extracts).as_uri()}
+    sources = {"local": FileInput(extracts), "gcs": FileInput(Path(extracts).as_uri())}
     with caplog.at_level(logging.WARNING):
         runs = configured_runs.validate_runs(table, TINY_MODELS)
-        results = configured_runs.carry_out(runs, locations, folder / "root")
+        results = configured_runs.carry_out(runs, sources, folder / "root")
 
     assert {
         run.name: (run.settings.scaling, result.leaders.count()) for run, result in results.items()
@@ -177,6 +187,17 @@ def test_configured_runs_neither_stop_nor_overwrite_each_other(
         assert reason in caplog.text
 
 
+def test_an_unreadable_source_fails_only_after_the_other_runs_have_published(
+    extracts, folder, tmp_path
+):
+    settings = ForecastSettings(models=TINY_MODELS)
+    runs = [ConfiguredRun(name, None, name, settings, "out") for name in ("gcs", "local")]
+    sources = {"gcs": FileInput(str(tmp_path / "absent")), "local": FileInput(extracts)}
+    with pytest.raises(AnalysisException):
+        configured_runs.carry_out(runs, sources, folder)
+    assert len(published(tmp_path / "out" / "run_name=local")) == 6
+
+
 @pytest.mark.parametrize(
     "mistake",
     [

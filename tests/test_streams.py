@@ -16,6 +16,7 @@ from cargomix.streaming.landing import LandingStream
 from cargomix.streaming.panels import ForecastStream, TrendStream
 from cargomix.streaming.runner import read_feed
 from cargomix.streaming.totals import MonthCloseStream, RollupStream
+from cargomix.workspace import shared_folder
 from tests.tables import HEADER, assert_same_table, day, feed, shipment, values, write_lines
 
 
@@ -51,6 +52,22 @@ def test_the_rollup_counts_every_row_once_however_late(deliver, folder):
     assert totals == [(10, 3, dt.datetime(2026, 6, 1))]
 
 
+def test_a_running_stream_picks_up_files_and_leaves_no_scratch_or_settings(spark, folder):
+    landing = (folder / "landing").create()
+    job = TrendStream(folder / "job")
+    settings, scratch = spark.conf.getAll, shared_folder(spark).names()
+    query = job.start(read_feed(spark, landing.path), every="100 milliseconds")
+    try:
+        for expected in (30000, 60000):
+            rows = feed(spark, [shipment("A", "A-B", "2024-01", 30000)])
+            rows.write.mode("append").parquet(landing.path)
+            query.processAllAvailable()
+            assert values(job.read(), "total_weight") == [expected]
+    finally:
+        query.stop()
+    assert (spark.conf.getAll, shared_folder(spark).names()) == (settings, scratch)
+
+
 def test_markets_enter_and_leave_the_streamed_panel(spark, deliver, folder):
     batches = [
         [shipment("A", "A-B", "2024-02", 30000), shipment("A", "A-B", "2024-01", 20000)],
