@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from cargomix.models import explanation
+from cargomix.models import diagnostics, explanation
 from cargomix.models.base import MODEL_NAMES, TrainingSet
 from cargomix.models.comparison import compare
 from cargomix.models.ensemble import Node, TreeEnsemble
@@ -244,3 +244,24 @@ def test_without_training_rows_nothing_is_fitted(steps):
     assert nothing.best_name is None
     assert nothing.report().isEmpty()
     assert explanation.explain_winner(nothing) == {}
+
+
+def test_the_backtest_fits_each_month_only_on_earlier_ones(spark):
+    # One row can only give its mean; the first three lie on a line, which the last one leaves.
+    table = numbers_table(spark, a=[None, 1, 2, 3], y=[1, 3, 5, 17], weight_share=[1] * 4)
+    dated = table.selectExpr(
+        "*",
+        "add_months(date '2024-01-01', 2 * id) AS label_date",
+        "label_date AS date",
+        "'test' AS split",
+    )
+    report = diagnostics.backtest(TrainingSet(dated, "y", ["a"]))
+    found = values(report, "train_rows", "rmse", "last_share_rmse")
+    np.testing.assert_allclose(found, [(1, 2, 2), (2, 0, 4), (3, 10, 16)], atol=1e-9)
+
+
+def test_of_equally_good_forests_the_simplest_wins(steps):
+    flat = TrainingSet(steps.rows("train"), "e", ["a", "b"])
+    grid = diagnostics.tune_forest(flat, (2, 1), (2, 20), ForestSettings(trees=2))
+    assert values(grid.where("is_best"), "max_depth", "min_leaf_rows") == [(1, 20)]
+    assert set(values(grid, "train_rmse", "validation_rmse")) == {(0, None)}

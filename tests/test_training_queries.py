@@ -6,7 +6,14 @@ import pytest
 
 from cargomix.columns import MODEL_FEATURES, PANEL_KEY, ROUTE, SERIES
 from cargomix.models.ensemble import Node
-from cargomix.plans import features_sql, forecasts, stored_models, stored_models_sql, training
+from cargomix.plans import (
+    features_sql,
+    forecasts,
+    inputs_sql,
+    stored_models,
+    stored_models_sql,
+    training,
+)
 from tests.brute_force import shapley_values
 from tests.tables import run_sql
 
@@ -37,7 +44,7 @@ def rmse(errors) -> float:
     return np.sqrt(np.mean(np.square(errors)))
 
 
-def least_squares_errors(train: pd.DataFrame, rows: pd.DataFrame) -> pd.Series:
+def least_squares_predictions(train: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
     def fit(names, target):
         weights = np.linalg.lstsq(train[names] - train[names].mean(), target - target.mean())[0]
         return lambda table: (
@@ -49,7 +56,11 @@ def least_squares_errors(train: pd.DataFrame, rows: pd.DataFrame) -> pd.Series:
         left_over = train[name] - fit(used, train[name])(train)
         if train[name].nunique() > 1 and left_over.var() > 1e-9 * train[name].var():
             used.append(name)
-    return rows.next_share - fit(used, train.next_share)(rows)
+    return fit(used, train.next_share)(rows)
+
+
+def least_squares_errors(train: pd.DataFrame, rows: pd.DataFrame) -> pd.Series:
+    return rows.next_share - least_squares_predictions(train, rows)
 
 
 def test_least_squares_finds_the_two_features_that_add_up_to_the_label(spark, data_dir, unscaled):
@@ -182,6 +193,28 @@ def test_unscaled_scoring_applies_the_scaled_fit_to_raw_features(spark, data_dir
     )
 
 
+def test_a_saved_model_scores_the_next_delivery_with_the_historys_fit(
+    spark, data_dir, unscaled, next_month
+):
+    delivered = inputs_sql.latest(inputs_sql.features(inputs_sql.WITH_NEXT_DELIVERY))
+    latest = run_sql(data_dir, delivered).to_pandas().sort_values(list(SERIES))
+
+    def scaled(name: str) -> pd.Series:
+        new, seen = latest[name], unscaled[name]
+        if name in inputs_sql.PERCENT_COLUMNS:
+            return 100 * new
+        if name in inputs_sql.LOGGED_COLUMNS:
+            new, seen = np.log1p(new.clip(lower=0)), np.log1p(seen.clip(lower=0))
+        return 100 * (new - seen.min()) / (np.ptp(seen) or 1)
+
+    inputs = pd.DataFrame({name: scaled(name) for name in FEATURES})
+    rows = frame(forecasts.forecast_with_saved_model(spark, data_dir)).sort_values(list(SERIES))
+    assert set(rows.date.astype(str)) == {"2025-03-01"}
+    np.testing.assert_allclose(rows.weight_share, scaled("weight_share"))
+    expected = least_squares_predictions(next_month, inputs)
+    np.testing.assert_allclose(rows.pred_share, expected, atol=1e-7)
+
+
 def stored_nodes(data_dir, model: str) -> list[Node]:
     table = run_sql(data_dir, f"SELECT * EXCLUDE (model) FROM tree_nodes WHERE model = '{model}'")
     return [Node(**row) for row in table.to_pylist()]
