@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargomix.functions.numbers import or_zero
@@ -34,23 +34,46 @@ def join_lookup(
     broadcast and ``rows`` are not shuffled at all; beyond that the join is salted. ``how`` is
     ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    texts = [or_zero(F.octet_length(name)) for name, kind in lookup.dtypes if kind == "string"]
-    row_bytes = sum(texts, F.lit(_BYTES_PER_FIELD * len(lookup.columns)))
+    row_bytes = sum(_field_bytes(name, kind) for name, kind in lookup.dtypes)
     lookup, seen = materialize_observing(lookup, "lookup", size=or_zero(F.sum(row_bytes)))
     if seen["size"] <= max_broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(on), how)
     return _salted_join(rows, lookup, on, how)
 
 
+def spare_name(df: DataFrame, name: str) -> str:
+    """A name for a working column that clashes with none of the caller's columns."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def _field_bytes(name: str, kind: str) -> Column:
+    if kind in ("string", "binary"):
+        return or_zero(F.octet_length(name)).cast("long") + _BYTES_PER_FIELD
+    if kind.startswith(("array", "map", "struct")):
+        # A nested value takes eight bytes in memory and at least two as JSON.
+        return or_zero(F.octet_length(F.to_json(name))).cast("long") * 4 + _BYTES_PER_FIELD
+    return F.lit(_BYTES_PER_FIELD)
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Find the hot keys in one pass, and split each by the input partition that its rows are in.
+    """Find the hot keys, and split each by the input partition that its rows are in.
 
     That spreads even identical rows, and gives the same salts when a lost task runs again. Only
     the lookup rows of hot keys are copied.
     """
-    key = F.xxhash64(*on)
-    (hot_keys,) = rows.select(key.alias("key")).freqItems(["key"], HOT_FRACTION).first()
-    salts = F.when(key.isin(hot_keys), SALTS).otherwise(1)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    key, salt = F.xxhash64(*on), spare_name(rows, "_salt")
+    salts = F.when(key.isin(_hot_keys(rows.select(key.alias("key")))), SALTS).otherwise(1)
+    salted = rows.withColumn(salt, F.spark_partition_id() % salts)
+    copies = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies.hint("merge"), [*on, salt], how).drop(salt)
+
+
+def _hot_keys(keys: DataFrame) -> list[int]:
+    """A sketch names every hot key and many others; a count of just those tells them apart."""
+    (suspects,) = keys.freqItems(["key"], HOT_FRACTION).first()
+    counts = dict(keys.groupBy(F.when(F.col("key").isin(suspects), F.col("key"))).count().collect())
+    least = max(SALTS, HOT_FRACTION * sum(counts.values()))
+    return [key for key, rows in counts.items() if key is not None and rows >= least]
