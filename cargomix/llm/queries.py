@@ -12,11 +12,24 @@ from pyspark.sql import functions as F
 from cargomix.llm import toxicity
 from cargomix.llm.bpe import ByteBpe, encode_documents
 from cargomix.llm.decontamination import find_leaks
+from cargomix.llm.expressions import text_digest, text_or_empty
 from cargomix.llm.near_duplicates import near_duplicate_classes
+from cargomix.llm.personal_data import DISCOVERED, KNOWN_KINDS, find_personal_data
+from cargomix.llm.sharding import assign_shards, links_by_key
+from cargomix.llm.url_filters import ALLOW, BLOCK, UNWANTED_PATTERNS, judge_urls, rule_table
 from cargomix.sources.tables import read_table
+from cargomix.workspace import materialize
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 FOLDS = 5
+# Which parts of which sites belong in the corpus.
+SITE_RULES = {
+    "org/": ALLOW,
+    "example.org/es/": BLOCK,
+    "example.org/en/1": BLOCK,
+    "com/fr/": ALLOW,
+    "com/de/": BLOCK,
+}
 
 
 def is_held_out() -> Column:
@@ -67,3 +80,56 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the least id among its exact and near copies."""
     return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
+    """Every document's shard and slot, with equal bytes per shard and equal texts together.
+
+    A document's ``size`` counts a separator after its text, and ``text_crc32`` lets a reader
+    check it. The ``law`` names what is balanced. A placement by links cannot say where a row
+    would go if there were one more shard, so ``grown_shard`` is null.
+    """
+    measured = read_table(spark, data_dir, "documents").select(
+        "doc_id",
+        (F.octet_length(text_or_empty()).cast("long") + 1).alias("size"),
+        F.crc32(text_or_empty()).alias("text_crc32"),
+        text_digest().alias("digest"),
+    )
+    docs = materialize(measured, "document-sizes")
+    return assign_shards(docs, links_by_key(docs, "digest"), shards, F.col("size")).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans as ``kind:start:end``, with counts and a checksum of the known kinds."""
+
+    def listed(spans: Column) -> Column:
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(texts, ",")
+
+    def counted(kind: str) -> Column:
+        of_kind = F.filter("found", lambda span: span.kind == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
+
+    known = F.filter("found", lambda span: span.kind != DISCOVERED)
+    return find_personal_data(read_table(spark, data_dir, "documents"), "found").select(
+        "doc_id",
+        *map(counted, KNOWN_KINDS),
+        F.sha2(listed(known), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+        counted(DISCOVERED),
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed by ``SITE_RULES``, or else by the unwanted patterns."""
+    rules = rule_table(spark, SITE_RULES, dict.fromkeys(UNWANTED_PATTERNS, BLOCK))
+    urls = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(urls, rules).select("page_id", "host", "path", "rule", "verdict", "pattern")
