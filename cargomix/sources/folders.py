@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
 
@@ -27,6 +30,11 @@ class Folder:
         file_system, location = self.resolve()
         return file_system.makeQualified(location).toString()
 
+    def hidden_sibling(self, suffix: str) -> Folder:
+        """A place beside this one and named after it, which Spark's readers pass over."""
+        parent, _, name = self.uri().rpartition("/")
+        return Folder(self.spark, f"{parent}/.{name}.{suffix}")
+
     def exists(self) -> bool:
         file_system, location = self.resolve()
         return file_system.exists(location)
@@ -52,3 +60,28 @@ class Folder:
         file_system, location = self.resolve()
         if not file_system.rename(location, target.resolve()[1]):
             raise OSError(f"cannot move {self.path} to {target.path}")
+
+    def read_text(self) -> str:
+        """The content of the small UTF-8 file at this path."""
+        file_system, location = self.resolve()
+        stream = file_system.open(location)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_bytes(self, content: bytes) -> None:
+        """Make a small file at this path. One that is there already is an error."""
+        file_system, location = self.resolve()
+        stream = file_system.create(location, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
+
+def file_system_of(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a ``Folder.uri``, for tasks, which cannot call Hadoop."""
+    if uri.startswith("file:"):
+        return LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="/:@"))

@@ -5,12 +5,17 @@ Unlike a cache, it survives the loss of any executor, holds no executor memory a
 lets each later pass read only the columns and months that it needs.
 """
 
+import io
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from typing import Any
+from weakref import WeakSet
+from zipfile import ZipFile
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -19,6 +24,7 @@ from cargomix.sources.folders import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[list | None] = ContextVar("scratch_scope", default=None)
+_shipped_to, _shipping = WeakSet(), threading.Lock()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -68,20 +74,24 @@ def scratch_scope() -> Iterator[None]:
             file_system.delete(location, True)
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``df`` once and return the same rows, with the lineage cut."""
+def materialize(df: DataFrame, purpose: str, by_month: bool = False) -> DataFrame:
+    """Compute ``df`` once and return the same rows, with the lineage cut.
+
+    With ``by_month``, each ``date`` has files of its own, and reading one opens no others.
+    """
     folder = scratch_folder(df.sparkSession, purpose)
-    df.write.mode("append").parquet(folder.path)
-    return df.sparkSession.read.schema(df.schema).parquet(folder.path)
+    df.write.mode("append").parquet(folder.path, partitionBy="date" if by_month else None)
+    stored = df.sparkSession.read.schema(df.schema).parquet(folder.path)
+    return stored.select(*df.columns) if by_month else stored
 
 
 def materialize_observing(
-    df: DataFrame, purpose: str, **aggregates: Column
+    df: DataFrame, purpose: str, by_month: bool = False, **aggregates: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, and evaluate ``aggregates`` over the rows without a second pass."""
     observation = Observation()
     observed = df.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
-    return materialize(observed, purpose), observation.get
+    return materialize(observed, purpose, by_month), observation.get
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -90,3 +100,23 @@ def checkpoint(df: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(shared_folder(df.sparkSession).path)
     return df.checkpoint()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let tasks import this library, also on executors that do not have it installed."""
+    package = Path(__file__).parent
+    with _shipping:
+        # A package that is no folder came in an archive, which Spark has shipped already.
+        if spark.sparkContext in _shipped_to or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        folder = new_folder(spark, "library")
+        file_system, location = folder.resolve()
+        file_system.deleteOnExit(location)
+        file = folder / f"{location.getName()}.zip"
+        file.write_bytes(content.getvalue())
+        spark.sparkContext.addPyFile(file.uri())
+        _shipped_to.add(spark.sparkContext)
