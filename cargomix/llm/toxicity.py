@@ -28,7 +28,7 @@ from cargomix.operators.lookups import join_lookup, spare_name
 from cargomix.workspace import materialize_observing
 
 THRESHOLD = 0.5
-STEM_LENGTHS = (4, 5)
+STEM_LENGTHS = (4, 5, 6, 7)
 
 _SCORES = "score double, offending array<struct<start: int, end: int, score: double>>"
 _START_BIAS, _START_LEAK, _START_WEIGHT = -8.0, -3.0, 2.0
@@ -40,7 +40,8 @@ class TrainingSettings:
     ratio statistic of at least ``min_evidence``; the ``max_cues`` best attested are taken.
 
     ``max_sample_size`` bounds what the weights are fitted on, counted as documents plus their
-    cues. Beyond it, documents are drawn by a hash of their id. ``sparsity`` is the L1 penalty.
+    cues. Beyond it, documents are drawn by a hash of their id. ``sparsity`` is the L1 penalty on
+    a cue with the least evidence; better attested ones pay less.
     """
 
     max_cues: int = 20_000
@@ -129,7 +130,8 @@ def fit_toxicity(
         return ToxicityModel({}, -np.inf, float(np.log((seen["toxic"] + 0.5) / (seen["clean"] + 1))))
     examples = join_lookup(texts, firsts, ["doc_id"])
     cues = _choose_cues(examples, seen["toxic"], seen["clean"], settings)
-    weights, bias, leak = _fit_noisy_or(_sample(examples, cues, settings), len(cues), settings)
+    bags, evidence = _sample(examples, list(cues), settings), np.array(list(cues.values()))
+    weights, bias, leak = _fit_noisy_or(bags, evidence, settings)
     used = {cue: weight for cue, weight in zip(cues, weights.tolist(), strict=True) if weight > 0}
     return ToxicityModel(used, bias, leak)
 
@@ -163,7 +165,9 @@ def _cue_hits(sentences: pa.Array, cues: pa.Array) -> tuple[np.ndarray, np.ndarr
 
 def _choose_cues(
     examples: DataFrame, toxic_docs: int, clean_docs: int, settings: TrainingSettings
-) -> list[str]:
+) -> dict[str, float]:
+    """The cues with their evidence."""
+
     def count_documents(batch: pa.RecordBatch) -> dict:
         words, toxic = split_words(batch["text"]), batch["toxic"].to_numpy(zero_copy_only=False)
         forms = pa.concat_arrays(list(_cue_forms(words.vocabulary))).dictionary_encode()
@@ -190,7 +194,7 @@ def _choose_cues(
         .where(F.col("evidence") >= settings.min_evidence)
         .orderBy(F.desc("evidence"), "cue")
     )
-    return [row.cue for row in best.take(settings.max_cues)]
+    return {row.cue: row.evidence for row in best.take(settings.max_cues)}
 
 
 def _sample(examples: DataFrame, cues: list[str], settings: TrainingSettings) -> pa.Table:
@@ -219,7 +223,7 @@ def _sample(examples: DataFrame, cues: list[str], settings: TrainingSettings) ->
 
 
 def _fit_noisy_or(
-    bags: pa.Table, cue_count: int, settings: TrainingSettings
+    bags: pa.Table, evidence: np.ndarray, settings: TrainingSettings
 ) -> tuple[np.ndarray, float, float]:
     """Maximise the penalised likelihood of the document labels with Adam.
 
@@ -232,6 +236,7 @@ def _fit_noisy_or(
     cued, hit_sentences = np.unique(keys, return_inverse=True)
     owners = cued >> 32
     plain = sentences - np.bincount(owners, minlength=len(bags))
+    penalties = settings.sparsity * settings.min_evidence / evidence
 
     def gradient(weights: np.ndarray, bias: float, leak: float) -> np.ndarray:
         logits = bias + np.bincount(hit_sentences, weights[cues], len(owners))
@@ -239,11 +244,11 @@ def _fit_noisy_or(
         hazards += np.bincount(owners, _hazard(logits), len(bags))
         by_document = 1 + toxic / np.expm1(-hazards)
         by_sentence = by_document[owners] * _logistic(logits)
-        by_cue = np.bincount(cues, by_sentence[hit_sentences], cue_count) + settings.sparsity
+        by_cue = np.bincount(cues, by_sentence[hit_sentences], len(evidence)) + penalties
         by_bias = by_sentence.sum() + by_document @ plain * _logistic(bias)
         return np.append(by_cue, [by_bias, by_document.sum() * _logistic(leak)])
 
-    values = np.append(np.full(cue_count, _START_WEIGHT), [_START_BIAS, _START_LEAK])
+    values = np.append(np.full(len(evidence), _START_WEIGHT), [_START_BIAS, _START_LEAK])
     mean = square = np.zeros_like(values)
     for step in range(1, settings.steps + 1):
         slope = gradient(values[:-2], *values[-2:])
