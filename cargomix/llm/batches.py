@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cargomix.llm.expressions import text_or_empty
+from cargomix.workspace import ship_library
 
 # Work arrays are some dozen times the size of their texts, so Spark's own batches are cut down.
 BATCH_BYTES = 2 << 20
@@ -48,6 +49,7 @@ def map_batches(
             for start, end in pairwise([*np.flatnonzero(np.diff(parts, prepend=-1)), len(batch)]):
                 yield pa.RecordBatch.from_pydict(work(batch[start:end]), arrow_schema)
 
+    ship_library(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 

@@ -16,15 +16,14 @@ from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cargomix.sources.folders import Folder
-from cargomix.workspace import materialize
+from cargomix.sources.folders import Folder, file_system_of
+from cargomix.workspace import materialize, ship_library
 
 ARCHIVE_BYTES = 1 << 30
 
@@ -66,7 +65,8 @@ def write_archives(
             files.move(unfinished, f"{path}/{name}")
             yield pa.record_batch({"archive": [name], "records": [records]})
 
-    fields = pages.select("page_id", F.make_valid_utf8("url").alias("url"), F.col("html").cast("binary"))
+    ship_library(pages.sparkSession)
+    fields = pages.select("page_id", F.make_valid_utf8("url"), F.col("html").cast("binary"))
     return materialize(fields.mapInArrow(write, "archive string, records long"), "archives")
 
 
@@ -87,17 +87,11 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
                 while rows := list(islice(records, _ROWS_PER_BATCH)):
                     yield pa.record_batch(list(zip(*rows, strict=True)), schema=schema)
 
+    ship_library(spark)
     listing = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
     return listing.format("binaryFile").load(folder).select("path").mapInArrow(read, _RECORDS)
 
 
-def file_system_of(uri: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a location as Hadoop spells it."""
-    if uri.startswith("file:"):
-        return LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
-    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="/:@"))
-
-
 def _gzip_record(page_id: int | None, url: str | None, html: bytes | None, date: str) -> bytes:
     url, html = re.sub(r"[\x00-\x20]", lambda blank: quote(blank[0]), url or ""), html or b""
     header = (
