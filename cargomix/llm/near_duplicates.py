@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargomix.llm.bag_minhash import Bags, band_keys, signatures
-from cargomix.llm.batches import as_lists, ids_and_texts, map_texts
+from cargomix.llm.batches import as_lists, ids_and_texts, map_texts, starts_of
 from cargomix.llm.bucket_links import bucket_links
 from cargomix.llm.components import connected_components
 from cargomix.llm.expressions import text_digest
@@ -38,7 +38,9 @@ class DuplicateSettings:
     block_shingles: int = 100_000
 
     def bags(self, texts: pa.Array) -> Bags:
-        return Bags.of(*split_words(texts, keep_punctuation=True).shingles(self.shingle_words))
+        hashes, sizes = split_words(texts, keep_punctuation=True).shingles(self.shingle_words)
+        # Texts without words all get the same shingle.
+        return Bags.of(np.insert(hashes, starts_of(sizes)[sizes == 0], 0), np.maximum(sizes, 1))
 
 
 def near_duplicate_classes(
@@ -46,7 +48,7 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """Each ``doc_id`` with its ``class_id``, the least id that a chain of near copies reaches.
 
-    Null and empty texts are copies of each other. Rows that share an id are one document, judged
+    Null and blank texts are copies of each other. Rows that share an id are one document, judged
     by the text with the greatest SHA-256. Rows without an id are left out.
     """
     return _classes(docs, settings).select("doc_id", "class_id")
@@ -104,12 +106,11 @@ def _sketches(named: DataFrame, settings: DuplicateSettings) -> DataFrame:
     def sketch(batch: pa.RecordBatch) -> dict:
         bags = settings.bags(batch["text"])
         keys = band_keys(signatures(bags, settings.bands * settings.band_slots), settings.bands)
-        has_words = bags.sizes > 0
         return {
             "doc_id": batch["doc_id"],
             "digest": batch["digest"],
             "size": bags.sizes,
-            "buckets": as_lists(keys[has_words].ravel(), has_words * settings.bands),
+            "buckets": as_lists(keys.ravel(), np.full(len(keys), settings.bands)),
         }
 
     return map_texts(named, sketch, "doc_id long, digest binary, size long, buckets array<long>")
