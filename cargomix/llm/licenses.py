@@ -150,7 +150,10 @@ class _Matcher:
         return covered >= self.min_similarity**2 - 1e-9
 
     def _similarities(self, text: pa.Scalar, templates: np.ndarray) -> Iterator[tuple[int, float]]:
-        """From each sentence on, try the runs that end just before and after a template's length."""
+        """From each sentence on, try the runs that end just before and after a template's length.
+
+        Words that the template lacks are trimmed off both ends, such as "this file is".
+        """
         if not len(templates):
             return
         sentences = split_sentences(text.as_py())
@@ -161,12 +164,14 @@ class _Matcher:
         covered = [parts[known].sum(axis=0) for known in self._known_words(pa.array(sentences))]
         covered = np.cumsum([np.zeros(len(templates)), *covered], axis=0)
         for template, so_far in zip(templates, covered.T, strict=True):
+            vector = self.vectors[template]
             beyond = np.searchsorted(borders, borders + self.lengths[template])
             for ends in (beyond - 1, np.minimum(beyond, len(sentences))):
                 for start in np.flatnonzero(self._within_reach(so_far[ends] - so_far)):
-                    run = self._unit_vector(words[borders[start] : borders[ends[start]]])
-                    weights = self.vectors[template].items()
-                    yield template, round(sum(run.get(term, 0) * own for term, own in weights), 9)
+                    run = words[borders[start] : borders[ends[start]]]
+                    inside = [at for at, word in enumerate(run) if (word,) in vector]
+                    found = self._unit_vector(run[min(inside, default=0) : max(inside, default=0) + 1])
+                    yield template, round(sum(vector.get(term, 0) * found[term] for term in found), 9)
 
     def _known_words(self, texts: pa.Array) -> list[np.ndarray]:
         """For each text, the rows of ``parts`` for those of its words that some template has."""
