@@ -1,4 +1,15 @@
-"""Published results: folders of CSV or Parquet files that each run replaces."""
+"""Published results: folders of CSV or Parquet files that each run replaces.
+
+A result is written beside its folder and moved into place only when it is complete, so a failed
+run leaves the last good one readable. What it replaces is kept in ``.<folder>.replaced``, for
+going back and until a retention policy removes it.
+"""
+
+import datetime as dt
+import logging
+import threading
+import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -6,6 +17,8 @@ from pyspark.sql.types import StructType
 from cargomix.functions.months import month_text
 from cargomix.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 # RFC 4180 quoting, with spaces kept.
 _CSV_FORMAT = {
     "header": True,
@@ -17,15 +30,48 @@ _CSV_FORMAT = {
 # The library's part files carry its name, which tells an earlier result from anybody's data.
 _PART_NAME = "part-cargomix"
 _COMMIT_FILES = ("_SUCCESS", "_temporary", ".spark-staging")
+# Moving a folder onto an existing one nests it, so threads that publish must take turns.
+_SWAPPING = threading.Lock()
+
+
+def _publish(spark: SparkSession, writers: Mapping[str, DataFrameWriter], file_format: str) -> None:
+    """Write all results, and only then put each in the place of the earlier one at its path."""
+    version = f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    targets = [Folder(spark, path) for path in writers]
+    for target in targets:
+        _require_own_output(target, f".{file_format}")
+    drafts = [target.hidden_sibling(version) for target in targets]
+    try:
+        for draft, writer in zip(drafts, writers.values(), strict=True):
+            writer.option("mapreduce.output.basename", _PART_NAME).save(draft.path, file_format)
+        with _SWAPPING:
+            for draft, target in zip(drafts, targets, strict=True):
+                _swap_in(draft, target, version)
+                log.info("published %s", target.path)
+    finally:
+        for file_system, location in (draft.resolve() for draft in drafts):
+            file_system.delete(location, True)
 
 
-def _replacing_writer(df: DataFrame, path: str, suffix: str) -> DataFrameWriter:
-    """A writer that replaces the library's earlier result, complete or not, and nothing else."""
-    for name in Folder(df.sparkSession, path).names():
+def _require_own_output(folder: Folder, suffix: str) -> None:
+    """Only the library's earlier result, complete or not, is ever replaced."""
+    for name in folder.names():
         is_own_part = name.startswith(_PART_NAME) and name.endswith(suffix)
         if not (is_own_part or name.startswith(_COMMIT_FILES)):
-            raise FileExistsError(f"{path} holds {name!r}, which is no earlier output")
-    return df.write.mode("overwrite").option("mapreduce.output.basename", _PART_NAME)
+            raise FileExistsError(f"{folder.path} holds {name!r}, which is no earlier output")
+
+
+def _swap_in(draft: Folder, target: Folder, version: str) -> None:
+    if not target.exists():
+        draft.move_to(target)
+        return
+    replaced = target.hidden_sibling("replaced").create() / version
+    target.move_to(replaced)
+    try:
+        draft.move_to(target)
+    except Exception:
+        replaced.move_to(target)
+        raise
 
 
 def with_month_text(df: DataFrame) -> DataFrame:
@@ -39,8 +85,13 @@ def write_csv(df: DataFrame, path: str, order_by: tuple[str, ...] = ()) -> None:
     Nothing is lost: null is an empty field, the empty text is ``""`` and doubles keep all digits.
     With ``order_by``, the parts in order of their names hold the rows in that order.
     """
-    ordered = df.orderBy(*order_by) if order_by else df
-    _replacing_writer(ordered, path, ".csv").options(**_CSV_FORMAT).csv(path)
+    write_csv_together({path: df.orderBy(*order_by) if order_by else df})
+
+
+def write_csv_together(tables: Mapping[str, DataFrame]) -> None:
+    """``write_csv`` for tables by path. If one cannot be written, none is replaced."""
+    writers = {path: df.write.options(**_CSV_FORMAT) for path, df in tables.items()}
+    _publish(next(iter(tables.values())).sparkSession, writers, "csv")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -54,5 +105,5 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of an earlier one, and return a scan of it."""
-    _replacing_writer(df, path, ".parquet").parquet(path)
+    _publish(df.sparkSession, {path: df.write}, "parquet")
     return df.sparkSession.read.schema(df.schema).parquet(path)
