@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # The years 1 to 9999 bound every table that has one row per month.
 MAX_MONTHS = 12 * 9999
+# A month closes when this many days of the next one have passed.
+DAYS_UNTIL_CLOSE = 10
 
 
 def date_of(day: dt.date | None) -> Column:
@@ -27,7 +29,7 @@ def month_text(date: Column | str = "date") -> Column:
     return F.date_format(date, "yyyy-MM")
 
 
-def calendar_features(first_year: int, date: Column | str = "date") -> dict[str, Column]:
+def calendar_features(first_year: Column | int, date: Column | str = "date") -> dict[str, Column]:
     """``month``, ``quarter`` and the time index ``t``, which is 1 in January of ``first_year``."""
     return {
         "month": F.month(date),

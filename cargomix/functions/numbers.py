@@ -60,6 +60,11 @@ def comparable(value: Column | str) -> Column:
     return F.round(value, COMPARISON_DECIMALS)
 
 
+def zero_below(value: Column, noise: float) -> Column:
+    """``value``, or exactly 0 where it is only what rounding left of terms that cancel."""
+    return F.when(F.abs(value) < noise, 0.0).otherwise(value)
+
+
 def root_mean_square(error: Column) -> Column:
     return F.sqrt(F.avg(error * error))
 

@@ -1,22 +1,38 @@
 """Keeping the stored roll-up and trend table current, one delivery at a time."""
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargomix.columns import (
     ACTUAL_WEIGHT,
+    MARKET,
     MARKET_COLUMNS,
     PANEL_KEY,
     ROUTE,
+    SERIES,
     TREND_PANEL_COLUMNS,
     schema_of,
 )
+from cargomix.functions.months import date_of
+from cargomix.functions.windows import series_window
 from cargomix.operators.cleaning import measure_totals, roll_up
 from cargomix.operators.features import add_leader_flag
-from cargomix.operators.shares import MARKET_SIZE, TREND_THRESHOLD, add_trends, add_weight_shares
+from cargomix.operators.shares import (
+    HISTORY_ROWS,
+    MARKET_SIZE,
+    TREND_THRESHOLD,
+    add_trends,
+    add_weight_shares,
+)
 from cargomix.sources.folders import Folder
 from cargomix.sources.keyed_table import KeyedTable
-from cargomix.workspace import materialize, scratch_scope
+from cargomix.workspace import materialize, materialize_observing, scratch_scope
+
+# The date of the row that follows each series' last one. No month starts on it.
+_AFTER_ALL = dt.date.max
+_PANEL_COLUMNS = (*TREND_PANEL_COLUMNS, "is_market_leader")
 
 
 class RollupStore(KeyedTable):
@@ -28,7 +44,7 @@ class RollupStore(KeyedTable):
     def merge(self, delivery: str, shipments: DataFrame) -> None:
         """Add a delivery's shipments, late ones included, unless one of that name is in already.
 
-        Earlier shipments are not read again, and only the sums that change are written.
+        Only the months that it touches are read, and only the sums that change are written.
         """
         if self.has(delivery):
             return
@@ -36,15 +52,17 @@ class RollupStore(KeyedTable):
             self.replace(delivery, roll_up(shipments))
             return
         with scratch_scope():
-            added = materialize(roll_up(shipments), "delivery")
-            both = self.read(matching=added.select(*PANEL_KEY)).unionByName(added)
+            added, seen = materialize_observing(
+                roll_up(shipments), "delivery", months=F.collect_set("date")
+            )
+            both = self.read(added.select(*PANEL_KEY), seen["months"]).unionByName(added)
             rows = F.sum("shipment_rows").alias("shipment_rows")
             self.upsert(delivery, both.groupBy(*PANEL_KEY).agg(*measure_totals(), rows))
 
     def with_changes(self, delivery: str) -> DataFrame:
         """The whole table, and in ``change`` whether a delivery inserted or updated each row."""
         written = self.changed_by(delivery).select(*PANEL_KEY)
-        existing = self.read(matching=written, before=delivery)
+        existing = self.read(written, self.months(delivery), before=delivery)
         change = F.when(F.col("shipment_rows").isNull(), "inserted").otherwise("updated")
         changes = written.join(existing, self.key, "left").select(
             *PANEL_KEY, change.alias("change")
@@ -56,6 +74,10 @@ class TrendStore:
     """The share and trend table with its leader flags, and the roll-up that it is derived from.
 
     The roll-up also keeps the small markets, since a late row can lift one into the panel.
+
+    A trend depends on the series' previous rows, which may lie any number of months back. So each
+    stored row carries their ``earlier_shares``, and so does one row after each series' last. An
+    update then needs no month before the first that it touches.
     """
 
     def __init__(
@@ -68,9 +90,12 @@ class TrendStore:
         self.market_size = market_size
         self.trend_threshold = trend_threshold
         self.rollup = RollupStore(folder / "rollup")
-        self.panel = KeyedTable(
-            folder / "panel", schema_of(*TREND_PANEL_COLUMNS, "is_market_leader"), PANEL_KEY
-        )
+        schema = f"{schema_of(*_PANEL_COLUMNS)}, earlier_shares array<double>"
+        self._panel = KeyedTable(folder / "panel", schema, PANEL_KEY)
+
+    def read(self) -> DataFrame:
+        """The current shares, trend classes and leader flags."""
+        return self._panel.read(months=self._panel.months() - {_AFTER_ALL}).select(*_PANEL_COLUMNS)
 
     def apply(self, delivery: str, shipments: DataFrame) -> None:
         """Bring both tables up to date. After a stop, call it again with the same name."""
@@ -78,14 +103,29 @@ class TrendStore:
         self.restate(delivery)
 
     def restate(self, update: str) -> None:
-        """Recompute the routes that an update of the roll-up touched, and store what differs.
+        """Recompute the markets that an update of the roll-up touched, and store what differs.
 
-        Shares and trends never look beyond their own route, so all other routes stay as they are.
+        Shares and trends never look beyond their own route or ahead, so other routes and each
+        route's earlier months stay as they are.
         """
-        routes = self.rollup.changed_by(update).select(*ROUTE).distinct()
-        shares = add_weight_shares(self.rollup.read(matching=routes), self.market_size)
-        trends = add_trends(add_leader_flag(shares), self.trend_threshold)
-        self.panel.replace(update, trends, matching=routes)
+        if self._panel.has(update):
+            return
+        if self._panel.is_new():
+            self._panel.replace(update, self._with_trends(self._shares(self.rollup.read())))
+            return
+        months = self.rollup.months(update)
+        first = min(months, default=_AFTER_ALL)
+        markets = self.rollup.changed_by(update).select(*MARKET).distinct()
+        routes = markets.groupBy(*ROUTE).agg(F.collect_set("date").alias("touched"))
+        stored = self._panel.read(months={each for each in self._panel.months() if each >= first})
+        with scratch_scope():
+            onward = stored.join(routes, list(ROUTE)).where("date >= array_min(touched)")
+            old = materialize(onward, "restated")
+            rows = self._shares(self.rollup.read(markets, months))
+            untouched = old.where("weight_share IS NOT NULL AND NOT array_contains(touched, date)")
+            for more in (untouched, _lead_in(old)):
+                rows = rows.unionByName(more, allowMissingColumns=True)
+            self._panel.replace(update, self._with_trends(rows), old)
 
     def change_log(self, update: str) -> DataFrame:
         """The rows that an update inserted, deleted, or changed in weight, total or trend."""
@@ -102,8 +142,9 @@ class TrendStore:
         def is_missing(name: str) -> Column:
             return F.col(f"{name}_trend").isNull()
 
-        new = self.panel.changed_by(update)
-        old = self.panel.read(matching=new.select(*PANEL_KEY), before=update)
+        new = self._panel.changed_by(update).where(F.col("date") < date_of(_AFTER_ALL))
+        months = self._panel.months(update) - {_AFTER_ALL}
+        old = self._panel.read(new.select(*PANEL_KEY), months, before=update)
         change = (
             F.when(is_missing("old"), "inserted")
             .when(is_missing("new"), "deleted")
@@ -116,3 +157,39 @@ class TrendStore:
             .where("change IS NOT NULL")
             .select(*PANEL_KEY, "change", "old_share", "new_share", "old_trend", "new_trend")
         )
+
+    def _shares(self, sums: DataFrame) -> DataFrame:
+        return add_leader_flag(add_weight_shares(sums, self.market_size))
+
+    def _with_trends(self, shares: DataFrame) -> DataFrame:
+        """The rows to store: all but the lead-in, and one more after each series' last."""
+        series = series_window()
+
+        def shares_up_to(last: int) -> Column:
+            rows = series.rowsBetween(last - HISTORY_ROWS + 1, last)
+            return F.collect_list("weight_share").over(rows)
+
+        trends = add_trends(shares, self.trend_threshold).withColumns(
+            {
+                "before": shares_up_to(-1),
+                "so_far": shares_up_to(0),
+                "next": F.lead("date").over(series),
+            }
+        )
+        values = [name for name in _PANEL_COLUMNS if name not in PANEL_KEY]
+        own = F.struct("date", *values, F.col("before").alias("earlier_shares"))
+        following = F.struct(
+            date_of(_AFTER_ALL).alias("date"),
+            *(F.lit(None).alias(name) for name in values),
+            F.col("so_far").alias("earlier_shares"),
+        )
+        is_stored, is_last = F.col("total_weight").isNotNull(), F.col("next").isNull()
+        both = F.array(F.when(is_stored, own), F.when(is_last, following))
+        return trends.select(*SERIES, F.inline(both)).dropna(subset="date")
+
+
+def _lead_in(stored: DataFrame) -> DataFrame:
+    """The shares before each series' first ``stored`` row, as rows that precede every month."""
+    firsts = stored.groupBy(*SERIES).agg(F.min_by("earlier_shares", "date").alias("shares"))
+    placed = firsts.select(*SERIES, F.posexplode("shares").alias("place", "weight_share"))
+    return placed.withColumn("date", F.expr("date_add(DATE '0000-01-01', place)"))

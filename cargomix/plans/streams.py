@@ -54,7 +54,7 @@ def stream_month_close(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_market_size_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each route-month first passed the size limit."""
     job = MarketSizeAlertStream(new_folder(spark, "alert-stream"))
-    replay_shipments(inputs.shipments(spark, data_dir), job.start)
+    replay_shipments(inputs.shipments(spark, data_dir), job.start, batch_bytes=None)
     return job.read()
 
 

@@ -4,10 +4,15 @@ Every update is a new numbered subfolder with the rows that it changes, and coun
 has marked it with ``_SUCCESS``. A reader takes each key's newest row. An update that stops midway
 is therefore invisible, nothing is ever rewritten in place, and an update whose name is already
 there is skipped. A table has one writer at a time.
+
+A table with ``date`` in its key is partitioned by it, so that an update reads and compacts only
+the months that it touches.
 """
 
+import datetime as dt
 import secrets
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -15,14 +20,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cargomix.functions.months import date_of
 from cargomix.small_tables import small_table
 from cargomix.sources.folders import Folder
 
-# After this many updates the whole table is written once more, which bounds the work of a read.
+# A month with more updates than this is written once more, which bounds the work of a read.
 UPDATES_PER_SNAPSHOT = 16
 
+_UPDATE, _MONTH = "update=", "date="
+
 
 class _Update(NamedTuple):
+    """A ``snapshot`` of the table, the whole of some ``months``, or ``changes`` to single rows."""
+
     number: int
     attempt: str
     kind: str
@@ -30,7 +40,11 @@ class _Update(NamedTuple):
 
     @property
     def folder_name(self) -> str:
-        return f"{self.number:010d}-{self.attempt}-{self.kind}-{self.name}"
+        return f"{_UPDATE}{self.number:010d}-{self.attempt}-{self.kind}-{self.name}"
+
+
+# The updates to read for each month. A table without dates has the single month ``None``.
+_Parts = Mapping[dt.date | None, Sequence[_Update]]
 
 
 def _folder_safe(name: str) -> str:
@@ -45,6 +59,8 @@ class KeyedTable:
         self.key = list(key)
         self._schema = StructType.fromDDL(f"{schema}, is_deleted boolean, update_no bigint")
         self.columns = self._schema.names[:-2]
+        self._partitioning = ["date"] if "date" in key else []
+        self._months_of_complete: dict[_Update, set] = {}
 
     def has(self, name: str) -> bool:
         """Whether the update of that name was completed."""
@@ -52,39 +68,51 @@ class KeyedTable:
 
     def is_new(self) -> bool:
         """Whether no update was completed yet."""
-        return not self._live_updates()
-
-    def read(self, matching: DataFrame | None = None, before: str | None = None) -> DataFrame:
+        return next(self._complete_updates(), None) is None
+
+    def months(self, name: str | None = None) -> set[dt.date]:
+        """The months that the named update wrote to, or all that the table has. No row is read."""
+        return set(self._live() if name is None else self._months_of_complete[self._require(name)])
+
+    def read(
+        self,
+        matching: DataFrame | None = None,
+        months: Collection[dt.date] | None = None,
+        before: str | None = None,
+    ) -> DataFrame:
         """The current rows, or those just before the update named ``before``.
 
-        ``matching`` holds values of some key columns; other rows are dropped before the merge.
+        Only the files of ``months`` are opened. ``matching`` holds values of some key columns;
+        other rows are dropped before the merge.
         """
-        updates = self._live_updates(before)
-        rows = self._scan(updates)
+        live = self._live(before)
+        parts = live if months is None else {month: live[month] for month in live.keys() & months}
+        rows = self._scan(parts)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
-        if len(updates) > 1:
+        if any(len(updates) > 1 for updates in parts.values()):
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("update_no"))
             rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
         return rows.where("NOT is_deleted").select(*self.columns)
 
     def changed_by(self, name: str) -> DataFrame:
         """The rows that an update wrote. Those with ``is_deleted`` hold only their key."""
-        return self._scan([self._require(name)]).drop("update_no")
+        parts = dict.fromkeys(self.months(name), [self._require(name)])
+        return self._scan(parts).select(*self.columns, "is_deleted")
 
     def upsert(self, name: str, rows: DataFrame) -> None:
         """Insert ``rows``, which must not repeat a key, in place of the rows with their keys."""
         self._write(name, "changes", rows.withColumn("is_deleted", F.lit(False)))
 
-    def replace(self, name: str, rows: DataFrame, matching: DataFrame | None = None) -> None:
-        """Make ``rows`` the whole table, or the whole of its part that is ``matching``."""
-        if matching is None or self.is_new():
+    def replace(self, name: str, rows: DataFrame, old: DataFrame | None = None) -> None:
+        """Put ``rows`` in place of the whole table, or of the ``old`` rows read from it."""
+        if old is None or self.is_new():
             self._write(name, "snapshot", rows.withColumn("is_deleted", F.lit(False)))
             return
         values = F.struct(*(column for column in self.columns if column not in self.key))
-        old = self.read(matching).select(*self.key, values.alias("old"))
-        new = rows.select(*self.key, values.alias("new"))
-        differences = new.join(old, self.key, "full").where("NOT new <=> old")
+        before = old.select(*self.key, values.alias("old"))
+        after = rows.select(*self.key, values.alias("new"))
+        differences = after.join(before, self.key, "full").where("NOT new <=> old")
         self._write(
             name, "changes", differences.selectExpr(*self.key, "new.*", "new IS NULL AS is_deleted")
         )
@@ -92,29 +120,38 @@ class KeyedTable:
     def _write(self, name: str, kind: str, rows: DataFrame) -> None:
         if self.has(name):
             return
-        live = self._live_updates()
-        number = live[0].number + 1 if live else 1
+        number = next((update.number for update in self._complete_updates()), 0) + 1
         update = _Update(number, secrets.token_hex(4), kind, _folder_safe(name))
         (
             rows.withColumn("update_no", F.lit(update.number))
             .to(self._schema)
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .parquet((self.folder / update.folder_name).path)
+            .parquet((self.folder / update.folder_name).path, partitionBy=self._partitioning)
         )
-        if kind == "changes" and len(live) >= UPDATES_PER_SNAPSHOT:
-            self.replace(f"after-{update.number}-{update.attempt}", self.read())
-
-    def _started_updates(self) -> list[_Update]:
-        """Newest first, including those that never finished."""
-        parts = (name.split("-", 3) for name in reversed(self.folder.names()) if name[0].isdigit())
-        return [_Update(int(number), *rest) for number, *rest in parts]
-
-    def _is_complete(self, update: _Update) -> bool:
-        return (self.folder / update.folder_name / "_SUCCESS").exists()
+        live = self._live()
+        crowded = {month for month in self.months(name) if len(live[month]) > UPDATES_PER_SNAPSHOT}
+        if crowded:
+            merged = self.read(months=crowded).withColumn("is_deleted", F.lit(False))
+            self._write(f"after-{update.number}-{update.attempt}", "months", merged)
+
+    def _complete_updates(self) -> Iterator[_Update]:
+        """Newest first. A complete update never changes, so its folder is listed only once."""
+        for name in reversed(self.folder.names()):
+            if not name.startswith(_UPDATE):
+                raise ValueError(f"{self.folder.path} holds {name!r}, which is no update")
+            number, *rest = name.removeprefix(_UPDATE).split("-", 3)
+            update = _Update(int(number), *rest)
+            if update not in self._months_of_complete:
+                if "_SUCCESS" not in (children := (self.folder / name).names()):
+                    continue
+                days = (each.removeprefix(_MONTH) for each in children if each.startswith(_MONTH))
+                months = set(map(dt.date.fromisoformat, days)) if self._partitioning else {None}
+                self._months_of_complete[update] = months
+            yield update
 
     def _find(self, name: str) -> _Update | None:
-        attempts = (each for each in self._started_updates() if each.name == _folder_safe(name))
-        return next(filter(self._is_complete, attempts), None)
+        wanted = _folder_safe(name)
+        return next((update for update in self._complete_updates() if update.name == wanted), None)
 
     def _require(self, name: str) -> _Update:
         update = self._find(name)
@@ -122,20 +159,27 @@ class KeyedTable:
             raise KeyError(f"{self.folder.path} has no update named {name!r}")
         return update
 
-    def _live_updates(self, before: str | None = None) -> list[_Update]:
-        """The complete updates back to the last snapshot, newest first."""
+    def _live(self, before: str | None = None) -> _Parts:
+        """For each month, the updates back to the last one that wrote all of it."""
         limit = self._require(before).number if before is not None else float("inf")
-        live = []
-        for update in self._started_updates():
-            if update.number < limit and self._is_complete(update):
-                live.append(update)
-                if update.kind == "snapshot":
-                    break
+        live, whole = defaultdict(list), set()
+        for update in (each for each in self._complete_updates() if each.number < limit):
+            for month in self._months_of_complete[update] - whole:
+                live[month].append(update)
+            if update.kind == "months":
+                whole |= self._months_of_complete[update]
+            if update.kind == "snapshot":
+                break
         return live
 
-    def _scan(self, updates: list[_Update]) -> DataFrame:
+    def _scan(self, parts: _Parts) -> DataFrame:
         spark = self.folder.spark
-        if not updates:
+        if not parts:
             return small_table(spark, [], self._schema)
-        paths = [(self.folder / update.folder_name).path for update in updates]
-        return spark.read.schema(self._schema).parquet(*paths)
+        paths = (
+            (self.folder / update.folder_name / (f"{_MONTH}{month}" if month else "")).path
+            for month, updates in parts.items()
+            for update in updates
+        )
+        rows = spark.read.schema(self._schema).option("basePath", self.folder.path).parquet(*paths)
+        return rows.where(F.col("date").isin(*map(date_of, parts))) if self._partitioning else rows

@@ -12,7 +12,7 @@ from cargomix.operators.shares import MARKET_SIZE
 from cargomix.sources.folders import Folder
 from cargomix.sources.keyed_table import KeyedTable
 from cargomix.streaming.runner import append_batch, read_batches, start_stream, update_name
-from cargomix.workspace import materialize
+from cargomix.workspace import materialize, materialize_observing
 
 _ALERT_SCHEMA = (
     f"{schema_of(*MARKET)}, qualified_at timestamp_ntz, weight_then double, rows_then bigint"
@@ -67,7 +67,8 @@ def first_crossings(arrivals: DataFrame, earlier: DataFrame, market_size: float)
 class MarketSizeAlertStream:
     """Appends one alert per route-month. It stands even if credit notes lower the weight again.
 
-    Batches must come in order of ``received_at``, and equal times in the same batch.
+    Batches must come in order of ``received_at``, and equal times in the same batch. So read the
+    feed without ``batch_bytes``.
     """
 
     def __init__(self, folder: Folder, market_size: float = MARKET_SIZE):
@@ -86,14 +87,15 @@ class MarketSizeAlertStream:
         # The running totals are written last, so a batch that has them has its alerts too.
         if self._running.has(update_name(batch_no)):
             return
-        arrivals = materialize(
+        arrivals, seen = materialize_observing(
             batch.groupBy(*MARKET, "received_at").agg(
                 total(ACTUAL_WEIGHT).alias("weight"), F.count("*").alias("rows")
             ),
             "arrivals",
+            months=F.collect_set("date"),
         )
         touched = arrivals.select(*MARKET).distinct()
-        earlier = materialize(self._running.read(matching=touched), "running")
+        earlier = materialize(self._running.read(touched, seen["months"]), "running")
         crossings = first_crossings(arrivals, earlier, self.market_size)
         alerts = append_batch(self.folder / "alerts", crossings, batch_no)
 

@@ -1,25 +1,38 @@
 """Weight shares that follow the market extracts landing in a folder."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cargomix.columns import ACTUAL_WEIGHT, MARKET, PANEL_KEY, WEIGHT_SHARE_COLUMNS, schema_of
-from cargomix.operators.cleaning import roll_up
 from cargomix.operators.shares import MARKET_SIZE, add_weight_shares
+from cargomix.small_tables import collect_at_most
 from cargomix.sources.folders import Folder
 from cargomix.sources.keyed_table import KeyedTable
-from cargomix.sources.market_files import MarketFiles, located_lines
-from cargomix.streaming.runner import append_batch, read_batches, start_stream, update_name
+from cargomix.sources.market_files import MarketFiles
+from cargomix.streaming.runner import (
+    append_batch,
+    landing_reader,
+    read_batches,
+    start_stream,
+    update_name,
+)
+
+# Further files wait for the next batch.
+FILES_PER_BATCH = 10_000
 
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _PER_FILE_SCHEMA = f"{schema_of(*PANEL_KEY, ACTUAL_WEIGHT)}, file_id string"
 
 
 class ExtractStream:
     """Reads each extract once, sets its malformed lines aside and restates the markets it touches.
 
-    What every file added to each product, route and month is kept, so a share can be traced to
-    its files. ``file_id`` names files as in ``MarketFiles.read``.
+    The stream carries only the names of new files, and each batch adds them to running sums. What
+    every file added is kept too, so a share can be traced to its files. ``file_id`` names files as
+    in ``MarketFiles.read``.
     """
 
     def __init__(
@@ -28,13 +41,19 @@ class ExtractStream:
         self.folder = folder
         self.market_size = market_size
         self._file_id = (F.col("file") if file_id is None else file_id).cast("string")
-        schema = f"{schema_of(*WEIGHT_SHARE_COLUMNS)}, files bigint"
-        self._shares = KeyedTable(folder / "shares", schema, PANEL_KEY)
+        self._seen = KeyedTable(folder / "files", "file_id string", ["file_id"])
+        self._sums, self._shares = (
+            KeyedTable(folder / name, f"{schema_of(*columns)}, files bigint", PANEL_KEY)
+            for name, columns in (
+                ("sums", (*PANEL_KEY, ACTUAL_WEIGHT)),
+                ("shares", WEIGHT_SHARE_COLUMNS),
+            )
+        )
 
-    def start(self, landing_path: str, every: str | None = None, **options) -> StreamingQuery:
-        reader = self.folder.spark.readStream.options(recursiveFileLookup=True, **options)
-        lines = located_lines(reader.text(landing_path))
-        return start_stream(lines, self.folder / "checkpoint", self._on_batch, every)
+    def start(self, landing_path: str, every: str | None = None) -> StreamingQuery:
+        reader = landing_reader(self.folder.spark).option("maxFilesPerTrigger", FILES_PER_BATCH)
+        names = reader.load(landing_path, "binaryFile", _LISTING_SCHEMA).select("path")
+        return start_stream(names, self.folder / "checkpoint", self._on_batch, every)
 
     def read(self) -> DataFrame:
         """The weight shares, and in ``files`` how many extracts gave each row a line."""
@@ -45,23 +64,37 @@ class ExtractStream:
             self.folder / "quarantine", "file_id string, line_text string, reason string"
         )
 
-    def _on_batch(self, lines: DataFrame, batch_no: int) -> None:
+    def _on_batch(self, names: DataFrame, batch_no: int) -> None:
+        update = update_name(batch_no)
+        listed = collect_at_most(names, FILES_PER_BATCH, "a batch of files")
         # The shares are written last, so a batch that has them is complete.
-        if self._shares.has(update_name(batch_no)):
+        if self._shares.has(update) or not listed:
             return
-        files = MarketFiles.from_lines(lines, self._file_id).stored()
-        append_batch(self.folder / "quarantine", files.malformed(), batch_no)
-        sums = roll_up(files.rows(), per=("file_id",)).select(*PANEL_KEY, ACTUAL_WEIGHT, "file_id")
-        markets = append_batch(self.folder / "per_file", sums, batch_no).select(*MARKET).distinct()
+        # Spark takes paths as glob patterns.
+        paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.path) for row in listed]
+        files = MarketFiles.read(self.folder.spark, paths, self._file_id)
+        added, malformed = files.summed(per=("file_id",))
+        append_batch(self.folder / "quarantine", malformed, batch_no)
+        per_file = added.select(*PANEL_KEY, ACTUAL_WEIGHT, "file_id")
+        self._add_up(append_batch(self.folder / "per_file", per_file, batch_no), batch_no)
 
-        totals = (
-            read_batches(self.folder / "per_file", _PER_FILE_SCHEMA)
-            .join(markets, list(MARKET), "left_semi")
-            .groupBy(*PANEL_KEY)
-            .agg(
-                F.sum(ACTUAL_WEIGHT).alias(ACTUAL_WEIGHT),
-                F.count_distinct("file_id").alias("files"),
-            )
-        )
-        shares = add_weight_shares(totals, self.market_size)
-        self._shares.replace(update_name(batch_no), shares, matching=markets)
+        months = self._sums.months(update)
+        markets = self._sums.changed_by(update).select(*MARKET).distinct()
+        shares = add_weight_shares(self._sums.read(markets, months), self.market_size)
+        self._shares.replace(update, shares, old=self._shares.read(markets, months))
+
+    def _add_up(self, per_file: DataFrame, batch_no: int) -> None:
+        file_ids = per_file.select("file_id").distinct()
+        counted = per_file.withColumn("files", F.lit(1))
+        if not self._seen.read(file_ids).isEmpty():
+            # Only when an extract lands in several parts are earlier batches looked at.
+            earlier = read_batches(self.folder / "per_file", _PER_FILE_SCHEMA, before=batch_no)
+            again = per_file.join(earlier, [*PANEL_KEY, "file_id"], "left_semi")
+            taken_back = again.select(*PANEL_KEY, F.lit(-1).alias("files"))
+            counted = counted.unionByName(taken_back, allowMissingColumns=True)
+        (months,) = per_file.agg(F.collect_set("date")).first()
+        stored = self._sums.read(per_file.select(*PANEL_KEY).distinct(), months)
+        sums = (F.sum(name).alias(name) for name in (ACTUAL_WEIGHT, "files"))
+        totals = stored.unionByName(counted.drop("file_id")).groupBy(*PANEL_KEY).agg(*sums)
+        self._sums.upsert(update_name(batch_no), totals)
+        self._seen.upsert(update_name(batch_no), file_ids)

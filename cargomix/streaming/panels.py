@@ -36,7 +36,7 @@ class TrendStream:
         return start_stream(shipments, self.store.folder / "checkpoint", self._on_batch, every)
 
     def read(self) -> DataFrame:
-        return self.store.panel.read()
+        return self.store.read()
 
     def _on_batch(self, shipments: DataFrame, batch_no: int) -> None:
         self.store.apply(update_name(batch_no), shipments)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from cargomix.sources.folders import Folder
 from cargomix.sources.line_archive import restore_files
-from cargomix.streaming.runner import FEED_SCHEMA, read_feed
+from cargomix.streaming.runner import BATCH_BYTES, FEED_SCHEMA, read_feed
 from cargomix.workspace import scratch_folder, scratch_scope
 
 DELIVERIES = 3
@@ -19,6 +19,7 @@ def replay_shipments(
     shipments: DataFrame,
     *jobs: Callable[[DataFrame], StreamingQuery],
     deliveries: int = DELIVERIES,
+    batch_bytes: int | None = BATCH_BYTES,
 ) -> None:
     """Feed ``shipments`` to ``jobs`` in order of arrival, cut into equal spans of whole days."""
     spark = shipments.sparkSession
@@ -31,7 +32,7 @@ def replay_shipments(
         waiting = scratch_folder(spark, "deliveries")
         feed = shipments.to(StructType.fromDDL(FEED_SCHEMA)).withColumn("delivery", delivery)
         feed.write.mode("append").partitionBy("delivery").parquet(waiting.path)
-        _land(waiting, lambda path: [job(read_feed(spark, path)) for job in jobs])
+        _land(waiting, lambda path: [job(read_feed(spark, path, batch_bytes)) for job in jobs])
 
 
 def replay_extracts(

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from cargomix.small_tables import small_table
 from cargomix.sources.folders import Folder
@@ -20,6 +20,9 @@ SHIPMENT_FIELDS = (
 )
 FEED_SCHEMA = f"{SHIPMENT_FIELDS}, received_at timestamp_ntz"
 
+# Files beyond this many bytes wait for the next batch, which bounds the work that a stop loses.
+BATCH_BYTES = 256 << 30
+
 # No row is too late to count, so state is never evicted and belongs on disk, not on the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,10 +34,22 @@ _STATE_DEFAULTS = {
 _STARTING = threading.Lock()
 
 
-def read_feed(spark: SparkSession, path: str, **options) -> DataFrame:
-    """The Parquet files of shipments that land below ``path``, as a stream."""
-    reader = spark.readStream.schema(FEED_SCHEMA)
-    return reader.options(recursiveFileLookup=True, **options).parquet(path)
+def landing_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of every file that lands in a folder tree, however old its modification time.
+
+    By default Spark silently skips files dated over a week before the newest, as those of a
+    backfill are.
+    """
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="3650000d")
+
+
+def read_feed(spark: SparkSession, path: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    """The Parquet files of shipments that land below ``path``, as a stream.
+
+    Without ``batch_bytes``, files that have landed together are in the same batch.
+    """
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return landing_reader(spark).options(**limit).schema(FEED_SCHEMA).parquet(path)
 
 
 @contextmanager
@@ -64,10 +79,12 @@ def start_stream(
 
     With ``every``, such as ``"5 minutes"``, the stream keeps running; without, it works off what
     has arrived and ends. After a stop, Spark repeats the last batch under the same number, so
-    ``on_batch`` must be idempotent.
+    ``on_batch`` must be idempotent. Batch numbers mean something only within their checkpoint, so
+    a stream whose checkpoint was lost or exchanged is refused before it touches its tables.
     """
 
     def in_scope(batch: DataFrame, batch_no: int) -> None:
+        _require_same_stream(checkpoint)
         with scratch_scope():
             on_batch(batch, batch_no)
 
@@ -77,6 +94,18 @@ def start_stream(
         return writer.option("checkpointLocation", checkpoint.path).start()
 
 
+def _require_same_stream(checkpoint: Folder) -> None:
+    """The first batch leaves the stream's id beside the checkpoint, and later ones compare it."""
+    query_id = checkpoint.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    owner = checkpoint.hidden_sibling("stream")
+    if set(owner.names()) - {query_id}:
+        raise RuntimeError(
+            f"the tables beside {checkpoint.path} were written from another checkpoint; "
+            "restore that one, or start the stream in a new folder"
+        )
+    (owner / query_id).create()
+
+
 def update_name(batch_no: int) -> str:
     return f"batch-{batch_no}"
 
@@ -95,8 +124,9 @@ def append_batch(folder: Folder, rows: DataFrame, batch_no: int) -> DataFrame:
     return write_parquet(rows, (folder / f"batch={batch_no}").path)
 
 
-def read_batches(folder: Folder, schema: str) -> DataFrame:
-    """All rows that ``append_batch`` has added so far."""
-    if not folder.exists():
+def read_batches(folder: Folder, schema: str, before: int | None = None) -> DataFrame:
+    """All rows that ``append_batch`` has added so far, or ``before`` the batch of that number."""
+    if not folder.names():
         return small_table(folder.spark, [], schema)
-    return folder.spark.read.schema(schema).parquet(folder.path).drop("batch")
+    rows = folder.spark.read.schema(schema).parquet(folder.path)
+    return (rows if before is None else rows.where(f"batch < {before}")).drop("batch")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cargomix.columns import ACTUAL_WEIGHT, MARKET, MARKET_COLUMNS, PANEL_KEY, ROUTE, schema_of
-from cargomix.functions.months import month_start
+from cargomix.functions.months import DAYS_UNTIL_CLOSE, month_start
 from cargomix.functions.numbers import total
 from cargomix.operators.cleaning import roll_up, valid_shipments
 from cargomix.operators.shares import MARKET_SIZE
@@ -19,9 +19,6 @@ from cargomix.sources.folders import Folder
 from cargomix.sources.keyed_table import KeyedTable
 from cargomix.streaming.runner import start_stream, upsert_batch
 
-# A month closes when this many days of the next one have passed.
-DAYS_UNTIL_CLOSE = 10
-
 
 class RollupStream:
     """The monthly roll-up, with the time at which each group last received a row."""

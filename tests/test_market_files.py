@@ -4,16 +4,29 @@ import csv
 import gzip
 import io
 import random
+import zlib
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from cargomix.columns import ACTUAL_WEIGHT, MARKET_COLUMNS
+from cargomix.operators.cleaning import roll_up
 from cargomix.small_tables import small_table
+from cargomix.sources import market_files
+from cargomix.sources.first_lines import first_lines
+from cargomix.sources.folders import Folder
 from cargomix.sources.line_archive import archived_file_id, restore_files
 from cargomix.sources.market_files import MalformedLineError, MarketFiles
-from cargomix.sources.outputs import read_csv, write_csv
-from tests.tables import HEADER, assert_same_table, day, session_setting, values, write_lines
+from cargomix.sources.outputs import read_csv, write_csv, write_csv_together
+from tests.tables import (
+    HEADER,
+    assert_same_table,
+    day,
+    plan_of,
+    session_setting,
+    values,
+    write_lines,
+)
 
 
 def test_columns_bind_by_each_files_own_header(spark, tmp_path):
@@ -77,11 +90,49 @@ def test_a_file_split_over_many_tasks_reads_like_pythons_csv_module(spark, tmp_p
         assert values(read, "product", order=[ACTUAL_WEIGHT]) == products
 
 
-def test_compressed_files_are_read_too(spark, tmp_path):
-    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(f"{HEADER}\nGEN\tA\tB\t2024-01\n".encode()))
+@pytest.mark.parametrize(("suffix", "codec"), [("gz", gzip), ("deflate", zlib)])
+def test_compressed_files_are_read_too(spark, tmp_path, suffix, codec):
+    content = f"{HEADER}\nGEN\tA\tB\t2024-01\n".encode()
+    (tmp_path / f"a.csv.{suffix}").write_bytes(codec.compress(content))
     assert values(MarketFiles.read(spark, str(tmp_path)).rows(), "product") == ["GEN"]
 
 
+def test_a_header_is_found_without_reading_the_rest_of_its_file(spark, tmp_path):
+    content = f"{HEADER}\r\n{random.Random(1).randbytes(2_000_000).hex()}".encode()
+    # A scan would fail on the missing end.
+    (tmp_path / "cut.csv.gz").write_bytes(gzip.compress(content)[:-1000])
+    assert values(first_lines(spark.read.text(str(tmp_path))), "first_line") == [HEADER]
+
+
+def test_lines_are_not_shuffled_while_two_numbers_per_file_fit(spark, tmp_path, monkeypatch):
+    for number in range(200):
+        write_lines(tmp_path / f"{number:0200}", f"{HEADER}\t{number % 3}", "A\tB\tC\t2024-01")
+    assert market_files.MAX_FILE_KEY_BYTES / 32 > 10_000_000
+    monkeypatch.setattr(market_files, "MAX_FILE_KEY_BYTES", 200 * 32)
+    rows = MarketFiles.read(spark, str(tmp_path)).rows()
+    assert "hashpartitioning" not in plan_of(rows) and rows.count() == 200
+
+
+def test_one_pass_stores_only_the_sums_and_the_malformed_lines(spark, tmp_path):
+    lines = ["A\tB\tC\t2024-01-09\t2", "A\tLONG\tC\t2024-01\t1"] * 50 + [
+        "A\tB\tC\tsoon", HEADER
+    ] * 2
+    write_lines(tmp_path / "a.csv", HEADER, *lines)
+    files = MarketFiles.read(spark, str(tmp_path))
+    sums, malformed = files.summed()
+    assert_same_table(sums, roll_up(files.rows()))
+    assert_same_table(malformed, files.malformed())
+    assert spark.read.parquet(*sums.inputFiles()).count() == 6
+
+
+def test_a_file_without_bytes_is_a_fault(spark, tmp_path):
+    write_lines(tmp_path / "a.csv", HEADER, "A\tB\tC\t2024-01")
+    write_lines(tmp_path / "b.csv")
+    report = MarketFiles.read(spark, str(tmp_path)).report()
+    found = values(report, "missing_columns", "data_lines", "status", order=["file_id"])
+    assert found == [(0, 1, "ok"), (7, 0, "missing_column")]
+
+
 def test_a_missing_path_is_an_error_and_not_an_empty_table(spark, tmp_path):
     with pytest.raises(AnalysisException):
         MarketFiles.read(spark, str(tmp_path / "absent"))
@@ -116,6 +167,33 @@ def test_a_rerun_replaces_what_a_stopped_run_left(spark, tmp_path):
     assert (tmp_path / "_SUCCESS").exists()
 
 
+def test_a_write_that_fails_midway_leaves_all_earlier_outputs(spark, tmp_path):
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    write_csv_together({first: spark.range(1), second: spark.range(1)})
+    failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('stop')) AS id")
+    with pytest.raises(SparkRuntimeException):
+        write_csv_together({first: spark.range(9), second: failing})
+    assert [values(read_csv(spark, path, "id long"), "id") for path in (first, second)] == [
+        [0], [0]
+    ]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["first", "second"]
+
+
+def test_a_failed_swap_puts_the_earlier_output_back(spark, tmp_path, monkeypatch):
+    output, move = str(tmp_path / "out"), Folder.move_to
+    write_csv(spark.range(1), output)
+
+    def move_all_but_drafts(source: Folder, target: Folder) -> None:
+        if "replaced" not in source.path + target.path:
+            raise OSError("the store is down")
+        move(source, target)
+
+    monkeypatch.setattr(Folder, "move_to", move_all_but_drafts)
+    with pytest.raises(OSError, match="down"):
+        write_csv(spark.range(9), output)
+    assert values(read_csv(spark, output, "id long"), "id") == [0]
+
+
 @pytest.mark.parametrize("target", [".", "part-00000.csv"])
 def test_output_never_replaces_files_that_others_wrote(spark, tmp_path, target):
     write_lines(tmp_path / "part-00000.csv", "keep me")

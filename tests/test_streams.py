@@ -2,10 +2,13 @@
 
 import datetime as dt
 import math
+import os
+import time
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from cargomix.columns import ACTUAL_WEIGHT
 from cargomix.models.least_squares import LinearModel
@@ -52,6 +55,38 @@ def test_the_rollup_counts_every_row_once_however_late(deliver, folder):
     assert totals == [(10, 3, dt.datetime(2026, 6, 1))]
 
 
+def backdate(*files: Path) -> None:
+    a_month_ago = time.time() - 30 * 24 * 3600
+    for file in files:
+        os.utime(file, (a_month_ago, a_month_ago))
+
+
+def test_a_delivery_counts_however_old_its_files_are(spark, folder, tmp_path):
+    job, landing = RollupStream(folder / "job"), tmp_path / "landing"
+    for name in ("fresh", "archived"):
+        feed(spark, [shipment("A", "A-B", "2024-01", 5)]).write.parquet(str(landing / name))
+        backdate(*landing.glob("archived/*"))
+        job.start(read_feed(spark, str(landing))).awaitTermination()
+    assert values(job.read(), ACTUAL_WEIGHT, "shipment_rows") == [(10, 2)]
+
+
+def test_a_small_batch_size_defers_files_and_drops_none(spark, folder):
+    job, landing = RollupStream(folder / "job"), (folder / "landing").path
+    feed(spark, [shipment("A", "A-B", "2024-01", 5)] * 2).write.parquet(landing)
+    query = job.start(read_feed(spark, landing, batch_bytes=1))
+    query.awaitTermination()
+    assert query.lastProgress.batchId > 0 and values(job.read(), "shipment_rows") == [2]
+
+
+def test_a_new_checkpoint_on_old_tables_is_refused(deliver, folder, tmp_path):
+    job = RollupStream(folder / "job")
+    deliver([shipment("A", "A-B", "2024-01", 5)], job.start)
+    (tmp_path / "job" / "checkpoint").rename(tmp_path / "lost")
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        deliver([shipment("A", "A-B", "2024-01", 7)], job.start)
+    assert values(job.read(), ACTUAL_WEIGHT) == [5]
+
+
 def test_a_running_stream_picks_up_files_and_leaves_no_scratch_or_settings(spark, folder):
     landing = (folder / "landing").create()
     job = TrendStream(folder / "job")
@@ -155,3 +190,14 @@ def test_each_extract_counts_once(folder, tmp_path):
         job.start(str(landing)).awaitTermination()
         assert values(job.read(), "total_weight", "files") == expected
     assert values(job.read_quarantine(), "reason") == ["bad_date"] * 2
+
+
+def test_a_later_part_of_an_extract_counts_however_old_and_oddly_named(folder, tmp_path):
+    job, landing = ExtractStream(folder / "job", file_id=F.lit("one")), tmp_path / "landing"
+    for name, products in (("fresh", "AA"), ("old [50%] {é}*", "AB")):
+        write_lines(landing / name, HEADER, *(f"{each}\tA\tB\t2024-01\t10000" for each in products))
+        backdate(*landing.glob("old*"))
+        job.start(str(landing)).awaitTermination()
+    assert values(job.read(), "product", "weight_share", "files") == [
+        ("A", 0.75, 1), ("B", 0.25, 1)
+    ]
