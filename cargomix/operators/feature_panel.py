@@ -16,16 +16,18 @@ from cargomix.columns import (
     TREND_PANEL_COLUMNS,
     require_columns,
 )
-from cargomix.functions.months import calendar_features, date_of, month_start
+from cargomix.functions.months import calendar_features, date_of, month_number, month_start
 from cargomix.operators import features
 from cargomix.operators.cleaning import roll_up
 from cargomix.operators.peers import add_peer_features
 from cargomix.operators.shares import (
     MARKET_SIZE,
     TREND_THRESHOLD,
+    PanelSpan,
     add_trends,
     add_weight_shares,
     in_month,
+    store_latest_month,
     store_panel,
 )
 
@@ -43,11 +45,12 @@ class FeaturePanel:
 
     The window features are computed in one pass over the routes and stored. What needs all
     routes at once (the first year, size quartiles, peer means) is aggregated from a few columns
-    of that table and attached without shuffling it again.
+    of that table and attached without shuffling it again. A caller who wants only the latest
+    month never has the others stored.
     """
 
     def __init__(self, with_market_features: DataFrame):
-        self._stored, self.span = store_panel(
+        self.route_features = (
             with_market_features.transform(features.add_lags)
             .transform(features.add_moving_averages)
             .transform(features.add_yields)
@@ -78,11 +81,15 @@ class FeaturePanel:
         require_columns(panel, TREND_PANEL_COLUMNS, "the share panel")
         monthly = panel.select(*TREND_PANEL_COLUMNS).withColumn("date", month_start())
         built = cls(_add_market_features(monthly.repartition(*ROUTE), growth_basis))
-        repeated = built._stored.groupBy(*PANEL_KEY).count().where("count > 1").first()
+        repeated = built._all_months[0].groupBy(*PANEL_KEY).count().where("count > 1").first()
         if repeated:
             raise ValueError(f"the share panel repeats a product, route and month: {repeated}")
         return built
 
+    @property
+    def span(self) -> PanelSpan:
+        return self._all_months[1]
+
     @property
     def is_empty(self) -> bool:
         return self.span.latest is None
@@ -90,17 +97,19 @@ class FeaturePanel:
     @cached_property
     def rows(self) -> DataFrame:
         """The feature table over all months. It holds no null."""
-        return self._complete(self._stored)
+        return _complete(*self._all_months)
 
     def month(self, month: dt.date | None) -> DataFrame:
-        """The rows of one month. Unless all months are at hand, only its peers are aggregated."""
+        """The rows of one month. Unless all months are at hand, only its files are read."""
         if "rows" in vars(self):
             return in_month(self.rows, month)
-        return self._complete(in_month(self._stored, month))
+        up_to_month = self.route_features.where(F.col("date") <= date_of(month))
+        latest, span = store_latest_month(up_to_month)
+        return _complete(in_month(latest, month), span)
 
     def latest(self) -> DataFrame:
         """The rows of the latest month over all routes."""
-        return self.month(self.span.latest)
+        return self.month(self.span.latest) if "rows" in vars(self) else self._latest_month
 
     def future(self, target_month: dt.date | None = None) -> DataFrame:
         """The latest rows, relabelled with ``target_month``: by default the following month.
@@ -108,12 +117,22 @@ class FeaturePanel:
         Only the date and the calendar features move on; lags and averages carry over.
         """
         target = month_start(date_of(target_month)) if target_month else F.add_months("date", 1)
-        relabelled = self.latest().withColumn("date", target)
-        return relabelled.withColumns(calendar_features(self.span.first_year))
-
-    def _complete(self, stored: DataFrame) -> DataFrame:
-        return (
-            add_peer_features(stored, self.span.rows)
-            .withColumns(calendar_features(self.span.first_year))
-            .select(*FEATURE_PANEL_COLUMNS)
-        )
+        moved_on = F.col("t") + month_number(target) - month_number()
+        calendar = {"date": target, "month": F.month(target), "quarter": F.quarter(target)}
+        return self.latest().withColumns({**calendar, "t": moved_on})
+
+    @cached_property
+    def _all_months(self) -> tuple[DataFrame, PanelSpan]:
+        return store_panel(self.route_features)
+
+    @cached_property
+    def _latest_month(self) -> DataFrame:
+        return _complete(*store_latest_month(self.route_features))
+
+
+def _complete(stored: DataFrame, span: PanelSpan) -> DataFrame:
+    return (
+        add_peer_features(stored, span.rows)
+        .withColumns(calendar_features(span.first_year))
+        .select(*FEATURE_PANEL_COLUMNS)
+    )

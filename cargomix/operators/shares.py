@@ -41,6 +41,30 @@ def store_panel(panel: DataFrame) -> tuple[DataFrame, PanelSpan]:
     return stored, PanelSpan(**seen)
 
 
+def last_month_of_routes(panel: DataFrame) -> DataFrame:
+    """The rows of each route's own last month, with the route's ``first_month``."""
+    route = route_window()
+    ends = {"first_month": F.min("date").over(route), "last_month": F.max("date").over(route)}
+    return panel.withColumns(ends).where("date = last_month").drop("last_month")
+
+
+def store_latest_month(panel: DataFrame) -> tuple[DataFrame, PanelSpan]:
+    """The panel's latest month and its span, in which ``rows`` is at least that month's number.
+
+    Which month is latest is known only after the pass. So each route stores its own last one,
+    which is about one month's worth of rows, and only the files of the latest are read.
+    """
+    stored, seen = materialize_observing(
+        last_month_of_routes(panel),
+        "last-months",
+        by_month=True,
+        rows=F.count("*"),
+        first=F.min("first_month"),
+        latest=F.max("date"),
+    )
+    return in_month(stored, seen["latest"]).drop("first_month"), PanelSpan(**seen)
+
+
 def in_month(panel: DataFrame, month: dt.date | None) -> DataFrame:
     return panel.where(F.col("date") == date_of(month))
 

@@ -1,12 +1,20 @@
 """The properties of plans and scratch space that matter on a large cluster."""
 
 import re
+import zipfile
 from types import SimpleNamespace
 
 import pytest
+from pyspark import SparkFiles
 
 from cargomix.plans import features, files, panel, reports, stored_models
-from cargomix.workspace import materialize, scratch_folder, scratch_scope, shared_folder
+from cargomix.workspace import (
+    materialize,
+    scratch_folder,
+    scratch_scope,
+    shared_folder,
+    ship_library,
+)
 from tests.tables import plan_of, session_setting
 
 
@@ -42,8 +50,13 @@ def test_the_widest_projections_stay_within_what_the_jvm_compiles(spark, data_di
     assert max(map(int, sizes)) <= 8000
 
 
-def test_the_latest_month_is_pushed_into_the_scan(spark, data_dir):
-    assert "EqualTo(date,2025-01-01)" in plan_of(features.future_frame(spark, data_dir))
+def test_the_future_frame_stores_about_one_month_and_reads_only_that(spark, data_dir):
+    future = features.future_frame(spark, data_dir)
+    assert re.search(r"PartitionFilters: .*date#\d+ = 2025-01-01", plan_of(future))
+    stored = [file for file in future.inputFiles() if "date=" in file]
+    latest = [file for file in stored if "date=2025-01-01" in file]
+    assert spark.read.parquet(*latest).count() == future.count()
+    assert spark.read.parquet(*stored).count() < 2 * future.count()
 
 
 def test_routes_are_never_paired_with_all_products(spark, data_dir):
@@ -73,3 +86,12 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_the_library_is_shipped_to_the_executors_once(spark):
+    with scratch_scope():
+        ship_library(spark)
+    ship_library(spark)
+    (name,) = (name for name in shared_folder(spark).names() if "-library-" in name)
+    with zipfile.ZipFile(SparkFiles.get(f"{name}.zip")) as shipped:
+        assert "cargomix/sources/folders.py" in shipped.namelist()
