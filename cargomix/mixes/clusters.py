@@ -1,48 +1,43 @@
 """Segments of routes with a similar product mix."""
 
-import logging
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cargomix.columns import ROUTE
 from cargomix.concurrency import run_together
-from cargomix.functions.numbers import or_zero
 from cargomix.operators.lookups import join_lookup
 from cargomix.small_tables import without_rows
 from cargomix.workspace import checkpoint, materialize, materialize_observing
 
-log = logging.getLogger(__name__)
-
-# Centres are dense and go to every task, so k-means sees only this many products.
-LEADING_PRODUCTS = 64
+# Centres are dense and go to every task. A network with more products is refused, never cut.
+MAX_PRODUCTS = 4_000_000
 STARTS = 3
 # Refinement ends when no more than this fraction of the routes has a nearer cluster.
 SETTLED_FRACTION = 0.005
-MAX_REFINEMENTS = 30
 # Squared distances below this are rounding.
 SAME_POINT = 1e-14
 
 
-def cluster_routes(
-    mixes: DataFrame, clusters: int = 8, seed: int = 42, leading_products: int = LEADING_PRODUCTS
-) -> DataFrame:
+def cluster_routes(mixes: DataFrame, clusters: int = 8, seed: int = 42) -> DataFrame:
     """Give each route of ``route_mixes`` a ``cluster_no`` and its ``distance`` to that mean.
 
-    MLlib's k-means finds the clusters from the leading products. They are then measured over all
-    products and, in the rare case that this shows misplaced routes or an empty cluster, refined.
+    MLlib's k-means finds the clusters from sparse vectors over all products. In the rare case that
+    it ends with misplaced routes or an empty cluster, they are refined until they have settled.
+    Every refinement lowers the summed squared distance, so that always ends.
     """
     mixes = materialize(mixes, "mixes")
     if mixes.isEmpty():
         return without_rows(mixes.select(*ROUTE), cluster_no="int", distance="double")
 
-    assigned = _k_means(mixes, clusters, seed, leading_products)
+    assigned = _k_means(mixes, clusters, seed)
     own, best = F.element_at("squared", F.col("cluster_no")), F.array_min("squared")
     is_misplaced = own > best + SAME_POINT
-    for _ in range(MAX_REFINEMENTS):
+    while True:
         measured, seen = materialize_observing(
             _squared_distances(mixes, assigned, clusters),
             "distances",
@@ -58,25 +53,34 @@ def cluster_routes(
         else:
             break
         assigned = measured.select(*ROUTE, moved.otherwise(F.col("cluster_no")).alias("cluster_no"))
-    else:
-        log.warning("the clusters had not settled after %d refinements", MAX_REFINEMENTS)
     distance = F.when(own > SAME_POINT, F.sqrt(own)).otherwise(0.0)
     return measured.select(*ROUTE, "cluster_no", distance.alias("distance"))
 
 
-def _k_means(mixes: DataFrame, clusters: int, seed: int, leading_products: int) -> DataFrame:
-    """The assignment of the best of several starts, on the products with the largest shares."""
-    weights = mixes.groupBy("product").agg(F.sum(F.pow("share", 2)).alias("weight"))
-    heaviest = weights.orderBy(F.desc("weight"), "product").take(leading_products)
-    leading = [row.product for row in heaviest]
-    by_route = mixes.groupBy(*ROUTE).agg(
-        F.map_from_entries(
-            F.collect_list(F.when(F.col("product").isin(leading), F.struct("product", "share")))
-        ).alias("mix")
+def _sparse_vectors(mixes: DataFrame) -> DataFrame:
+    """Each route's mix as ``features``, with one axis for every product of the network."""
+    products, seen = materialize_observing(
+        mixes.select("product").distinct(), "products", count=F.count("*")
+    )
+    if seen["count"] > MAX_PRODUCTS:
+        raise ValueError(f"the mixes have more than the {MAX_PRODUCTS} products that are supported")
+    axes = products.selectExpr("product", "row_number() OVER (ORDER BY product) - 1 AS axis")
+    entries = F.sort_array(F.collect_list(F.struct("axis", "share")))
+    sparse = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(seen["count"]).alias("size"),
+        entries["axis"].alias("indices"),
+        entries["share"].alias("values"),
     )
-    shares = F.transform(F.lit(leading), lambda product: or_zero(F.try_element_at("mix", product)))
-    vectors = by_route.select(*ROUTE, array_to_vector(shares).alias("features"))
-    points = checkpoint(vectors.sortWithinPartitions(*ROUTE))
+    # No function makes a sparse vector, but the JSON reader knows the type.
+    as_json = F.to_json(F.struct(sparse.alias("mix")))
+    vector = F.from_json(as_json, StructType().add("mix", VectorUDT()))["mix"]
+    return join_lookup(mixes, axes, ["product"]).groupBy(*ROUTE).agg(vector.alias("features"))
+
+
+def _k_means(mixes: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """The assignment of the best of several starts."""
+    points = checkpoint(_sparse_vectors(mixes).sortWithinPartitions(*ROUTE))
     starts = {
         start: partial(KMeans(k=clusters, seed=seed + start, maxIter=100).fit, points)
         for start in range(STARTS)

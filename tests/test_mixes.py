@@ -3,8 +3,10 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from cargomix.columns import ACTUAL_WEIGHT, ROUTE, SERIES, schema_of
+from cargomix.mixes import clusters
 from cargomix.mixes.clusters import cluster_routes
 from cargomix.mixes.neighbours import PEER, nearest_routes
 from cargomix.plans import panel_sql, reports
@@ -70,11 +72,11 @@ def test_the_networks_neighbours_are_within_the_tolerance(spark, data_dir, netwo
     check_neighbours(reports.similar_routes_by_mix(spark, data_dir), network, 0.01)
 
 
-def check_clusters(found, matrix: pd.DataFrame, clusters: int) -> float:
+def check_clusters(found, matrix: pd.DataFrame, count: int) -> float:
     """Returns the part of the total squared distance that the clusters leave."""
     rows = found.toArrow().to_pandas().set_index(list(ROUTE)).sort_index()
     assert rows.index.equals(matrix.index)
-    assert rows.cluster_no.nunique() == clusters and rows.cluster_no.between(1, 8).all()
+    assert rows.cluster_no.nunique() == count and rows.cluster_no.between(1, 8).all()
     means = matrix.groupby(rows.cluster_no).mean()
     own = np.linalg.norm(matrix - means.loc[rows.cluster_no].to_numpy(), axis=1)
     nearest = np.min([np.linalg.norm(matrix - mean, axis=1) for mean in means.to_numpy()], axis=0)
@@ -87,9 +89,25 @@ def test_the_networks_clusters_are_tight(spark, data_dir, network):
     assert check_clusters(reports.route_mix_clusters(spark, data_dir), network, 8) <= 0.6
 
 
-def test_clusters_are_refined_over_products_that_k_means_did_not_see(spark):
+def test_a_poor_start_is_refined_until_it_has_settled(spark, monkeypatch):
     table, matrix = mixes_table(spark, [{"A": 1.0}] * 20 + [{"B": 1.0}] * 6 + [{"C": 1.0}] * 5)
-    assert check_clusters(cluster_routes(table, 3, leading_products=1), matrix, 3) == 0
+    all_in_one = table.select(*ROUTE, F.lit(1).alias("cluster_no"))
+    monkeypatch.setattr(clusters, "_k_means", lambda *_: all_in_one)
+    assert check_clusters(cluster_routes(table, 3), matrix, 3) == 0
+
+
+def test_eight_groups_over_256_products_are_recovered(spark):
+    draw, groups = np.random.default_rng(2), np.repeat(range(8), range(10, 90, 10))
+    mixes = [
+        {str(32 * group + at): share for at, share in enumerate(draw.dirichlet([8] * 32))}
+        for group in groups
+    ]
+    found = {
+        int(row.origin_city): row.cluster_no
+        for row in cluster_routes(mixes_table(spark, mixes)[0]).collect()
+    }
+    pairings = {(groups[at], number) for at, number in found.items()}
+    assert len(set(found.values())) == len(pairings) == 8
 
 
 def test_there_are_no_more_clusters_than_distinct_mixes(spark):
