@@ -27,6 +27,8 @@ from cargomix.small_tables import collect_at_most
 DEPENDENCE_TOLERANCE = 1e-9
 # A column is constant when its spread, relative to its size, is mere rounding.
 CONSTANT_TOLERANCE = 1e-12
+# The tasks' triangles are first merged in this many lanes, so that no task meets them all.
+MERGE_LANES = 256
 
 
 @dataclass(frozen=True)
@@ -118,8 +120,8 @@ def triangles(df: DataFrame, columns: Sequence[str], by: Column) -> dict[Hashabl
     """The ``Triangle`` of ``columns`` for each value of ``by``, which has few, such as months.
 
     Every task reduces its rows to a triangle per group. The rows of a triangle stand for the rows
-    it came from, so the same step merges the tasks' triangles after a tiny shuffle. Missing values
-    count as 0.
+    it came from, so the same step merges the tasks' triangles after two tiny shuffles. Missing
+    values count as 0.
     """
     width = 1 + len(columns)
 
@@ -135,7 +137,9 @@ def triangles(df: DataFrame, columns: Sequence[str], by: Column) -> dict[Hashabl
 
     rows = df.select(by.alias("group"), F.array(F.lit(1.0), *columns).alias("values"))
     per_task = rows.mapInArrow(reduce_rows, rows.schema)
-    merged = per_task.repartition("group").mapInArrow(reduce_rows, rows.schema)
+    lanes = per_task.withColumn("lane", F.spark_partition_id() % MERGE_LANES)
+    per_lane = lanes.repartition("group", "lane").mapInArrow(reduce_rows, rows.schema)
+    merged = per_lane.repartition("group").mapInArrow(reduce_rows, rows.schema)
 
     grouped = {}
     for group, values in collect_at_most(merged, MAX_MONTHS, "the set of triangles"):

@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
     GBTRegressionModel,
     GBTRegressor,
     RandomForestRegressionModel,
@@ -16,10 +17,11 @@ from pyspark.ml.regression import (
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cargomix.functions.numbers import mean_absolute, root_mean_square
 from cargomix.models.base import ShareModel, TrainingSet
 from cargomix.models.ensemble import MAX_NODES, Node, TreeEnsemble
 from cargomix.operators.training_tables import feature_values
-from cargomix.settings import BoostingSettings, ForestSettings
+from cargomix.settings import BoostingSettings, ForestSettings, ModelSettings
 from cargomix.small_tables import collect_at_most
 from cargomix.workspace import checkpoint, scratch_folder
 
@@ -29,6 +31,8 @@ log = logging.getLogger(__name__)
 # save, and large ones must still fit the executors' cache.
 MIN_PARTITION_ROWS = 2_500
 MAX_PARTITION_ROWS = 500_000
+# Between checkpoints, residuals are recomputed from the trees since the last one.
+ROUNDS_PER_CHECKPOINT = 5
 
 _COLUMNS = {"featuresCol": "_inputs", "labelCol": "_label", "predictionCol": "_prediction"}
 
@@ -105,10 +109,10 @@ class FittedTrees(ShareModel):
 
 
 class BoostingRound(NamedTuple):
-    """The errors of the first ``round_no`` trees."""
+    """The errors of the first ``round_no`` trees. Only early stopping tracks that in training."""
 
     round_no: int
-    train_error: float
+    train_error: float | None
     validation_error: float | None
     is_best: bool
 
@@ -121,13 +125,13 @@ class BoostingResult(NamedTuple):
 class TreeTrainer:
     """Fits any number of tree models on one prepared copy of the training rows."""
 
-    def __init__(self, data: TrainingSet):
+    def __init__(self, data: TrainingSet, partitions: int = ModelSettings.training_partitions):
         if not data.can_train:
             raise ValueError("there are no rows to fit")
         self.data = data
         rows = data.sizes["train"]
         partitions = max(
-            min(data.spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_PARTITION_ROWS)),
+            min(partitions, math.ceil(rows / MIN_PARTITION_ROWS)),
             math.ceil(rows / MAX_PARTITION_ROWS),
         )
         # Bootstrap draws follow the row order. Placing rows by their own hash spreads them evenly
@@ -137,76 +141,112 @@ class TreeTrainer:
         self._train = checkpoint(self._labelled(placed.sortWithinPartitions(data.label, place)))
 
     def random_forest(self, settings: ForestSettings = ForestSettings()) -> FittedTrees:
-        """Bagged trees with every feature open to every split."""
+        """Bagged trees, by default with every feature open to every split."""
         learner = RandomForestRegressor(
-            numTrees=settings.trees,
-            maxDepth=settings.max_depth,
-            minInstancesPerNode=settings.min_leaf_rows,
-            maxBins=settings.max_bins,
-            featureSubsetStrategy="all",
-            seed=settings.seed,
-            **_COLUMNS,
+            numTrees=settings.trees, bootstrap=settings.bootstrap, **_tree_options(settings)
         )
         return FittedTrees(self.data.spark, learner.fit(self._train), self.data.features)
 
     def boosted_trees(self, settings: BoostingSettings = BoostingSettings()) -> BoostingResult:
-        """Boost on squared error and track each round's errors.
+        """Boost on squared error and track each round's validation error.
 
         With ``settings.patience``, the curve ends that many rounds after its best one and the
-        model is the one of the best round. MLlib cannot resume a fit, so the number of rounds is
-        doubled until the stop falls within it.
+        model is the one of the best round.
         """
-        patience = settings.patience if self.data.sizes["validation"] else None
-        rounds = min(settings.trees, 2 * patience) if patience else settings.trees
-        while True:
-            fitted = self._boost(settings, rounds)
-            validation = self._errors(fitted, "validation", settings.eval_metric)
-            best, last = stopping_rounds(validation, patience) if validation else (rounds, rounds)
-            if rounds == settings.trees or last - best == patience:
+        if settings.patience:
+            return self._boost_until_idle(settings)
+        # MLlib starts from one unshrunk tree instead of the mean, and fits each further tree to
+        # twice the residual, so half the step gives the stated rate.
+        learner = GBTRegressor(
+            maxIter=settings.trees, stepSize=settings.learning_rate / 2, **_tree_options(settings)
+        )
+        model = learner.fit(self._train)
+        errors = [(None, error) for error in self._validation_errors(model, settings.eval_metric)]
+        fitted = FittedTrees(self.data.spark, model, self.data.features)
+        return BoostingResult(fitted, _curve(errors))
+
+    def _boost_until_idle(self, settings: BoostingSettings) -> BoostingResult:
+        """MLlib's boosting can be neither resumed nor told to count idle rounds. So start from the
+        mean, and have MLlib fit one tree at a time to the residuals.
+        """
+        (mean,) = self._train.agg(F.avg("_label")).first()
+        validation = self._labelled(self.data.rows("validation")).select("*", F.lit(False))
+        rows = self._train.withColumn("_trains", F.lit(True)).union(validation)
+        residual, trains = F.col("_label"), F.col("_trains")
+        rows = rows.withColumn("_label", residual - mean)
+        metric = mean_absolute if settings.eval_metric == "mae" else root_mean_square
+
+        trees, errors = [], []
+        for round_no in range(1, settings.trees + 1):
+            # Unlike a plain tree, a forest of one can subsample rows and features.
+            learner = RandomForestRegressor(numTrees=1, bootstrap=False, **_tree_options(settings))
+            forest = learner.setSeed(settings.seed + round_no).fit(rows.where(trains))
+            step = settings.learning_rate * F.col("_prediction")
+            rows = forest.transform(rows).withColumn("_label", residual - step).drop("_prediction")
+            if round_no % ROUNDS_PER_CHECKPOINT == 0:
+                rows = checkpoint(rows)
+            trees += forest.trees
+            per_split = (metric(F.when(part, residual)) for part in (trains, ~trains))
+            errors.append(rows.agg(*per_split).first())
+            best, last = stopping_rounds([error for _, error in errors], settings.patience)
+            if last - best == settings.patience:
                 break
-            rounds = min(settings.trees, 2 * rounds)
 
-        train = self._errors(fitted, "train", settings.eval_metric)
-        curve = [
-            BoostingRound(at + 1, train[at], validation[at] if validation else None, at + 1 == best)
-            for at in range(last)
-        ]
-        for point in curve:
-            log.info("boosting round %d: train error %s, validation error %s", *point[:3])
-        return BoostingResult(fitted.ensemble(trees=best) if patience else fitted, curve)
+        start = Node(best, 1, True, "", 0.0, mean, self.data.sizes["train"])
+        nodes = [start, *self._sum_of(trees[:best], settings.learning_rate).ensemble().nodes]
+        return BoostingResult(TreeEnsemble(nodes, self.data.features), _curve(errors))
+
+    def _sum_of(self, trees: Sequence[DecisionTreeRegressionModel], weight: float) -> FittedTrees:
+        """Single trees as one MLlib model, whose nodes can then be fetched in one go."""
+        spark, gateway = self.data.spark, self.data.spark.sparkContext._gateway
+        regression = gateway.jvm.org.apache.spark.ml.regression
+        members = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
+        weights = gateway.new_array(gateway.jvm.double, len(trees))
+        for at, tree in enumerate(trees):
+            members[at], weights[at] = tree._java_obj, float(weight)
+        model = GBTRegressionModel(regression.GBTRegressionModel("boosted", members, weights))
+        return FittedTrees(spark, model, self.data.features)
 
     def _labelled(self, rows: DataFrame) -> DataFrame:
         return rows.select(_vector(self.data.features), F.col(self.data.label).alias("_label"))
 
-    def _boost(self, settings: BoostingSettings, rounds: int) -> FittedTrees:
-        learner = GBTRegressor(
-            maxIter=rounds,
-            # MLlib starts from one unshrunk tree instead of the mean, and fits each further tree
-            # to twice the residual, so half the step gives the stated rate.
-            stepSize=settings.learning_rate / 2,
-            maxDepth=settings.max_depth,
-            minInstancesPerNode=settings.min_leaf_rows,
-            maxBins=settings.max_bins,
-            seed=settings.seed,
-            **_COLUMNS,
-        )
-        return FittedTrees(self.data.spark, learner.fit(self._train), self.data.features)
-
-    def _errors(self, fitted: FittedTrees, split: str, metric: str) -> list[float]:
-        """The split's error after each round, in one pass. An empty split has none."""
-        if not self.data.sizes[split]:
-            return []
-        rows = self._labelled(self.data.rows(split))
+    def _validation_errors(self, model: GBTRegressionModel, metric: str) -> list[float | None]:
+        """The error after each round, from one pass over the validation rows if there are any."""
+        if not self.data.sizes["validation"]:
+            return [None] * model.getNumTrees
+        rows = self._labelled(self.data.rows("validation"))
         if metric == "mae":
-            return list(fitted.model.evaluateEachIteration(rows, "absolute"))
-        return [math.sqrt(error) for error in fitted.model.evaluateEachIteration(rows, "squared")]
+            return list(model.evaluateEachIteration(rows, "absolute"))
+        return [math.sqrt(error) for error in model.evaluateEachIteration(rows, "squared")]
+
+
+def _tree_options(settings: BoostingSettings | ForestSettings) -> dict:
+    return {
+        "maxDepth": settings.max_depth,
+        "minInstancesPerNode": settings.min_leaf_rows,
+        "maxBins": settings.max_bins,
+        "subsamplingRate": settings.row_fraction,
+        "featureSubsetStrategy": str(float(settings.feature_fraction)),
+        "minInfoGain": settings.min_gain,
+        "seed": settings.seed,
+        **_COLUMNS,
+    }
+
+
+def _curve(errors: Sequence[tuple[float | None, float | None]]) -> list[BoostingRound]:
+    """The rounds with these train and validation errors."""
+    best, _ = stopping_rounds([error for _, error in errors], None)
+    return [BoostingRound(at, *pair, at == best) for at, pair in enumerate(errors, start=1)]
+
 
+def stopping_rounds(errors: Sequence[float | None], patience: int | None) -> tuple[int, int]:
+    """The best round, the earliest on ties, and the first that is ``patience`` past the best.
 
-def stopping_rounds(errors: Sequence[float], patience: int | None) -> tuple[int, int]:
-    """The best round, the earliest on ties, and the first that is ``patience`` past the best."""
+    Where no error was measured, every round counts as better than the one before.
+    """
     best = 1
     for round_no, error in enumerate(errors, start=1):
-        if error < errors[best - 1]:
+        if error is None or error < errors[best - 1]:
             best = round_no
         elif round_no - best == patience:
             return best, round_no

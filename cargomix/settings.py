@@ -16,6 +16,13 @@ from cargomix.operators.training_tables import TimeSplit
 
 # What a settings file may hold. The last three are tables of their models' settings.
 SETTING_NAMES = (
+    "data_source",
+    "input_path",
+    "input_uri",
+    "output_path",
+    "publish",
+    "strict",
+    "date_format",
     "market_size",
     "trend_threshold",
     "prediction_date",
@@ -24,6 +31,7 @@ SETTING_NAMES = (
     "validation_end",
     "growth_basis",
     "score_unscaled",
+    "training_partitions",
     "boosted_trees",
     "random_forest",
     "linear_regression",
@@ -34,13 +42,45 @@ class SettingsError(ValueError):
     """A run cannot start with the given settings."""
 
 
-def _require_choice(name: str, value: str, choices: Collection[str]) -> None:
+def is_usable_limit(value: Any) -> bool:
+    """Whether ``value`` can serve as a market size or trend threshold. NaN cannot."""
+    return isinstance(value, Real) and value >= 0
+
+
+def require_choice(name: str, value: str, choices: Collection[str]) -> None:
     if value not in choices:
         raise SettingsError(f"{name} must be one of {', '.join(choices)}, not {value!r}")
 
 
+def _require_counts(settings: object, *names: str) -> None:
+    for name in names:
+        if not (isinstance(value := getattr(settings, name), int) and value >= 1):
+            raise SettingsError(f"{name} must be a whole number of at least 1, not {value!r}")
+
+
+@dataclass(frozen=True, kw_only=True)
+class TreeSettings:
+    """What both tree learners take.
+
+    Each tree sees ``row_fraction`` of the rows and each split ``feature_fraction`` of the
+    features. A split must lower the variance by ``min_gain``.
+    """
+
+    row_fraction: float = 1.0
+    feature_fraction: float = 1.0
+    min_gain: float = 0.0
+
+    def __post_init__(self):
+        _require_counts(self, "trees", "max_depth", "min_leaf_rows", "max_bins")
+        for name in ("row_fraction", "feature_fraction"):
+            if not (is_usable_limit(value := getattr(self, name)) and 0 < value <= 1):
+                raise SettingsError(f"{name} must lie above 0 and be at most 1, not {value!r}")
+        if not is_usable_limit(self.min_gain):
+            raise SettingsError(f"min_gain must be a number of at least 0, not {self.min_gain!r}")
+
+
 @dataclass(frozen=True)
-class BoostingSettings:
+class BoostingSettings(TreeSettings):
     """``eval_metric``, ``rmse`` or ``mae``, is tracked after every round.
 
     With ``patience``, boosting ends that many rounds after its lowest value on the validation rows.
@@ -50,29 +90,41 @@ class BoostingSettings:
     learning_rate: float = 0.1
     max_depth: int = 6
     min_leaf_rows: int = 20
-    max_bins: int = 64
+    max_bins: int = 255
     seed: int = 42
     eval_metric: str = "rmse"
     patience: int | None = None
 
     def __post_init__(self):
-        _require_choice("eval_metric", self.eval_metric, ("rmse", "mae"))
+        super().__post_init__()
+        require_choice("eval_metric", self.eval_metric, ("rmse", "mae"))
 
 
 @dataclass(frozen=True)
-class ForestSettings:
+class ForestSettings(TreeSettings):
     trees: int = 100
     max_depth: int = 8
     min_leaf_rows: int = 2
     max_bins: int = 32
     seed: int = 42
+    bootstrap: bool = True
 
 
 @dataclass(frozen=True)
 class ModelSettings:
+    """``training_partitions`` is how many tasks a training table of medium size is spread over.
+
+    Random draws follow the partitions. That is why it is a setting and not the number of cores:
+    the same settings and rows give the same trees on any cluster.
+    """
+
     boosting: BoostingSettings = BoostingSettings()
     forest: ForestSettings = ForestSettings()
     fit_intercept: bool = True
+    training_partitions: int = 8
+
+    def __post_init__(self):
+        _require_counts(self, "training_partitions")
 
 
 @dataclass(frozen=True)
@@ -97,8 +149,8 @@ class ForecastSettings:
         for name in ("market_size", "trend_threshold"):
             if not is_usable_limit(value := getattr(self, name)):
                 raise SettingsError(f"{name} must be a number of at least 0, not {value!r}")
-        _require_choice("scaling", self.scaling, SCALERS)
-        _require_choice("growth_basis", self.growth_basis, GROWTH_BASES)
+        require_choice("scaling", self.scaling, SCALERS)
+        require_choice("growth_basis", self.growth_basis, GROWTH_BASES)
 
     @classmethod
     def from_mapping(cls, values: Mapping[str, Any]) -> ForecastSettings:
@@ -125,17 +177,15 @@ class ForecastSettings:
                     BoostingSettings(**values.get("boosted_trees", {})),
                     ForestSettings(**values.get("random_forest", {})),
                     **values.get("linear_regression", {}),
+                    training_partitions=values.get(
+                        "training_partitions", ModelSettings.training_partitions
+                    ),
                 ),
             )
         except (TypeError, ValueError) as error:
             raise SettingsError(str(error)) from error
 
 
-def is_usable_limit(value: Any) -> bool:
-    """Whether ``value`` can serve as a market size or trend threshold. NaN cannot."""
-    return isinstance(value, Real) and value >= 0
-
-
 def parse_month(text: Any) -> dt.date:
     """The first day of a month that is written as ``YYYY-MM``."""
     if not (isinstance(text, str) and re.fullmatch(r"(?!0000)[0-9]{4}-(0[1-9]|1[0-2])", text)):

@@ -2,6 +2,8 @@
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
+from pyspark.ml.regression import RandomForestRegressor
 
 from cargomix.models import diagnostics, explanation
 from cargomix.models.base import MODEL_NAMES, TrainingSet
@@ -183,7 +185,7 @@ def test_native_importance_stays_when_shapley_values_fail(comparison, monkeypatc
 def test_the_boosting_curve_ends_at_the_models_own_errors(comparison):
     rmse = {row.split: row.rmse for row in comparison.metrics if row.model == "boosted_trees"}
     assert [point.round_no for point in comparison.boosting_curve] == [1, 2, 3, 4, 5]
-    assert comparison.boosting_curve[-1][1:3] == pytest.approx((rmse["train"], rmse["validation"]))
+    assert comparison.boosting_curve[-1].validation_error == pytest.approx(rmse["validation"])
 
 
 @pytest.mark.parametrize("name", MODEL_NAMES)
@@ -217,9 +219,12 @@ def test_stopping_rounds(errors, patience, expected):
     assert stopping_rounds(errors, patience) == expected
 
 
-def test_early_stopping_keeps_the_model_of_the_best_round(steps):
+def test_early_stopping_trains_each_round_once_and_keeps_the_best(steps, monkeypatch):
+    fits, fit = [], RandomForestRegressor.fit
+    monkeypatch.setattr(RandomForestRegressor, "fit", lambda *call: fits.append(call) or fit(*call))
     settings = BoostingSettings(trees=60, learning_rate=1.0, max_depth=1, patience=2)
     model, curve = TreeTrainer(steps).boosted_trees(settings)
+    assert len(fits) == len(curve) < 60
     (best,) = (point for point in curve if point.is_best)
     assert 2 < best.round_no == len(curve) - 2
     validation = steps.rows("validation")
@@ -227,10 +232,37 @@ def test_early_stopping_keeps_the_model_of_the_best_round(steps):
     assert np.sqrt(np.mean(errors**2)) == pytest.approx(best.validation_error)
 
 
-def test_boosting_can_track_the_absolute_error(steps):
-    model, curve = TreeTrainer(steps).boosted_trees(BoostingSettings(2, eval_metric="mae"))
+@pytest.mark.parametrize("patience", [None, 5])
+def test_boosting_can_track_the_absolute_error(steps, patience):
+    settings = BoostingSettings(2, eval_metric="mae", patience=patience)
+    model, curve = TreeTrainer(steps).boosted_trees(settings)
     train, validation = evaluate(steps.table, "y", {"boosted": model})
-    assert curve[-1][1:3] == pytest.approx((train.mae, validation.mae))
+    assert curve[-1][1:3] == pytest.approx((patience and train.mae, validation.mae))
+
+
+def test_early_stopping_shrinks_its_first_tree_too(steps):
+    curve = TreeTrainer(steps).boosted_trees(BoostingSettings(1, patience=5)).curve
+    assert 0.9 <= curve[0].train_error / np.std(values(steps.rows("train"), "y")) < 1
+
+
+def test_the_number_of_cores_does_not_change_a_forest(spark, monkeypatch):
+    table = spark.range(8000).selectExpr(
+        "id", "id % 97 AS a", "id % 13d AS y", "date '2024-01-01' AS date", "'train' AS split"
+    )
+    data, forests = TrainingSet(table, "y", ["a"]), []
+    for cores in (1, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        forests.append(TreeTrainer(data).random_forest(ForestSettings(3, max_depth=2)))
+    assert forests[0].ensemble().nodes == forests[1].ensemble().nodes
+
+
+def test_subsampling_and_least_gain_reach_the_learners(steps):
+    options = {"max_depth": 1, "row_fraction": 0.5, "feature_fraction": 0.4, "min_gain": 0.25}
+    trainer = TreeTrainer(steps)
+    boosted = trainer.boosted_trees(BoostingSettings(1, **options)).model
+    for model in (boosted.model, trainer.random_forest(ForestSettings(1, **options)).model):
+        assert (model.getSubsamplingRate(), model.getFeatureSubsetStrategy()) == (0.5, "0.4")
+        assert model.getMinInfoGain() == 0.25
 
 
 def test_without_validation_rows_boosting_runs_to_the_end(steps):
