@@ -9,6 +9,7 @@ from cargomix.columns import LABEL, PANEL_KEY, SERIES
 from cargomix.jobs.forecast import build_features
 from cargomix.models.base import TrainingSet
 from cargomix.models.comparison import LAST_SHARE, compare
+from cargomix.models.intervals import COVERAGE, add_intervals
 from cargomix.models.least_squares import fit_least_squares
 from cargomix.models.storage import Forecaster
 from cargomix.operators.feature_panel import FeaturePanel
@@ -64,6 +65,29 @@ def forecast_next_month(
     return _publish(mark_leaders(named, "pred_share"), output_path)
 
 
+def forecast_with_intervals(
+    rollup: DataFrame, settings: ForecastSettings, coverage: float = COVERAGE
+) -> DataFrame:
+    """The best next-month model's predictions with ranges that aim at ``coverage``.
+
+    Rows are dated by the month that they predict. Besides the ``forecast`` itself, the ``split``
+    tells the validation rows that set the ranges from the test rows that check them.
+    """
+    panel = build_features(rollup, settings)
+    scaler, data = _prepare(panel, settings)
+    comparison = compare(data, settings.models, LAST_SHARE)
+    held_out = data.rows("validation", "test").withColumn("date", F.col("label_date"))
+    if comparison.models:
+        ahead = _predict(panel, Forecaster(scaler, comparison.best))
+        scored = comparison.best.score(held_out, "pred_share").unionByName(
+            ahead.withColumn("split", F.lit("forecast")), allowMissingColumns=True
+        )
+    else:
+        scored = without_rows(held_out, pred_share="double")
+    named = scored.select(*PANEL_KEY, "split", comparison.winner(), NEXT_MONTH_LABEL, "pred_share")
+    return add_intervals(named, NEXT_MONTH_LABEL, coverage)
+
+
 def train_forecaster(rollup: DataFrame, settings: ForecastSettings) -> Forecaster | None:
     """Fit the scaler and least squares on every month that has a following one, if any has."""
     scaler, data = _prepare(build_features(rollup, settings), settings)
