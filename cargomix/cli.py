@@ -1,25 +1,25 @@
 """Product shares, trends and forecasts for cargo routes."""
 
 import argparse
-import json
 import logging
-import tomllib
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from importlib import import_module
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cargomix.jobs import next_month
+from cargomix.jobs import configured_runs, next_month
 from cargomix.jobs.deliveries import TrendStore
 from cargomix.jobs.forecast import run_forecast
 from cargomix.jobs.intake import FileInput
+from cargomix.jobs.settings_file import FileRun, parse_settings
 from cargomix.jobs.trends import publish_trends
 from cargomix.models.storage import load_forecaster, save_forecaster
 from cargomix.operators.shares import MARKET_SIZE, TREND_THRESHOLD
 from cargomix.session import build_session
-from cargomix.settings import SETTING_NAMES, ForecastSettings, SettingsError
+from cargomix.settings import ForecastSettings, SettingsError
 from cargomix.sources.folders import Folder
 from cargomix.sources.market_files import MarketFiles
 from cargomix.sources.outputs import write_parquet
@@ -32,15 +32,7 @@ log = logging.getLogger(__name__)
 
 def load_settings(path: str) -> ForecastSettings:
     """Read forecast settings from a TOML, JSON or, if PyYAML is installed, YAML file."""
-    file = Path(path)
-    if file.suffix in (".yml", ".yaml"):
-        parse = import_module("yaml").safe_load
-    else:
-        parse = json.loads if file.suffix == ".json" else tomllib.loads
-    values = parse(file.read_text(encoding="utf-8"))
-    if unknown := sorted(set(values) - set(SETTING_NAMES)):
-        log.warning("%s has settings that are ignored: %s", path, ", ".join(unknown))
-    return ForecastSettings.from_mapping(values)
+    return ForecastSettings.from_mapping(parse_settings(Path(path).read_text("utf-8"), path))
 
 
 def _settings_argument(path: str) -> ForecastSettings:
@@ -77,9 +69,28 @@ def _trends(spark: SparkSession, args: argparse.Namespace) -> bool:
     return not publish_trends(spark, _files(args), args.output, *limits).isEmpty()
 
 
+def _run(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Publish the forecast and report that a settings file describes, input and output included."""
+    try:
+        run = FileRun.load(spark, args.file)
+    except SettingsError as error:
+        log.error("%s", error)
+        return False
+    return not run.carry_out().is_empty
+
+
+def _runs(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Publish the forecast of every run in a table of settings, and fail if one gives nothing."""
+    runs = configured_runs.validate_runs(spark.read.parquet(args.table))
+    files = _files(args)
+    sources = {"local": files, "gcs": replace(files, path=args.input_uri or args.input)}
+    forecasts = configured_runs.carry_out(runs, sources, Folder(spark, args.output))
+    return all(run in forecasts and not forecasts[run].is_empty for run in runs)
+
+
 def _forecast(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Publish each route's predicted leader for the target month as CSV."""
-    forecast = run_forecast(spark, _files(args), args.output, args.settings)
+    """Publish each route's predicted leader, or all its products, for the target month as CSV."""
+    forecast = run_forecast(spark, _files(args), args.output, args.settings, args.all_products)
     if args.report and not forecast.is_empty:
         forecast.publish_report(args.report)
     return not forecast.is_empty
@@ -134,10 +145,14 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 _OPTIONS: dict[str, dict[str, Any]] = {
     "query": {"type": _query_argument, "help": "module and name, such as reports.service_gaps"},
+    "file": {"help": "path or URI of a TOML, JSON or YAML settings file"},
+    "table": {"help": "Parquet table with one row of settings for each run"},
+    "--input-uri": {"help": "where runs with the source gcs read, if not at --input"},
+    "--all-products": {"action": "store_true", "help": "publish every product, not only leaders"},
     "--input": {"required": True, "help": "path or URI to read"},
     "--output": {"required": True, "help": "folder for the CSV; an earlier output is replaced"},
     "--settings": {"required": True, "type": _settings_argument, "help": "TOML, JSON or YAML file"},
-    "--report": {"help": "folder for the metrics and feature importance"},
+    "--report": {"help": "folder for the metrics, feature importances and boosting curve"},
     "--quarantine": {"help": "folder for malformed lines"},
     "--strict": {"action": "store_true", "help": "fail on a malformed line"},
     "--date-format": {"help": "pattern of dates that are not in ISO form, such as dd/MM/yyyy"},
@@ -158,7 +173,9 @@ _LIMITS = ("--market-size", "--trend-threshold")
 _COMMANDS = {
     "validate": (_validate, "--input", "--date-format", "--rows"),
     "trends": (_trends, *_FILES, *_LIMITS, "--output"),
-    "forecast": (_forecast, *_FILES, "--settings", "--output", "--report"),
+    "run": (_run, "file"),
+    "runs": (_runs, "table", *_FILES, "--input-uri", "--output"),
+    "forecast": (_forecast, *_FILES, "--settings", "--output", "--all-products", "--report"),
     "next-month": (_next_month, *_FILES, "--settings", "--output"),
     "train": (_train, *_FILES, "--settings", "--model"),
     "score": (_score, *_FILES, "--settings", "--model", "--output"),

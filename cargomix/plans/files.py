@@ -8,7 +8,6 @@ from cargomix.sources.line_archive import open_archive
 from cargomix.sources.market_files import MarketFiles
 from cargomix.sources.outputs import write_parquet
 from cargomix.sources.tables import read_table
-from cargomix.workspace import new_folder
 
 
 def _files(spark: SparkSession, data_dir: str) -> MarketFiles:
@@ -20,9 +19,12 @@ def read_market_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _files(spark, data_dir).rows()
 
 
-def quarantine_market_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_market_lines(
+    spark: SparkSession, data_dir: str, output_path: str | None = None
+) -> DataFrame:
     """Write each unusable line and its reason to a quarantine folder, and return that."""
-    return write_parquet(_files(spark, data_dir).malformed(), new_folder(spark, "quarantine").path)
+    output_path = output_path or inputs.default_output(spark, data_dir, "malformed_lines")
+    return write_parquet(_files(spark, data_dir).malformed(), output_path)
 
 
 def validate_market_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +32,9 @@ def validate_market_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _files(spark, data_dir).report()
 
 
-def share_trends_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def share_trends_from_files(
+    spark: SparkSession, data_dir: str, output_path: str | None = None
+) -> DataFrame:
     """Run the trend job and return the CSV that it published."""
-    source = inputs.extracts(spark, data_dir)
-    return publish_trends(spark, source, new_folder(spark, "trends").path)
+    output_path = output_path or inputs.default_output(spark, data_dir, "share_trends")
+    return publish_trends(spark, inputs.extracts(spark, data_dir, output_path), output_path)

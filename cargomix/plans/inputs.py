@@ -1,5 +1,7 @@
 """The steps from a folder of tables that many queries start with."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cargomix.jobs.intake import FileInput
@@ -8,9 +10,10 @@ from cargomix.operators.scaling import DomainScaler
 from cargomix.operators.shares import share_panel, trend_panel
 from cargomix.operators.training_tables import model_input
 from cargomix.settings import ForecastSettings
+from cargomix.sources.folders import Folder
 from cargomix.sources.line_archive import restore_files
 from cargomix.sources.tables import read_table
-from cargomix.workspace import new_folder
+from cargomix.workspace import shared_folder
 
 # The regular monthly run, whose split dates and target month the queries use.
 MONTHLY_RUN = ForecastSettings(scaling="domain")
@@ -25,10 +28,17 @@ def all_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "shipments", "next_shipments")
 
 
-def extracts(spark: SparkSession, data_dir: str) -> FileInput:
-    """The archived market extracts as text files, with a new folder for their malformed lines."""
+def default_output(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a query publishes unless told otherwise: the same place whenever its input is."""
+    source = Folder(spark, str(data_dir)).uri()
+    tag = f"{source.rpartition('/')[2]}-{hashlib.sha256(source.encode()).hexdigest()[:8]}"
+    return (shared_folder(spark) / "cargomix-output" / tag / name).path
+
+
+def extracts(spark: SparkSession, data_dir: str, output_path: str) -> FileInput:
+    """The archived market extracts as text files. Malformed lines go beside ``output_path``."""
     restored = restore_files(read_table(spark, data_dir, "market_lines"))
-    return FileInput(restored.path, new_folder(spark, "quarantine").path)
+    return FileInput(restored.path, f"{output_path.rstrip('/')}-quarantine")
 
 
 def shares(spark: SparkSession, data_dir: str) -> DataFrame:

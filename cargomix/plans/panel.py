@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cargomix.columns import MARKET_COLUMNS, WEIGHT_SHARE_COLUMNS
+from cargomix.columns import ACTUAL_WEIGHT, MARKET_COLUMNS, PANEL_KEY, WEIGHT_SHARE_COLUMNS
 from cargomix.jobs.configured_runs import settings_rows
-from cargomix.operators import audits
+from cargomix.operators import audits, screening
 from cargomix.operators.cleaning import clean, roll_up
 from cargomix.operators.shares import add_trends, fill_vanished_products, trend_panel
 from cargomix.plans import inputs
 from cargomix.settings import is_usable_limit
 from cargomix.sources.order_warehouse import order_shipments
+from cargomix.sources.outputs import write_parquet
 from cargomix.sources.tables import read_table
 
 # Order lines count pieces, so their markets are far smaller than those measured in kilos.
@@ -57,6 +58,17 @@ def repeated_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.repeat_distortion(inputs.shipments(spark, data_dir))
 
 
+def screen_implausible_shipments(
+    spark: SparkSession, data_dir: str, output_path: str | None = None
+) -> DataFrame:
+    """Quarantine shipments with an implausible revenue per kilo, and show how they move shares."""
+    output_path = output_path or inputs.default_output(spark, data_dir, "implausible_shipments")
+    marked = screening.mark_suspects(inputs.shipments(spark, data_dir))
+    suspects = write_parquet(marked.where("is_suspect").drop("is_suspect"), output_path)
+    figures = ACTUAL_WEIGHT, "revenue_per_kg", "median_yield", "weight_share", "screened_share"
+    return screening.with_distortion(suspects, marked).select("shipment_id", *PANEL_KEY, *figures)
+
+
 def product_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The misspelt product names that split a product's share, and how much cargo they hold."""
     return audits.spelling_variants(inputs.shares(spark, data_dir))

@@ -103,3 +103,22 @@ FROM ({_USABLE_RUNS})
 LEFT JOIN ({with_trends(_PANEL_PER_RUN, "trend_threshold", f"run_name, product, {ROUTE}")})
     USING (run_name)
 GROUP BY run_name"""
+
+_SCREENED = f"""
+SELECT *, coalesce(count(revenue_per_kg) OVER series >= 5
+    AND round(revenue_per_kg / median(revenue_per_kg) OVER series, 9) NOT BETWEEN 2e-1 AND 5, false)
+    AS is_suspect, median(revenue_per_kg) OVER series AS median_yield
+FROM (
+    SELECT *, if(benchmark_actual_weight > 0 AND benchmark_revenue > 0,
+        CAST(benchmark_revenue AS DOUBLE) / benchmark_actual_weight, NULL) AS revenue_per_kg
+    FROM ({cleaned()}))
+WINDOW series AS (PARTITION BY product, {ROUTE})"""
+
+SCREEN_IMPLAUSIBLE_SHIPMENTS = f"""
+WITH screened AS ({_SCREENED})
+SELECT shipment_id, {KEY}, screened.benchmark_actual_weight, revenue_per_kg, median_yield,
+    whole.weight_share, kept.weight_share AS screened_share
+FROM screened
+LEFT JOIN ({shares()}) whole USING ({KEY})
+LEFT JOIN ({shares("SELECT * FROM screened WHERE NOT is_suspect")}) kept USING ({KEY})
+WHERE is_suspect"""

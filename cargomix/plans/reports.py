@@ -6,10 +6,12 @@ from cargomix.columns import PANEL_KEY
 from cargomix.mixes.clusters import cluster_routes
 from cargomix.mixes.neighbours import nearest_routes
 from cargomix.mixes.vectors import route_mixes
+from cargomix.models.smoothing import forecast_volumes
 from cargomix.operators import network_reports, trend_reports
 from cargomix.operators.cleaning import roll_up
 from cargomix.operators.peers import add_peer_features, add_size_quartiles
-from cargomix.operators.shares import in_month, store_panel
+from cargomix.operators.share_shift import decompose_shifts
+from cargomix.operators.shares import store_latest_month
 from cargomix.plans import inputs
 from cargomix.sources.tables import read_table
 
@@ -18,16 +20,15 @@ _SHARES = (*PANEL_KEY, "total_weight", "weight_share")
 
 def strong_routes_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's ten best markets today, measured against routes of the same size."""
-    panel, span = store_panel(inputs.trends(spark, data_dir).select(*_SHARES, "product_trend"))
-    latest = add_peer_features(in_month(panel, span.latest), span.rows)
-    return network_reports.strongest_routes(latest)
+    panel = inputs.trends(spark, data_dir).select(*_SHARES, "product_trend")
+    latest, span = store_latest_month(panel)
+    return network_reports.strongest_routes(add_peer_features(latest, span.rows))
 
 
 def service_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each route, three products that it does not carry although similar routes do."""
-    panel, span = store_panel(inputs.shares(spark, data_dir).select(*_SHARES))
-    latest = add_size_quartiles(in_month(panel, span.latest), span.rows)
-    return network_reports.missing_products(latest)
+    latest, span = store_latest_month(inputs.shares(spark, data_dir).select(*_SHARES))
+    return network_reports.missing_products(add_size_quartiles(latest, span.rows))
 
 
 def rising_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +77,16 @@ def corridor_product_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return network_reports.corridor_shares(inputs.shares(spark, data_dir), cities)
 
 
+def network_share_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a product's network share moved on its routes, between them, or with new ones."""
+    return decompose_shifts(inputs.shares(spark, data_dir))
+
+
+def route_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kilos that each route will carry next month, which the predicted shares divide up."""
+    return forecast_volumes(roll_up(inputs.shipments(spark, data_dir)))
+
+
 def similar_routes_by_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five routes whose cargo is most like each route's own."""
     return nearest_routes(route_mixes(inputs.shares(spark, data_dir)))

@@ -1,7 +1,16 @@
 """DuckDB SQL that states the results of ``cargomix.plans.reports``."""
 
 from cargomix.plans.features_sql import FEATURE_PANEL, ROUTE_GROWTH_SIX_MONTHS
-from cargomix.plans.inputs_sql import MARKET, ROUTE, latest, rollup, shares, trends, with_next_month
+from cargomix.plans.inputs_sql import (
+    MARKET,
+    ROUTE,
+    latest,
+    month_after,
+    rollup,
+    shares,
+    trends,
+    with_next_month,
+)
 
 STRONG_ROUTES_BY_PRODUCT = f"""
 SELECT product, CAST(row_number() OVER (
@@ -131,3 +140,52 @@ WITH corridors AS (
 SELECT *, actual_weight / sum(actual_weight) OVER (
     PARTITION BY origin_region, destination_region, date) AS corridor_share
 FROM corridors"""
+
+NETWORK_SHARE_SHIFT = f"""
+WITH panel AS ({shares()}),
+routes AS (
+    SELECT {MARKET}, total_weight / sum(total_weight) OVER (PARTITION BY date) AS w1
+    FROM (SELECT DISTINCT {MARKET}, total_weight FROM panel)),
+pairs AS (
+    SELECT product, date, coalesce(s0, 0) AS s0, coalesce(weight_share, 0) AS s1, w0, w1
+    FROM panel
+    FULL JOIN (
+        SELECT product, {ROUTE}, {month_after("date")} AS date, weight_share AS s0 FROM panel)
+        USING (product, {MARKET})
+    LEFT JOIN routes USING ({MARKET})
+    LEFT JOIN (SELECT {ROUTE}, {month_after("date")} AS date, w1 AS w0 FROM routes)
+        USING ({MARKET})),
+sums AS (
+    SELECT product, date, sum(w0 * s0) AS previous_share, sum(w1 * s1) AS network_share,
+        sum((s1 - s0) * (w0 + w1) / 2) AS within_effect,
+        sum((w1 - w0) * (s0 + s1) / 2) AS mix_effect,
+        sum(w1 * s1) FILTER (w0 IS NULL) AS entry_effect,
+        -sum(w0 * s0) FILTER (w1 IS NULL) AS exit_effect
+    FROM pairs
+    WHERE date IN (SELECT date FROM panel) AND date IN (SELECT {month_after("date")} FROM panel)
+    GROUP BY ALL)
+SELECT product, date,
+    if(abs(COLUMNS('_(share|effect)')) >= 1e-12, COLUMNS('_(share|effect)'), 0)
+FROM sums"""
+
+ROUTE_VOLUME_FORECAST = f"""
+WITH RECURSIVE totals AS (
+    SELECT {MARKET}, sum(benchmark_actual_weight) AS weight FROM ({rollup()}) GROUP BY ALL),
+steps AS (
+    SELECT {ROUTE}, min(date) AS date, CAST(1 AS BIGINT) AS months, tenths / 10 AS alpha,
+        arg_min(weight, date) AS weight, arg_min(weight, date) AS level, 0e0 AS squares
+    FROM totals, range(1, 11) rates(tenths)
+    GROUP BY {ROUTE}, tenths HAVING max(totals.weight) > 25000
+    UNION ALL
+    SELECT {ROUTE}, date, months + 1, alpha, coalesce(totals.weight, 0) AS next_weight,
+        level + alpha * (next_weight - level), squares + (next_weight - level) ** 2
+    FROM (SELECT * REPLACE ({month_after("date")} AS date) FROM steps)
+    LEFT JOIN totals USING ({MARKET}) WHERE date <= (SELECT max(date) FROM totals)),
+fits AS (
+    SELECT *, sqrt(squares / nullif(months - 1, 0)) AS rmse,
+        squares <= min(squares) OVER (PARTITION BY {ROUTE}) * (1 + 1e-9) AS ties
+    FROM steps WHERE date = (SELECT max(date) FROM totals))
+SELECT {ROUTE}, {month_after("date")} AS date, months, weight AS latest_weight,
+    max(alpha) FILTER (ties) AS alpha, arg_max(level, alpha) FILTER (ties) AS pred_weight,
+    arg_max(rmse, alpha) FILTER (ties) AS rmse, arg_max(rmse, alpha) AS last_value_rmse
+FROM fits GROUP BY ALL"""

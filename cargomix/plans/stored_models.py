@@ -14,6 +14,7 @@ from cargomix.operators import forecast_reports
 from cargomix.operators.cleaning import shipped_in
 from cargomix.operators.ranking import leaders
 from cargomix.operators.shares import share_panel
+from cargomix.operators.vintages import Vintages
 from cargomix.plans import inputs
 from cargomix.plans.inputs import MONTHLY_RUN
 from cargomix.small_tables import small_table
@@ -104,6 +105,14 @@ def forecast_vs_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_reports.forecast_accuracy(forecasts, actuals)
 
 
+def point_in_time_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the boosted trees would have predicted at each month's close, and what came of it."""
+    vintages = Vintages(inputs.shipments(spark, data_dir))
+    scored = _trees(spark, data_dir)[BOOSTED_TREES].score(vintages.future_rows(), "pred_share")
+    forecasts = scored.select(*PANEL_KEY, LABEL, "pred_share")
+    return vintages.with_outcomes(forecasts.withColumnRenamed(LABEL, "known_share"))
+
+
 def naive_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly errors of four forecasts that need no model, as the bar for those that do."""
     return forecast_reports.naive_errors(inputs.features(spark, data_dir).rows)

@@ -1,11 +1,15 @@
-"""Deliveries and corrections, applied to tables in a new folder below the cluster's shared one."""
+"""Deliveries and corrections, applied to stored tables.
+
+A store skips the deliveries that it has by name, so without a ``store_path`` each call starts a
+new one below the cluster's shared folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cargomix.columns import MARKET_COLUMNS
 from cargomix.jobs.deliveries import RollupStore, TrendStore
 from cargomix.operators.revisions import apply_revisions, restated_shares
 from cargomix.plans import inputs
+from cargomix.sources.folders import Folder
 from cargomix.sources.outputs import write_parquet
 from cargomix.sources.tables import read_table
 from cargomix.workspace import new_folder
@@ -13,24 +17,31 @@ from cargomix.workspace import new_folder
 _DELIVERIES = ("shipments", "next_shipments")
 
 
-def merge_next_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_next_delivery(
+    spark: SparkSession, data_dir: str, store_path: str | None = None
+) -> DataFrame:
     """The stored roll-up after the next delivery was merged in, with what that did to each row."""
-    store = RollupStore(new_folder(spark, "rollup"))
+    store = RollupStore(Folder(spark, store_path) if store_path else new_folder(spark, "rollup"))
     for delivery in _DELIVERIES:
         store.merge(delivery, read_table(spark, data_dir, delivery))
     return store.with_changes(_DELIVERIES[-1])
 
 
-def refresh_share_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_share_trends(
+    spark: SparkSession, data_dir: str, store_path: str | None = None
+) -> DataFrame:
     """What the next delivery, with its late rows, changed in the stored trend table."""
-    store = TrendStore(new_folder(spark, "trends"))
+    store = TrendStore(Folder(spark, store_path) if store_path else new_folder(spark, "trends"))
     for delivery in _DELIVERIES:
         store.apply(delivery, read_table(spark, data_dir, delivery))
     return store.change_log(_DELIVERIES[-1])
 
 
-def apply_shipment_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_shipment_revisions(
+    spark: SparkSession, data_dir: str, output_path: str | None = None
+) -> DataFrame:
     """Write the corrected history, and return its weight shares beside the earlier ones."""
-    history = inputs.shipments(spark, data_dir).select("shipment_id", *MARKET_COLUMNS)
+    output_path = output_path or inputs.default_output(spark, data_dir, "revised_shipments")
+    history = inputs.shipments(spark, data_dir)
     revised = apply_revisions(history, read_table(spark, data_dir, "shipment_revisions"))
-    return restated_shares(history, write_parquet(revised, new_folder(spark, "revised").path))
+    return restated_shares(history, write_parquet(revised, output_path))

@@ -12,9 +12,12 @@ from pyspark.errors import AnalysisException
 from cargomix import cli
 from cargomix.jobs import configured_runs
 from cargomix.jobs.configured_runs import ConfiguredRun
+from cargomix.jobs.deliveries import TrendStore
 from cargomix.jobs.forecast import FORECAST_COLUMNS, run_forecast
 from cargomix.jobs.intake import FileInput
+from cargomix.jobs.settings_file import FileRun
 from cargomix.jobs.trends import publish_trends
+from cargomix.plans import forecasts, inputs
 from cargomix.plans.inputs import MONTHLY_RUN
 from cargomix.settings import (
     BoostingSettings,
@@ -81,13 +84,49 @@ def test_the_forecast_command_runs_every_stage(spark, extracts, tmp_path, caplog
     assert values(spark.read.parquet(str(quarantine)), "reason") == ["bad_date"]
     (summary,) = published(tmp_path / "summary")
     assert (summary["models_compared"], summary["best_model"]) == ("3", "linear_regression")
-    assert [len(published(tmp_path / name)) for name in ("metrics", "importance")] == [9, 52]
+    sizes = [len(published(tmp_path / name)) for name in ("metrics", "importance", "rounds")]
+    assert sizes == [9, 4 * 26, 2]
     for reported in (
         "validation: 36 rows", "random_forest on test", "selected linear", "(shapley)"
     ):
         assert reported in caplog.text
 
 
+def test_one_settings_file_drives_a_run_and_a_rerun_replaces_it(spark, extracts, tmp_path):
+    file, output = tmp_path / "run.toml", tmp_path / "out"
+    by_uri = f'input_uri = "{Path(extracts).as_uri()}"\npublish = "all_products"'
+    for source, rows in ((by_uri, 36), (f'data_source = "Local"\ninput_path = "{extracts}"', 6)):
+        file.write_text(f'{source}\noutput_path = "{output}"{SETTINGS}')
+        assert command("run", file) == 0
+        counts = (row for row in published(output / "report") if row["measure"] == "forecast_rows")
+        assert sum(float(row["value"]) for row in counts) == rows
+        assert len(published(output / "forecast")) == rows
+
+
+@pytest.mark.parametrize(
+    "places",
+    [
+        'input_uri = "in"',
+        'input_path = "in"\noutput_path = "out"',
+        'input_uri = "in"\noutput_path = "out"\ndata_source = "tape"',
+        'input_uri = "in"\noutput_path = "out"\npublish = "losers"',
+        "no setting at all",
+    ],
+)
+def test_a_settings_file_without_usable_places_is_refused(spark, tmp_path, places):
+    (tmp_path / "run.toml").write_text(places + SETTINGS)
+    with pytest.raises(SettingsError):
+        FileRun.load(spark, str(tmp_path / "run.toml"))
+    assert command("run", tmp_path / "run.toml") == 1
+
+
+def test_the_monthly_rerun_replaces_the_monthly_runs_output(spark, data_dir):
+    output = Path(inputs.default_output(spark, data_dir, "route_leaders"))
+    for query in (forecasts.forecast_route_leaders, forecasts.forecast_monthly_rerun):
+        leaders = query(spark, data_dir, TINY_MODELS)
+        assert [row["date"] for row in published(output)] == values(leaders, "date")
+
+
 def test_the_next_month_command_marks_each_routes_leader(spark, extracts, tmp_path):
     (tmp_path / "run.toml").write_text(SETTINGS)
     places = "--input", extracts, "--output", tmp_path / "out"
@@ -120,7 +159,7 @@ def test_the_trend_command_reads_other_date_formats_and_can_be_strict(spark, tmp
     assert [row["date"] for row in published(tmp_path / "out")] == ["2024-03"]
 
 
-def test_table_commands(spark, tmp_path):
+def test_table_commands(spark, folder, tmp_path):
     table = tmp_path / "shipments.parquet"
     feed(spark, [shipment("A", "A-B", "2024-01", 300)]).write.parquet(str(table))
     small = "--input", table, "--market-size", 100
@@ -129,10 +168,9 @@ def test_table_commands(spark, tmp_path):
     assert command(
         "query", "panel.monthly_rollup", "--input", tmp_path, "--save", tmp_path / "q"
     ) == 0
-    for result in ("batch/panel/*", "stream/panel/*", "q"):
-        assert values(
-            spark.read.parquet(str(tmp_path / result)), "benchmark_actual_weight"
-        ) == [300]
+    stores = (TrendStore(folder / name).read() for name in ("batch", "stream"))
+    for result in (*stores, spark.read.parquet(str(tmp_path / "q"))):
+        assert values(result, "benchmark_actual_weight") == [300]
     with pytest.raises(SystemExit):
         command("query", "panel.nothing", "--input", tmp_path)
 
@@ -211,6 +249,9 @@ def test_an_unreadable_source_fails_only_after_the_other_runs_have_published(
         {"train_end": "2025-06-30"},
         {"boosted_trees": {"leaves": 31}},
         {"boosted_trees": {"eval_metric": "auc"}},
+        {"boosted_trees": {"row_fraction": 0}},
+        {"random_forest": {"trees": 0}},
+        {"random_forest": {"min_gain": -1}},
     ],
 )
 def test_unusable_settings_are_refused(mistake):

@@ -1,11 +1,15 @@
 """The model queries that SQL cannot state, against NumPy, brute force and held-out accuracy."""
 
+import math
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from cargomix.columns import MODEL_FEATURES, PANEL_KEY, ROUTE, SERIES
 from cargomix.models.ensemble import Node
+from cargomix.models.trees import TreeTrainer
 from cargomix.plans import (
     features_sql,
     forecasts,
@@ -35,6 +39,12 @@ def december(unscaled):
     return unscaled[unscaled.date.astype(str) == "2024-12-01"]
 
 
+@pytest.fixture(scope="module")
+def replayed(spark, data_dir):
+    rows = frame(stored_models.point_in_time_forecasts(spark, data_dir))
+    return rows.set_index(list(SERIES)).sort_index()
+
+
 @pytest.fixture(scope="module")
 def next_month(data_dir):
     return run_sql(data_dir, features_sql.NEXT_MONTH_TRAINING_TABLE).to_pandas()
@@ -134,6 +144,89 @@ def test_the_learning_curve_ends_fifty_rounds_after_its_best(spark, data_dir, mo
     assert set(curve.validation_samples) == {len(labels)}
 
 
+class Asked(Exception):
+    """Ends a fit as soon as a test has seen what it was asked for."""
+
+
+def test_queries_ask_for_the_full_number_of_trees(spark, data_dir, monkeypatch):
+    learners = {}
+
+    def refuse(learner, rows):
+        learners[type(learner)] = learner
+        raise Asked
+
+    for kind in (GBTRegressor, RandomForestRegressor):
+        monkeypatch.setattr(kind, "fit", refuse)
+    with pytest.raises(Asked):
+        training.compare_models(spark, data_dir)
+    boosting, forest = learners[GBTRegressor], learners[RandomForestRegressor]
+    assert (boosting.getMaxIter(), boosting.getMaxDepth(), boosting.getMaxBins()) == (200, 6, 255)
+    assert (forest.getNumTrees(), forest.getMaxDepth()) == (100, 8)
+
+
+def test_early_stopping_waits_fifty_of_two_hundred_rounds(spark, data_dir, monkeypatch):
+    def refuse(trainer, settings):
+        raise Asked(settings.patience, settings.trees)
+
+    monkeypatch.setattr(TreeTrainer, "boosted_trees", refuse)
+    with pytest.raises(Asked) as asked:
+        training.boosting_early_stopping(spark, data_dir)
+    assert asked.value.args == (50, 200)
+
+
+def test_ranges_are_set_by_the_validation_errors(spark, data_dir, models, next_month, unscaled):
+    rows = frame(forecasts.next_month_share_intervals(spark, data_dir, models))
+    sizes = {
+        **next_month.split.value_counts(), "forecast": sum(unscaled.date == unscaled.date.max())
+    }
+    assert {**rows.split.value_counts(), "train": sizes["train"]} == sizes
+    assert not rows.duplicated(list(PANEL_KEY)).any()
+    errors = (rows.next_share - rows.pred_share).abs()
+    place = math.ceil(9 * (sizes["validation"] + 1) / 10)
+    half_width = sorted(errors[rows.split == "validation"])[place - 1]
+    np.testing.assert_array_equal(rows.lower_share, rows.pred_share - half_width)
+    np.testing.assert_array_equal(rows.upper_share, rows.pred_share + half_width)
+    np.testing.assert_allclose(
+        rows.test_coverage, np.mean(errors[rows.split == "test"] <= half_width)
+    )
+    assert rows.next_share.isna().equals(rows.split == "forecast")
+
+
+def test_the_run_report_has_every_model_round_and_product(spark, data_dir, models, tmp_path):
+    report = frame(forecasts.settings_file_run_report(spark, data_dir, models, str(tmp_path)))
+    value = report.set_index(["model", "measure", "item"], verify_integrity=True).value
+    counts = report.measure.value_counts()
+    assert counts[["rmse", "native_importance", "shapley_importance"]].tolist() == [9, 78, 26]
+    last_round = value["boosted_trees", "round_rmse", str(models.boosting.trees)]
+    assert last_round == pytest.approx(value["boosted_trees", "rmse", "validation"])
+    assert report.is_best.equals(report.model == "linear_regression")
+    written = spark.read.csv(str(tmp_path / "forecast"), header=True, escape='"')
+    assert len(written.columns) == 41 and written.where("product_rank > 1").count() > 0
+    assert report.value[report.measure == "forecast_rows"].sum() == written.count()
+
+
+@pytest.mark.parametrize("month", ["2024-01", "2024-08", "2025-01"])
+def test_a_replayed_forecast_knows_only_what_had_arrived(data_dir, replayed, month):
+    following = pd.Period(month) + 1
+    start = f"DATE '{following}-01'"
+    known = f"SELECT * FROM shipments WHERE date < {start} AND received_at < '{following}-11'"
+    scored = stored_models_sql.scored(inputs_sql.future(inputs_sql.features(known), start))
+    expected = run_sql(data_dir, f"{scored} WHERE model = 'boosted_trees'").to_pandas()
+    expected = expected.set_index(list(SERIES)).sort_index()
+    rows = replayed[replayed.date.astype(str) == f"{following}-01"]
+    assert rows.index.equals(expected.index)
+    np.testing.assert_allclose(rows.known_share, expected.weight_share, atol=1e-12)
+    np.testing.assert_allclose(rows.pred_share, expected.pred_share, atol=1e-12)
+
+    today = run_sql(data_dir, inputs_sql.shares()).to_pandas().set_index(list(SERIES))
+    for name, at in (("restated_share", month), ("actual_share", following)):
+        shares = today.weight_share[today.date.astype(str) == f"{at}-01"]
+        has_market = rows.index.droplevel("product").isin(shares.index.droplevel("product"))
+        np.testing.assert_allclose(
+            rows[name], shares.reindex(rows.index).fillna(0).where(has_market)
+        )
+
+
 def test_next_month_errors_match_numpy(spark, data_dir, models, next_month):
     report = frame(training.next_month_model_comparison(spark, data_dir, models))
     report = report.set_index(["split", "model"]).sort_index()

@@ -1,6 +1,8 @@
 """Stored tables under deliveries and revisions: repeated, interrupted and in any order."""
 
 import datetime as dt
+import random
+import re
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -11,11 +13,12 @@ from cargomix.jobs.deliveries import TrendStore
 from cargomix.operators.cleaning import roll_up
 from cargomix.operators.revisions import apply_revisions
 from cargomix.operators.shares import trend_panel
+from cargomix.plans import inputs, updates
 from cargomix.small_tables import small_table
 from cargomix.sources import keyed_table
 from cargomix.sources.keyed_table import KeyedTable
 from cargomix.streaming.runner import SHIPMENT_FIELDS
-from tests.tables import assert_same_table, day, feed, shipment, values
+from tests.tables import assert_same_table, day, feed, plan_of, shipment, values
 
 SCHEMA = "name string, size int"
 
@@ -45,7 +48,7 @@ def test_an_update_counts_once_and_earlier_states_stay_readable(spark, table):
 def test_replacing_a_part_writes_only_the_differences(spark, table):
     table.replace("first", sizes(spark, a=1, b=1, c=1, d=1))
     part = sizes(spark, a=0, b=0, c=0, e=0).select("name")
-    table.replace("second", sizes(spark, a=1, b=2, e=3), matching=part)
+    table.replace("second", sizes(spark, a=1, b=2, e=3), old=table.read(part))
     assert content(table.read()) == {"a": 1, "b": 2, "d": 1, "e": 3}
     changes = values(table.changed_by("second"), "name", "is_deleted")
     assert changes == [("b", False), ("c", True), ("e", False)]
@@ -55,6 +58,7 @@ def test_an_unfinished_update_is_invisible_and_can_be_redone(spark, table, tmp_p
     table.upsert("first", sizes(spark, a=1))
     table.upsert("second", sizes(spark, a=2, b=2))
     next(tmp_path.glob("*second/_SUCCESS")).unlink()
+    table = KeyedTable(table.folder, SCHEMA, ["name"])
     assert content(table.read()) == {"a": 1}
     with pytest.raises(SparkRuntimeException):
         table.upsert(
@@ -74,6 +78,23 @@ def test_a_read_does_not_grow_with_the_number_of_updates(spark, table, monkeypat
     assert len({file.rsplit("/", 1)[0] for file in table.read().inputFiles()}) <= 2
 
 
+def months_in(files) -> set[str]:
+    return {month for file in files for month in re.findall(r"/date=(\d+-\d+)", str(file))}
+
+
+def test_only_a_month_with_many_updates_is_written_again(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "UPDATES_PER_SNAPSHOT", 2)
+    schema = "date date, size int"
+    table = KeyedTable(folder, schema, ["date"])
+    for size, month in enumerate(["2024-01", "2024-02", "2024-02", "2024-02"]):
+        table.upsert(str(size), small_table(spark, [(day(month), size)], schema))
+    assert content(table.read()) == {day("2024-01"): 0, day("2024-02"): 3}
+    assert months_in(tmp_path.glob("*-months-*/*")) == {"2024-02"}
+    february = table.read(months=[day("2024-02")])
+    assert len(february.inputFiles()) == 1
+    assert re.search(r"PartitionFilters: .*date#\d+ = 2024-02-01", plan_of(february))
+
+
 HISTORY = [
     shipment("A", "UP-X", "2024-01", 20000, revenue=0.1),
     shipment("A", "UP-X", "2024-02", 30000),
@@ -99,9 +120,7 @@ def test_late_rows_restate_the_stored_panel_even_after_a_stop(spark, folder):
 
     everything = feed(spark, HISTORY + LATE)
     assert_same_table(store.rollup.read(), roll_up(everything), tolerance=0)
-    assert_same_table(
-        store.panel.read().drop("is_market_leader"), trend_panel(everything), tolerance=0
-    )
+    assert_same_table(store.read().drop("is_market_leader"), trend_panel(everything), tolerance=0)
     assert values(
         store.change_log("late"), "origin_city", "date", "change", "old_trend", "new_trend"
     ) == [
@@ -113,6 +132,45 @@ def test_late_rows_restate_the_stored_panel_even_after_a_stop(spark, folder):
     assert changes == ["inserted", "unchanged", "updated", "updated", "updated", "unchanged"]
 
 
+def test_a_delivery_opens_no_month_before_its_first(spark, folder, monkeypatch):
+    history = [shipment("A", "A-B", f"2024-0{month}", 30000 + month) for month in (1, 2, 3, 5)]
+    history += [shipment("B", "A-B", "2024-01", 9000), shipment("B", "A-B", "2024-02", 0)]
+    june = [shipment(product, "A-B", "2024-06", 20000) for product in "AB"]
+    store, opened, scan = TrendStore(folder), [], KeyedTable._scan
+    store.apply("history", feed(spark, history))
+
+    def watched_scan(table, parts):
+        opened.extend((rows := scan(table, parts)).inputFiles())
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "_scan", watched_scan)
+    store.apply("june", feed(spark, june))
+    assert min(months_in(opened)) == "2024-06"
+    expected = trend_panel(feed(spark, history + june))
+    assert_same_table(store.read().drop("is_market_leader"), expected, tolerance=0)
+
+
+def test_deliveries_with_gaps_and_credit_notes_equal_a_full_recomputation(spark, folder):
+    draw, store, seen = random.Random(4), TrendStore(folder, market_size=5), []
+    for delivery in range(4):
+        rows = [
+            shipment(draw.choice("ABC"), f"{route}-X", f"2024-0{month}", draw.choice((-9, 0, 4, 9)))
+            for route in range(40)
+            for month in draw.choices(range(draw.randint(1, 9), 10), k=draw.randint(0, 12))
+        ]
+        seen += rows
+        store.apply(str(delivery), feed(spark, rows))
+    store.apply("nothing", feed(spark, []))
+    expected = trend_panel(feed(spark, seen), market_size=5)
+    assert_same_table(store.read().drop("is_market_leader"), expected, tolerance=0)
+
+
+def test_the_revised_history_keeps_every_column(spark, data_dir, tmp_path):
+    updates.apply_shipment_revisions(spark, data_dir, str(tmp_path / "revised"))
+    written = spark.read.parquet(str(tmp_path / "revised"))
+    assert written.columns == [*inputs.shipments(spark, data_dir).columns, "is_revised"]
+
+
 def test_the_latest_revision_replaces_every_row_of_its_shipment(spark):
     def revision(revision_id, number, hour, kilos):
         row = shipment("A", "A-B", "2024-01", kilos, number=number)[:-1]
