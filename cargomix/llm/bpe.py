@@ -50,10 +50,11 @@ def encode_documents(
 
     def encode(batch: pa.RecordBatch) -> dict:
         ids, counts = shared.value.encode(batch["text"])
+        per_text = _binaries(ids.astype("<u4"), 4 * counts) if packed else as_lists(ids, counts)
         return {
             "doc_id": batch["doc_id"],
             "n_tokens": counts,
-            "token_ids": _binaries(ids.astype("<u4"), 4 * counts) if packed else as_lists(ids, counts),
+            "token_ids": per_text,
             "decoded_text": shared.value.decode(ids, counts) if decode else None,
         }
 
@@ -90,7 +91,9 @@ class ByteBpe:
         pairs = [tuple(merge.split(" ") if isinstance(merge, str) else merge) for merge in merges]
         # A pair that is listed twice has its later rank.
         pairs = reversed(dict.fromkeys(reversed(pairs)))
-        self._rules = MergeRules([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs])
+        self._rules = MergeRules(
+            [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs]
+        )
         self._byte_ids = np.array([vocabulary[character] for character in alphabet])
         self._added = {token["content"]: token["id"] for token in definition["added_tokens"]}
         self._classes = _character_classes()
@@ -127,7 +130,8 @@ class ByteBpe:
         lengths[is_added] = 1
 
         per_piece = lengths[codes]
-        return ids.astype(np.int32)[ranges(starts[codes], per_piece)], _sums(per_piece, piece_counts)
+        in_order = ids.astype(np.int32)[ranges(starts[codes], per_piece)]
+        return in_order, _sums(per_piece, piece_counts)
 
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[str]:
         """The texts of ids that lie end to end."""

@@ -8,7 +8,7 @@ from cargomix.workspace import materialize, materialize_observing
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For links ``(left, right)``, each linked ``node`` and the least node it reaches, its ``root``.
+    """For links ``(left, right)``, each ``node`` with the least node it reaches, its ``root``.
 
     Roots themselves get no row. In each round a node takes its least neighbour as its parent,
     links to parents jump to the grandparent, and all other links move to the parents of their

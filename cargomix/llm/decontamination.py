@@ -180,7 +180,8 @@ class _ItemIndex:
         for partition in self.partitions:
             for row, candidates in partition.candidates(hashes, sizes):
                 wanted, counts = self._shingles(candidates)
-                shared = np.add.reduceat(np.isin(wanted, by_text[row]), starts_of(counts), dtype=int)
+                is_held = np.isin(wanted, by_text[row])
+                shared = np.add.reduceat(is_held, starts_of(counts), dtype=int)
                 verified = shared / counts >= self.settings.containment
                 rows.extend([row] * verified.sum())
                 items.extend(candidates[verified])

@@ -169,9 +169,10 @@ class _Matcher:
             for ends in (beyond - 1, np.minimum(beyond, len(sentences))):
                 for start in np.flatnonzero(self._within_reach(so_far[ends] - so_far)):
                     run = words[borders[start] : borders[ends[start]]]
-                    inside = [at for at, word in enumerate(run) if (word,) in vector]
-                    found = self._unit_vector(run[min(inside, default=0) : max(inside, default=0) + 1])
-                    yield template, round(sum(vector.get(term, 0) * found[term] for term in found), 9)
+                    inside = [at for at, word in enumerate(run) if (word,) in vector] or [0]
+                    found = self._unit_vector(run[inside[0] : inside[-1] + 1])
+                    cosine = sum(vector.get(term, 0) * weight for term, weight in found.items())
+                    yield template, round(cosine, 9)
 
     def _known_words(self, texts: pa.Array) -> list[np.ndarray]:
         """For each text, the rows of ``parts`` for those of its words that some template has."""

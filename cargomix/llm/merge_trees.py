@@ -27,7 +27,7 @@ class MergeRules:
         self._no_rank = len(merges)
 
     def apply(self, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Merge inside pieces that lie end to end, until no pair has a rank; new ids and lengths."""
+        """Merge within pieces that lie end to end until no pair has a rank; new ids and lengths."""
         ids, starts = ids.astype(np.int64), starts_of(lengths)
         widths = 1 << np.frexp(lengths)[1]
         for width in np.unique(widths).tolist():

@@ -181,19 +181,20 @@ def _mentions(text: Column) -> Column:
     def without_overlaps(spans: Column, covered: Column) -> Column:
         def stays(span: Column, at: Column) -> Column:
             next_start = F.coalesce(F.get(spans, at + 1).start, span.end)
-            return (span.kind != DISCOVERED) | (covered[at] <= span.start) & (span.end <= next_start)
+            is_apart = (covered[at] <= span.start) & (span.end <= next_start)
+            return (span.kind != DISCOVERED) | is_apart
 
         return F.filter(spans, stays)
 
     def describe(span: Column, cut: Cut) -> Column:
-        value = cut(span.start, span.end)
+        value, after = cut(span.start, span.end), cut(span.end, span.end + CONTEXT_CHARACTERS)
         before = cut(F.greatest(span.start - CONTEXT_CHARACTERS, F.lit(0)), span.start)
         return F.struct(
             span.start.alias("start"),
             span.end.alias("end"),
             (span.kind != DISCOVERED).alias("is_seed"),
             F.xxhash64(value).alias("instance"),
-            _patterns(before, value, cut(span.end, span.end + CONTEXT_CHARACTERS)).alias("patterns"),
+            _patterns(before, value, after).alias("patterns"),
         )
 
     kept = let(

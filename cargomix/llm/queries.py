@@ -66,7 +66,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_leaks(docs, benchmark)
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Every document's number of tokens, and checksums of its ids and of their decoded text."""
     docs, tokenizer = read_table(spark, data_dir, "documents"), corpus_tokenizer(tokenizer_dir)
     return encode_documents(docs, tokenizer, packed=True, decode=True).select(
@@ -108,7 +110,7 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> Data
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's spans as ``kind:start:end``, with counts and a checksum of the known kinds."""
+    """Every document's spans as ``kind:start:end``, with the known kinds' counts and checksum."""
 
     def listed(spans: Column) -> Column:
         texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))

@@ -23,7 +23,7 @@ _GAIN_TIERS = 8
 
 
 def links_by_key(docs: DataFrame, key: str) -> DataFrame:
-    """Links ``(left, right)`` from each document to the first one with the same non-null ``key``."""
+    """Links ``(left, right)`` from each document to the first with the same non-null ``key``."""
     hubs = docs.groupBy(key).agg(F.min("doc_id").alias("right"), F.max("doc_id").alias("last"))
     shared = hubs.where(F.col("right") < F.col("last")).drop("last")
     spokes = join_lookup(docs.select(key, F.col("doc_id").alias("left")), shared, [key])
@@ -64,7 +64,8 @@ def assign_shards(
     rooms = _rooms([loads.get(shard, 0) for shard in range(shards)], total)
     known = join_lookup(rows, placed.select(F.col("node").alias(node), "shard"), [node], "left")
     unlinked = known.where(F.col("shard").isNull())
-    filled = known.dropna(subset="shard").unionByName(_deal(unlinked, F.col(own_weight), node, rooms))
+    dealt = _deal(unlinked, F.col(own_weight), node, rooms)
+    filled = known.dropna(subset="shard").unionByName(dealt)
     slotted = with_offsets(materialize(filled, "shards"), "slot", F.lit(1), [node], ["shard"])
     kept = (name for name in rows.columns if name not in (own_weight, node))
     return slotted.select(*(f"`{name}`" for name in kept), "shard", "slot")
@@ -141,7 +142,8 @@ def _within_quotas(movers: DataFrame, placed: DataFrame, capacity: int) -> DataF
     """
     pair = Window.partitionBy(F.least("shard", "target"), F.greatest("shard", "target"))
     swapped = F.when(F.count("*").over(pair) == 2, F.min("demand").over(pair)).otherwise(0)
-    excess, room = F.col("demand") - F.col("swapped"), F.greatest(capacity - F.col("load"), F.lit(0))
+    excess = F.col("demand") - F.col("swapped")
+    room = F.greatest(capacity - F.col("load"), F.lit(0))
     granted = F.least(share_of(room, F.sum(excess).over(Window.partitionBy("target"))), F.lit(1))
     loads = placed.groupBy(F.col("shard").alias("target")).agg(F.sum("weight").alias("load"))
     quotas = (

@@ -14,7 +14,7 @@ from cargomix.llm.expressions import let, running
 
 Cut = Callable[[Column, Column], Column]
 
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 def find_matches(text: Column, pattern: str) -> Column:

@@ -94,7 +94,8 @@ class ToxicityModel:
             bars = np.where(scores >= THRESHOLD, np.minimum(worst, THRESHOLD), np.inf)
             offends = sentence_scores >= bars[owners]
             lengths = pc.utf8_length(sentences).to_numpy()
-            starts = starts_of(lengths) - starts_of(pc.utf8_length(batch["text"]).to_numpy())[owners]
+            text_starts = starts_of(pc.utf8_length(batch["text"]).to_numpy())
+            starts = starts_of(lengths) - text_starts[owners]
             trimmed = pc.utf8_length(pc.utf8_rtrim_whitespace(sentences.filter(offends)))
             spans = pa.StructArray.from_arrays(
                 [starts[offends], starts[offends] + trimmed.to_numpy(), sentence_scores[offends]],
@@ -127,7 +128,8 @@ def fit_toxicity(
         clean=F.count_if(~F.col("toxic")),
     )
     if not (seen["toxic"] and seen["clean"]):
-        return ToxicityModel({}, -np.inf, float(np.log((seen["toxic"] + 0.5) / (seen["clean"] + 1))))
+        odds = (seen["toxic"] + 0.5) / (seen["clean"] + 1)
+        return ToxicityModel({}, -np.inf, float(np.log(odds)))
     examples = join_lookup(texts, firsts, ["doc_id"])
     cues = _choose_cues(examples, seen["toxic"], seen["clean"], settings)
     bags, evidence = _sample(examples, list(cues), settings), np.array(list(cues.values()))

@@ -55,7 +55,8 @@ def rule_table(
     spark: SparkSession, sites: Mapping[str, str], patterns: Mapping[str, str]
 ) -> DataFrame:
     """The ``rules`` for ``judge_urls``, from verdicts by rule. Long lists are read as tables."""
-    rows = [(SITE, *rule) for rule in sites.items()] + [(PATTERN, *rule) for rule in patterns.items()]
+    by_kind = {SITE: sites, PATTERN: patterns}
+    rows = [(kind, *rule) for kind, verdicts in by_kind.items() for rule in verdicts.items()]
     return small_table(spark, rows, "kind string, rule string, verdict string")
 
 
@@ -140,7 +141,8 @@ def _site_regex(rule: Column) -> Column:
 
 
 def _pattern_regex(rule: Column) -> Column:
-    body = F.regexp_replace(F.regexp_replace(rule, r"^\|\||\|$", ""), r"[\p{Punct}&&[^*^]]", r"\\$0")
+    unanchored = F.regexp_replace(rule, r"^\|\||\|$", "")
+    body = F.regexp_replace(unanchored, r"[\p{Punct}&&[^*^]]", r"\\$0")
     body = F.regexp_replace(F.regexp_replace(body, r"\*+", ".*"), r"\^", r"(?:\\A|\\z|[^a-z0-9])")
     start, end = F.when(rule.startswith("||"), _LABEL_START), F.when(rule.endswith("|"), r"\z")
     return F.concat_ws("", F.lit("(?is)"), start, body, end)
