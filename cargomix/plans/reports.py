@@ -8,6 +8,7 @@ from cargomix.mixes.neighbours import nearest_routes
 from cargomix.mixes.vectors import route_mixes
 from cargomix.models.smoothing import forecast_volumes
 from cargomix.operators import network_reports, trend_reports
+from cargomix.operators.backhaul import imbalances
 from cargomix.operators.cleaning import roll_up
 from cargomix.operators.peers import add_peer_features, add_size_quartiles
 from cargomix.operators.share_shift import decompose_shifts
@@ -77,6 +78,11 @@ def corridor_product_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return network_reports.corridor_shares(inputs.shares(spark, data_dir), cities)
 
 
+def backhaul_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where aircraft fly back with room to spare, and what cargo earns in either direction."""
+    return imbalances(roll_up(inputs.shipments(spark, data_dir)))
+
+
 def network_share_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a product's network share moved on its routes, between them, or with new ones."""
     return decompose_shifts(inputs.shares(spark, data_dir))

@@ -189,3 +189,15 @@ SELECT {ROUTE}, {month_after("date")} AS date, months, weight AS latest_weight,
     max(alpha) FILTER (ties) AS alpha, arg_max(level, alpha) FILTER (ties) AS pred_weight,
     arg_max(rmse, alpha) FILTER (ties) AS rmse, arg_max(rmse, alpha) AS last_value_rmse
 FROM fits GROUP BY ALL"""
+
+BACKHAUL_IMBALANCE = f"""
+WITH markets AS (
+    SELECT {MARKET}, sum(benchmark_actual_weight) AS total_weight,
+        if(total_weight > 0, sum(exact_revenue) / total_weight, 0) AS revenue_per_kg
+    FROM ({rollup()}) GROUP BY {MARKET}),
+returns(destination_city, origin_city, date, weight, price) AS (SELECT * FROM markets)
+SELECT {MARKET}, total_weight, coalesce(weight, 0) AS return_weight, revenue_per_kg,
+    coalesce(price, 0) AS return_revenue_per_kg,
+    1 - greatest(return_weight, 0) / total_weight AS imbalance
+FROM markets LEFT JOIN returns USING ({MARKET})
+WHERE total_weight > 25000 AND (total_weight, destination_city) > (return_weight, origin_city)"""
