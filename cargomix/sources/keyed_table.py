@@ -136,7 +136,7 @@ class KeyedTable:
 
     def _complete_updates(self) -> Iterator[_Update]:
         """Newest first. A complete update never changes, so its folder is listed only once."""
-        for name in reversed(self.folder.names()):
+        for name in (each for each in reversed(self.folder.names()) if each[0] not in "._"):
             if not name.startswith(_UPDATE):
                 raise ValueError(f"{self.folder.path} holds {name!r}, which is no update")
             number, *rest = name.removeprefix(_UPDATE).split("-", 3)
