@@ -43,8 +43,11 @@ def encode_documents(
     """For every row: ``doc_id``, ``n_tokens`` and the ``token_ids`` of its whole text.
 
     The ids are an array, or with ``packed`` little-endian 32-bit integers in one binary value.
-    ``decode`` adds ``decoded_text``, made from the ids in the same pass. A null text has no
-    tokens. No special tokens are added, but those spelled out in a text get their own ids.
+    ``decode`` adds ``decoded_text``, made from the ids in the same pass. No special tokens are
+    added, but those spelled out in a text get their own ids.
+
+    A null or empty text has no tokens, and none is truncated. Repeated rows and null ids are passed
+    on, other columns are ignored, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 

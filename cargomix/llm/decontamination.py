@@ -57,8 +57,9 @@ def find_leaks(
     """Every ``doc_id`` and ``item_id`` whose exact ``containment`` reaches that of the settings.
 
     ``benchmark`` has ``item_id`` and ``text``; its repeated rows count once. An item with fewer
-    words than a shingle is no evidence and matches nothing. Each row of ``docs`` is searched on
-    its own, and null ids are passed on.
+    words than a shingle is no evidence and matches nothing. Each row of ``docs`` is searched whole
+    and on its own, repeated or not, and null ids are passed on. Null and empty texts and empty
+    tables give no rows, and other columns are ignored.
     """
     return _leaks(ids_and_texts(docs), "doc_id", benchmark, settings)
 

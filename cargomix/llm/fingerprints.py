@@ -41,7 +41,11 @@ class Fingerprinter:
         return 1 << self.bin_bits
 
     def add_to(self, docs: DataFrame, name: str = "fingerprint") -> DataFrame:
-        """Every row of ``docs`` with the fingerprint of its ``text`` as the column ``name``."""
+        """Every row of ``docs`` with the fingerprint of its ``text`` as the column ``name``.
+
+        It depends on the whole text and on nothing else. Repeated rows and all other columns stay
+        as they are, and an empty table stays empty.
+        """
         return docs.withColumn(name, self.fingerprint("text"))
 
     def fingerprint(self, text: Column | str) -> Column:

@@ -49,7 +49,8 @@ def near_duplicate_classes(
     """Each ``doc_id`` with its ``class_id``, the least id that a chain of near copies reaches.
 
     Null and blank texts are copies of each other. Rows that share an id are one document, judged
-    by the text with the greatest SHA-256. Rows without an id are left out.
+    by the text with the greatest SHA-256. Rows without an id are left out. Texts of any length are
+    compared whole, other columns are ignored, and an empty table gives no rows.
     """
     return _classes(docs, settings).select("doc_id", "class_id")
 

@@ -94,7 +94,8 @@ def find_personal_data(
 
     The spans are in the order of ``KNOWN_KINDS`` and then ``DISCOVERED``, and by start within a
     kind. Known kinds may overlap each other; a discovered span overlaps nothing. The spans depend
-    on no other column, a null text has none, and repeated texts add no confidence.
+    on no other column, a null or empty text has none, and a long one is searched whole. Repeated
+    texts add no confidence. Every row and every other column stays; an empty table stays empty.
     """
     key, more = spare_name(docs, "digest"), spare_name(docs, "discovered")
     found = discover_identifiers(docs, settings).spans.toDF(key, more)

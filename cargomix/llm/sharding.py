@@ -39,7 +39,8 @@ def assign_shards(
     shard gets the same weight, give or take a few rows; a linked group that is heavier than that
     is split. ``links`` has two ids, ``left`` and ``right``, in either order. A repeated link
     weighs more, and links to unknown ids are ignored. Linked rows with the same ``doc_id`` stay
-    together, and rows without an id have no links. Earlier ``shard`` and ``slot`` are replaced.
+    together, and rows without an id have no links. Ties go by a hash of the id. Earlier ``shard``
+    and ``slot`` columns are replaced, all others stay, and an empty table gives no rows.
     """
     if shards < 1:
         raise ValueError(f"there must be at least one shard, not {shards}")

@@ -66,7 +66,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     The site ``rule`` or the ``pattern`` that decided is added too; a URL that nothing fits is
     allowed. Columns with these names are replaced. A null URL, or one without ``://``, has an
     empty host and path. ``rules`` has ``kind``, ``rule`` and ``verdict``; rows with an empty rule
-    or another kind or verdict are ignored.
+    or another kind or verdict are ignored, and repeated ones count once. Of equally good rules the
+    last in code-point order is named. Repeated pages stay, and without rules all are allowed.
     """
     key, kind = spare_name(pages, "address"), spare_name(pages, "kind")
     host, rest = _host_and_rest(F.col("url"))

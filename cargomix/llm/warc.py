@@ -40,7 +40,8 @@ def write_archives(
 ) -> DataFrame:
     """Write every row of ``page_id``, ``url`` and ``html`` as a record of its own gzip member.
 
-    Returns each new ``archive`` with its number of ``records``. Null fields are written as empty.
+    Returns each new ``archive`` with its number of ``records``. Null fields are written as empty,
+    repeated rows each time and long pages whole. Other columns are ignored; no rows make no files.
     The folder must be empty or missing. A file gets its name only once it is complete, so a task
     that is lost and run again leaves no partial archive.
     """

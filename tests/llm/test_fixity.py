@@ -39,9 +39,8 @@ def test_written_archives_hold_every_page_once(spark, tmp_path):
         (3, "", long),
     ]
     folder = tmp_path / "a b"
-    manifest = write_archives(
-        small_table(spark, rows, PAGES).coalesce(1), str(folder), FETCHED, 300
-    )
+    pages = small_table(spark, rows, PAGES).selectExpr("0 AS archive", "*", "0 AS records")
+    manifest = write_archives(pages.coalesce(1), str(folder), FETCHED, 300)
     assert values(manifest, "records", order=["archive"]) == [2, 2, 1]
 
     found = []
@@ -51,7 +50,7 @@ def test_written_archives_hold_every_page_once(spark, tmp_path):
         found.append((row.url, gzip.decompress(member).partition(b"\r\n\r\n")[2][:-4].decode()))
     assert found == [("", ""), ("http://x/a%20b%0D%0A", "é"), *(row[1:] for row in rows[2:])]
     with pytest.raises(FileExistsError):
-        write_archives(small_table(spark, rows, PAGES), str(folder), FETCHED)
+        write_archives(pages, str(folder), FETCHED)
 
 
 def test_each_kind_of_damage_is_located_and_blamed_on_its_replica(spark, tmp_path):
