@@ -2,7 +2,10 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the
 ``labels`` and ``benchmark`` tables. All but the last return the columns that they were given.
-Null and empty texts pass the filters like any clean text, as copies of each other.
+
+A null or empty text is clean, and all such texts are copies of each other. Texts of any length
+are processed whole. A repeated row leaves one copy, a row without an id is never taken for a
+duplicate, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +27,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class of exact and near copies."""
+    """Keep the document with the least id of each class of exact and near copies."""
     return drop_near_duplicates(docs)
 
 
