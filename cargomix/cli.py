@@ -81,7 +81,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _runs(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Publish the forecast of every run in a table of settings, and fail if one gives nothing."""
-    runs = configured_runs.validate_runs(spark.read.parquet(args.table))
+    runs = configured_runs.validate_runs(spark.read.parquet(args.table), args.learners.models)
     files = _files(args)
     sources = {"local": files, "gcs": replace(files, path=args.input_uri or args.input)}
     forecasts = configured_runs.carry_out(runs, sources, Folder(spark, args.output))
@@ -148,6 +148,11 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "file": {"help": "path or URI of a TOML, JSON or YAML settings file"},
     "table": {"help": "Parquet table with one row of settings for each run"},
     "--input-uri": {"help": "where runs with the source gcs read, if not at --input"},
+    "--learners": {
+        "type": _settings_argument,
+        "default": ForecastSettings(),
+        "help": "settings file whose model settings all runs share",
+    },
     "--all-products": {"action": "store_true", "help": "publish every product, not only leaders"},
     "--input": {"required": True, "help": "path or URI to read"},
     "--output": {"required": True, "help": "folder for the CSV; an earlier output is replaced"},
@@ -174,7 +179,7 @@ _COMMANDS = {
     "validate": (_validate, "--input", "--date-format", "--rows"),
     "trends": (_trends, *_FILES, *_LIMITS, "--output"),
     "run": (_run, "file"),
-    "runs": (_runs, "table", *_FILES, "--input-uri", "--output"),
+    "runs": (_runs, "table", *_FILES, "--input-uri", "--learners", "--output"),
     "forecast": (_forecast, *_FILES, "--settings", "--output", "--all-products", "--report"),
     "next-month": (_next_month, *_FILES, "--settings", "--output"),
     "train": (_train, *_FILES, "--settings", "--model"),

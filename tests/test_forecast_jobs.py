@@ -39,6 +39,10 @@ prediction_date = "2025-04"
 boosted_trees = { trees = 2, max_depth = 2 }
 random_forest = { trees = 2, max_depth = 2 }
 """
+RUN_SCHEMA = (
+    "run_name string, data_source string, market_size double, trend_threshold double, "
+    "scaling_method string, prediction_date string, output_path string"
+)
 
 
 @pytest.fixture(scope="module")
@@ -199,8 +203,7 @@ def test_configured_runs_neither_stop_nor_overwrite_each_other(
             ("tape", "tape", 25000.0, 0.02, None, "2025-02", "tape"),
             ("no_number", "local", math.nan, 0.02, None, "2025-02", None),
         ],
-        "run_name string, data_source string, market_size double, trend_threshold double, "
-        "scaling_method string, prediction_date string, output_path string",
+        RUN_SCHEMA,
     )
     sources = {"local": FileInput(extracts), "gcs": FileInput(Path(extracts).as_uri())}
     with caplog.at_level(logging.WARNING):
@@ -225,6 +228,15 @@ def test_configured_runs_neither_stop_nor_overwrite_each_other(
         assert reason in caplog.text
 
 
+def test_the_runs_command_reads_and_writes_where_it_is_told(spark, extracts, tmp_path):
+    (tmp_path / "run.toml").write_text(SETTINGS)
+    run = "r", "local", 25000.0, 0.02, None, "2025-02", "leaders"
+    small_table(spark, [run], RUN_SCHEMA).write.parquet(str(tmp_path / "runs"))
+    places = "--input", extracts, "--output", tmp_path, "--learners", tmp_path / "run.toml"
+    assert command("runs", tmp_path / "runs", *places) == 0
+    assert len(published(tmp_path / "leaders" / "run_name=r")) == 6
+
+
 def test_an_unreadable_source_fails_only_after_the_other_runs_have_published(
     extracts, folder, tmp_path
 ):
