@@ -234,7 +234,9 @@ def _tree_options(settings: BoostingSettings | ForestSettings) -> dict:
 
 
 def _curve(errors: Sequence[tuple[float | None, float | None]]) -> list[BoostingRound]:
-    """The rounds with these train and validation errors."""
+    """The rounds with these train and validation errors, which are also logged."""
+    for round_no, (_, error) in enumerate(errors, start=1):
+        log.info("boosting round %d: validation error %s", round_no, error)
     best, _ = stopping_rounds([error for _, error in errors], None)
     return [BoostingRound(at, *pair, at == best) for at, pair in enumerate(errors, start=1)]
 

@@ -58,6 +58,12 @@ def _require_counts(settings: object, *names: str) -> None:
             raise SettingsError(f"{name} must be a whole number of at least 1, not {value!r}")
 
 
+def _require_fractions(settings: object, *names: str) -> None:
+    for name in names:
+        if not (isinstance(value := getattr(settings, name), Real) and 0 < value <= 1):
+            raise SettingsError(f"{name} must lie above 0 and be at most 1, not {value!r}")
+
+
 @dataclass(frozen=True, kw_only=True)
 class TreeSettings:
     """What both tree learners take.
@@ -72,9 +78,7 @@ class TreeSettings:
 
     def __post_init__(self):
         _require_counts(self, "trees", "max_depth", "min_leaf_rows", "max_bins")
-        for name in ("row_fraction", "feature_fraction"):
-            if not (is_usable_limit(value := getattr(self, name)) and 0 < value <= 1):
-                raise SettingsError(f"{name} must lie above 0 and be at most 1, not {value!r}")
+        _require_fractions(self, "row_fraction", "feature_fraction")
         if not is_usable_limit(self.min_gain):
             raise SettingsError(f"min_gain must be a number of at least 0, not {self.min_gain!r}")
 
@@ -98,6 +102,9 @@ class BoostingSettings(TreeSettings):
     def __post_init__(self):
         super().__post_init__()
         require_choice("eval_metric", self.eval_metric, ("rmse", "mae"))
+        _require_fractions(self, "learning_rate")
+        if self.patience is not None:
+            _require_counts(self, "patience")
 
 
 @dataclass(frozen=True)

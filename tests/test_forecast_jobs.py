@@ -91,7 +91,7 @@ def test_the_forecast_command_runs_every_stage(spark, extracts, tmp_path, caplog
     sizes = [len(published(tmp_path / name)) for name in ("metrics", "importance", "rounds")]
     assert sizes == [9, 4 * 26, 2]
     for reported in (
-        "validation: 36 rows", "random_forest on test", "selected linear", "(shapley)"
+        "validation: 36 rows", "random_forest on test", "selected linear", "(shapley)", "round 2"
     ):
         assert reported in caplog.text
 
@@ -262,6 +262,7 @@ def test_an_unreadable_source_fails_only_after_the_other_runs_have_published(
         {"boosted_trees": {"leaves": 31}},
         {"boosted_trees": {"eval_metric": "auc"}},
         {"boosted_trees": {"row_fraction": 0}},
+        {"boosted_trees": {"learning_rate": "fast"}},
         {"random_forest": {"trees": 0}},
         {"random_forest": {"min_gain": -1}},
     ],
