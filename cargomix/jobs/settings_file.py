@@ -43,7 +43,7 @@ def parse_settings(text: str, path: str) -> dict[str, Any]:
 
 @dataclass(frozen=True)
 class FileRun:
-    """Publishes ``forecast`` and ``report`` in ``output``, beside the lines in ``quarantine``."""
+    """A run that publishes the CSV folders ``forecast`` and ``report`` in ``output``."""
 
     files: FileInput
     output: Folder
@@ -64,7 +64,7 @@ class FileRun:
         output = Folder(spark, _location(values, "output_path"))
         files = FileInput(
             _location(values, INPUT_SETTINGS[source]),
-            (output / "quarantine").path,
+            values.get("quarantine_path"),
             values.get("strict", False),
             values.get("date_format"),
         )

@@ -100,7 +100,7 @@ class FeaturePanel:
         return _complete(*self._all_months)
 
     def month(self, month: dt.date | None) -> DataFrame:
-        """The rows of one month. Unless all months are at hand, only its files are read."""
+        """The rows of one month. Unless all months are at hand, the others are not stored."""
         if "rows" in vars(self):
             return in_month(self.rows, month)
         up_to_month = self.route_features.where(F.col("date") <= date_of(month))

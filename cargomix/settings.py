@@ -20,6 +20,7 @@ SETTING_NAMES = (
     "input_path",
     "input_uri",
     "output_path",
+    "quarantine_path",
     "publish",
     "strict",
     "date_format",

@@ -61,7 +61,7 @@ def test_each_malformed_line_is_kept_with_its_first_reason(spark, tmp_path):
     write_lines(tmp_path / "1", HEADER, "A\tB\tNA\t2024-03-05", *(line for line, _ in faults))
     write_lines(tmp_path / "2", HEADER.replace("date", "Date"), "A\tB\tC\t2024-01\t1\t1\t1")
     write_lines(tmp_path / "3", f"{HEADER}\tpieces", "")
-    files = MarketFiles.read(spark, tmp_path.as_uri()).stored()
+    files = MarketFiles.read(spark, tmp_path.as_uri())
 
     faults.append(("A\tB\tC\t2024-01\t1\t1\t1", "missing_column"))
     assert values(files.malformed(), "line_text", "reason") == sorted(faults)
