@@ -58,11 +58,16 @@ KNOWN_KINDS = {
     ),
 }
 
-# What might be an identifier: letters and digits with inner punctuation, or groups of digits,
-# that hold a digit or an at sign.
+# Short groups of digits belong together across a space or bracket; long or dotted numbers do not.
+_GROUP_GAP = (
+    r"(?<=[0-9])(?<![0-9]{6})(?<!\.[0-9]{1,3})"
+    r"\)? ?(?:\((?=[0-9]++\) ?[0-9]))?"
+    r"(?=[0-9]{1,8}+(?!\.?[0-9]))"
+)
+# What might be an identifier: letters and digits with inner punctuation, with a digit or at sign.
 _CANDIDATE = (
-    r"(?<![\p{L}\p{N}._/@+-])(?=\(?[\p{L}._/+-]*+[0-9@])(?:@|\((?=[0-9]++\)))?"
-    r"[\p{L}\p{N}]++(?:(?:[._/@+-]|(?<=[0-9])\)? ?(?=[0-9]))[\p{L}\p{N}]++)*+"
+    r"(?<![\p{L}\p{N}._/@+-])(?=\(?[\p{L}._/+-]*+[0-9@])(?:[@+]|\((?=[0-9]++\)))?"
+    r"[\p{L}\p{N}]++(?:(?:[._/@+-]|" + _GROUP_GAP + r")[\p{L}\p{N}]++)*+"
 )
 
 
@@ -72,11 +77,14 @@ class BootstrapSettings:
 
     Seeds have trust 1, and a discovered instance the confidence of its best pattern. Trust thus
     fades with every step away from the seeds, which keeps the search from drifting.
+    ``more_seeds`` is a table whose ``value`` column lists identifiers that are known to be private,
+    such as some customer numbers.
     """
 
     min_confidence: float = 0.7
     doubt: float = 1.0
     max_rounds: int = 4
+    more_seeds: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -135,7 +143,10 @@ def discover_identifiers(
     mentions = materialize(keyed.select("digest", F.inline(_mentions(F.col("text")))), "mentions")
     edges = mentions.select("instance", F.explode("patterns").alias("pattern")).distinct()
     edges = materialize(edges, "pattern-graph")
-    seeds = mentions.where("is_seed").select("instance", F.lit(1.0).alias("trust")).distinct()
+    seeds = mentions.where("is_seed").select("instance")
+    if settings.more_seeds is not None:
+        seeds = seeds.union(settings.more_seeds.select(F.xxhash64(F.col("value").cast("string"))))
+    seeds = seeds.distinct().withColumn("trust", F.lit(1.0))
     seeds, seen = materialize_observing(seeds, "seeds", trusted=F.count("*"))
 
     trusted = seeds

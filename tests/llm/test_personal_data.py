@@ -13,6 +13,7 @@ from cargomix.llm.personal_data import (
     known_spans,
     redact_personal_data,
 )
+from cargomix.small_tables import small_table
 from tests.llm.corpus import assert_columns_kept, documents, rows_table
 from tests.tables import plan_of, run_sql, values
 
@@ -84,6 +85,19 @@ def test_patterns_lead_from_seeds_to_identifiers_of_other_forms(spark):
     assert discovered(max_rounds=4) == by_context | {"(040) 555-0177"}
 
 
+def test_given_seeds_and_learnt_shapes_find_what_the_known_forms_miss(spark):
+    cards = [card for card in map(str, range(4 * 10**15, 4 * 10**15 + 90)) if is_card(card)]
+    texts = [
+        f"{card}, +1 (200) 555-010{at}, client no. KD-9000{at}" for at, card in enumerate(cards)
+    ]
+    # Side by side, these run together into matches that fail their checks.
+    texts.append("+1 (300) 555-0199 4111111111111111, client no. XY-123456, order AB-12")
+    known = small_table(spark, [(f"KD-9000{at}",) for at in range(9)], "value string")
+    redacted = redact_personal_data(documents(spark, texts), BootstrapSettings(more_seeds=known))
+    expected = "[IDENTIFIER] [IDENTIFIER], client no. [IDENTIFIER], order AB-12"
+    assert values(redacted, "text", order=["doc_id"])[-1] == expected
+
+
 def test_redaction_covers_overlaps_odd_rows_and_very_long_texts(spark):
     runs = " ".join(part * 100_000 for part in ("a", "1", "1.2 ", "a."))
     cases = [
