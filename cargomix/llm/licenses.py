@@ -9,7 +9,7 @@ another, and make a file's result independent of the rest of the corpus.
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cargomix.llm.batches import map_texts
 from cargomix.llm.license_templates import RESERVED, TEMPLATES
-from cargomix.llm.words import split_sentences, split_words
+from cargomix.llm.words import Words, split_sentences, split_words
 from cargomix.operators.lookups import join_lookup
 from cargomix.workspace import materialize
 
@@ -113,7 +113,7 @@ class _Matcher:
     def __init__(self, templates: Sequence[tuple[str, str]], min_similarity: float):
         self.min_similarity = min_similarity
         self.licenses = [name for name, _ in templates]
-        wordings = _word_lists([text for _, text in templates])
+        wordings = _word_lists(split_words(pa.array([text for _, text in templates], pa.string())))
         self.lengths = [len(words) for words in wordings]
 
         users = defaultdict(set)
@@ -134,12 +134,21 @@ class _Matcher:
         self.parts = np.array(list(parts.values())).reshape(len(parts), len(templates))
 
     def best_matches(self, texts: pa.Array) -> Iterator[tuple[str | None, float | None]]:
-        """Each text's licence and similarity."""
-        for text, known in zip(texts, self._known_words(texts), strict=True):
-            possible = np.flatnonzero(self._within_reach(self.parts[np.unique(known)].sum(axis=0)))
+        """Each text's licence and similarity. Only texts that could fit are cut into sentences."""
+        possible = [
+            np.flatnonzero(self._within_reach(self.parts[np.unique(known)].sum(axis=0)))
+            for known in self._known_words(split_words(texts))
+        ]
+        by_text = [
+            split_sentences(text.as_py()) if len(templates) else []
+            for text, templates in zip(texts, possible, strict=True)
+        ]
+        words = split_words(pa.array(chain(*by_text), pa.string()))
+        sentences = zip(_word_lists(words), self._known_words(words))
+        for templates, own in zip(possible, by_text, strict=True):
             matches = [
                 (self.licenses[at] != RESERVED, similarity, self.lengths[at], self.licenses[at])
-                for at, similarity in self._similarities(text, possible)
+                for at, similarity in self._similarities([*islice(sentences, len(own))], templates)
                 if similarity >= self.min_similarity
             ]
             _, similarity, _, name = max(matches, default=[None] * 4)
@@ -149,19 +158,20 @@ class _Matcher:
         """A cosine is at most the length of that part of the template whose words are there."""
         return covered >= self.min_similarity**2 - 1e-9
 
-    def _similarities(self, text: pa.Scalar, templates: np.ndarray) -> Iterator[tuple[int, float]]:
+    def _similarities(
+        self, sentences: list[tuple[list[str], np.ndarray]], templates: np.ndarray
+    ) -> Iterator[tuple[int, float]]:
         """From each sentence on, try the runs that end just before and after a template's length.
 
         Words that the template lacks are trimmed off both ends, such as "this file is".
         """
-        if not len(templates):
+        if not sentences:
             return
-        sentences = split_sentences(text.as_py())
-        wordings = _word_lists(sentences)
+        wordings, known_words = zip(*sentences, strict=True)
         words = [word for wording in wordings for word in wording]
         borders = np.cumsum([0, *map(len, wordings)])
         parts = self.parts[:, templates]
-        covered = [parts[known].sum(axis=0) for known in self._known_words(pa.array(sentences))]
+        covered = [parts[known].sum(axis=0) for known in known_words]
         covered = np.cumsum([np.zeros(len(templates)), *covered], axis=0)
         for template, so_far in zip(templates, covered.T, strict=True):
             vector = self.vectors[template]
@@ -174,11 +184,10 @@ class _Matcher:
                     cosine = sum(vector.get(term, 0) * weight for term, weight in found.items())
                     yield template, round(cosine, 9)
 
-    def _known_words(self, texts: pa.Array) -> list[np.ndarray]:
+    def _known_words(self, words: Words) -> list[np.ndarray]:
         """For each text, the rows of ``parts`` for those of its words that some template has."""
-        words = split_words(texts)
         rows = pc.index_in(words.vocabulary, self.words).fill_null(-1).to_numpy()[words.codes]
-        counts = np.bincount(words.owners[rows >= 0], minlength=len(texts))
+        counts = np.bincount(words.owners[rows >= 0], minlength=len(words.counts))
         return np.split(rows[rows >= 0], np.cumsum(counts)[:-1])
 
     def _unit_vector(self, words: list[str]) -> dict[tuple[str, ...], float]:
@@ -188,8 +197,7 @@ class _Matcher:
         return {term: weight / length for term, weight in weights.items()}
 
 
-def _word_lists(texts: list[str]) -> list[list[str]]:
-    words = split_words(pa.array(texts, pa.string()))
+def _word_lists(words: Words) -> list[list[str]]:
     spelled = words.vocabulary.to_numpy(zero_copy_only=False)[words.codes].tolist()
     return [spelled[start:end] for start, end in pairwise([0, *np.cumsum(words.counts)])]
 
