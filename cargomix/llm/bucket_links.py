@@ -4,10 +4,11 @@
    near copies of a text under one label.
 2. Where several labels remain, a count of each document's private shingles proves most of them
    too different to match anybody. That clears the buckets made by common passages.
-3. What is left is compared across labels, in pairs of blocks of bounded size. Only links that
-   join two labels leave a task.
+3. What is left is compared across labels, in pairs of blocks of bounded size. A crowd recurs in
+   many bands, so buckets with the same pivot are taken as one. Only links that join two labels
+   leave a task.
 
-So the links connect exactly what all similar pairs of bucket mates would connect.
+So every link is verified, and the links connect all that similar bucket mates would connect.
 """
 
 import numpy as np
@@ -38,9 +39,12 @@ def bucket_links(
     labelled = (
         followers.where("crowd > 2")
         .join(labels, "doc_id", "left")
-        .select("bucket", "doc_id", "size", F.coalesce("label", "doc_id").alias("label"))
+        .select("bucket", "doc_id", "size", "pivot", F.coalesce("label", "doc_id").alias("label"))
     )
-    open_members = materialize(_could_still_match(labelled, bags, similarity), "open-members")
+    by_pivot = _could_still_match(labelled, bags, similarity).select(
+        F.col("pivot.doc_id").alias("bucket"), "doc_id", "size", "label"
+    )
+    open_members = materialize(by_pivot.distinct(), "open-members")
     tiles = _tiles(open_members, block_shingles).join(bags, "doc_id").groupBy("bucket", "a", "b")
     between_labels = tiles.applyInArrow(
         lambda tile: _spanning_links(tile, similarity), "left long, right long"
@@ -100,7 +104,7 @@ def _could_still_match(labelled: DataFrame, bags: DataFrame, similarity: float)
     )
     shared = F.col("size") - or_zero("private")
     at_best = _similar(shared, F.col("size"), F.greatest("least_size", shared), similarity)
-    return unsettled.join(private, "doc_id", "left").where(at_best).select(*labelled.columns)
+    return unsettled.join(private, "doc_id", "left").where(at_best)
 
 
 def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
