@@ -65,7 +65,7 @@ class ToxicityModel:
         """For every row: ``doc_id``, its ``score`` from 0 to 1 and its ``offending`` sentences.
 
         Those have a ``start`` and ``end`` in code points and their own ``score``. They are the
-        sentences of a toxic document that reach ``THRESHOLD``, or else all its worst. A null or
+        sentences of a toxic document that reach ``THRESHOLD``, or else its worst ones. A null or
         empty text scores the leak, and a long one is read whole. Repeated rows and null ids are
         passed on, other columns are ignored, and an empty table gives no rows.
         """
