@@ -7,7 +7,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +18,9 @@ from cargomix.workspace import ship_library
 # Work arrays are some dozen times the size of their texts, so Spark's own batches are cut down.
 BATCH_BYTES = 2 << 20
 BATCH_ROWS = 1 << 12
+# What Spark sends to Python at once is held twice outside the JVM's heap, and again in the worker.
+TRANSFER_BYTES = 2 * BATCH_BYTES
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def ids_and_texts(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -48,11 +51,20 @@ def map_batches(
             parts = (np.cumsum(costs, dtype=np.int64) - costs) // BATCH_BYTES
             for start, end in pairwise([*np.flatnonzero(np.diff(parts, prepend=-1)), len(batch)]):
                 yield pa.RecordBatch.from_pydict(work(batch[start:end]), arrow_schema)
+        # The worker outlives its task, and would keep these pages through stages without Python.
+        pa.default_memory_pool().release_unused()
 
     ship_library(rows.sparkSession)
+    _limit_transfers(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
+def _limit_transfers(spark: SparkSession) -> None:
+    """Lower the session's Arrow batches to ``TRANSFER_BYTES``, unless it has chosen a size."""
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
+
+
 def starts_of(lengths: np.ndarray) -> np.ndarray:
     """Where each run begins when runs of these lengths lie end to end."""
     return np.cumsum(lengths) - lengths
