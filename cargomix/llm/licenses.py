@@ -42,6 +42,9 @@ def scan_licenses(
     Without either, the last three are null. A licence file that fits no template is
     ``UNRECOGNISED``, and still shields its folder from those further up. Of several in a folder
     the most similar counts, then the last by name. A file without a path inherits nothing.
+
+    A null or empty text has no notice of its own, and a long one is searched whole. Repeated rows
+    and null ids are passed on, other columns are ignored, and an empty table gives no rows.
     """
     is_license_file = F.col("path").rlike(_LICENSE_FILE)
     notices = find_notices(files, templates, min_similarity).withColumns(
