@@ -13,6 +13,7 @@ from cargomix.operators.cleaning import roll_up
 from cargomix.operators.peers import add_peer_features, add_size_quartiles
 from cargomix.operators.share_shift import decompose_shifts
 from cargomix.operators.shares import store_latest_month
+from cargomix.operators.substitution import substitutions
 from cargomix.plans import inputs
 from cargomix.sources.tables import read_table
 
@@ -83,6 +84,11 @@ def backhaul_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     return imbalances(roll_up(inputs.shipments(spark, data_dir)))
 
 
+def product_substitution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which products take over the cargo that another loses, and how much leaves its routes."""
+    return substitutions(inputs.shares(spark, data_dir))
+
+
 def network_share_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a product's network share moved on its routes, between them, or with new ones."""
     return decompose_shifts(inputs.shares(spark, data_dir))

@@ -201,3 +201,21 @@ SELECT {MARKET}, total_weight, coalesce(weight, 0) AS return_weight, revenue_per
     1 - greatest(return_weight, 0) / total_weight AS imbalance
 FROM markets LEFT JOIN returns USING ({MARKET})
 WHERE total_weight > 25000 AND (total_weight, destination_city) > (return_weight, origin_city)"""
+
+PRODUCT_SUBSTITUTION = f"""
+WITH panel AS (SELECT product, {MARKET}, benchmark_actual_weight AS kilos FROM ({shares()})),
+earlier AS (SELECT product, {ROUTE}, {month_after("date")} AS date, kilos AS had FROM panel),
+changes AS (
+    SELECT product, {MARKET}, coalesce(kilos, 0) - coalesce(had, 0) AS change
+    FROM panel FULL JOIN earlier USING (product, {MARKET})),
+markets AS (
+    SELECT {MARKET}, first(product ORDER BY change DESC, product) FILTER (change > 0) AS successor,
+        greatest(max(change), 0) AS best_gain, sum(change) AS net,
+        -sum(least(change, 0)) AS losses
+    FROM changes
+    JOIN (SELECT {MARKET} FROM panel INTERSECT SELECT {MARKET} FROM earlier) USING ({MARKET})
+    GROUP BY ALL)
+SELECT product, successor, count(*) AS route_months, -sum(change) AS lost_weight,
+    -sum(change * least(best_gain, losses) / losses) AS taken_over_weight,
+    sum(change * least(net, 0) / losses) AS left_route_weight
+FROM changes JOIN markets USING ({MARKET}) WHERE change < 0 GROUP BY ALL"""
