@@ -256,6 +256,19 @@ def test_the_number_of_cores_does_not_change_a_forest(spark, monkeypatch):
     assert forests[0].ensemble().nodes == forests[1].ensemble().nodes
 
 
+def test_a_forest_grown_in_small_passes_has_the_same_trees(spark, monkeypatch):
+    columns = dict(zip("abcdey", np.random.default_rng(7).integers(999, size=(6, 2000)).tolist()))
+    table = numbers_table(spark, **columns)
+    keyed = table.selectExpr("*", "date '2024-01-01' AS date", "'train' AS split")
+    trainer = TreeTrainer(TrainingSet(keyed, "y", FEATURES))
+    # With this many bins, the lower levels do not fit into one small pass.
+    settings = ForestSettings(20, max_depth=5, max_bins=800)
+    in_small_passes = trainer.random_forest(settings)
+    assert in_small_passes.model.getMaxMemoryInMB() == 8
+    monkeypatch.setattr("cargomix.models.trees.FOREST_HISTOGRAM_MB", 256)
+    assert trainer.random_forest(settings).ensemble().nodes == in_small_passes.ensemble().nodes
+
+
 def test_subsampling_and_least_gain_reach_the_learners(steps):
     options = {"max_depth": 1, "row_fraction": 0.5, "feature_fraction": 0.4, "min_gain": 0.25}
     trainer = TreeTrainer(steps)
