@@ -1,5 +1,7 @@
 """Least squares, tree models, metrics and attributions on small tables."""
 
+import time
+
 import numpy as np
 import pytest
 from pyspark import SparkContext
@@ -19,7 +21,7 @@ from cargomix.models.storage import (
     save_forecaster,
     tree_models,
 )
-from cargomix.models.trees import TreeTrainer, stopping_rounds
+from cargomix.models.trees import BoostingResult, TreeTrainer, stopping_rounds
 from cargomix.operators.scaling import SimpleScaler
 from cargomix.settings import BoostingSettings, ForestSettings, ModelSettings
 from cargomix.small_tables import small_table
@@ -269,6 +271,30 @@ def test_a_forest_grown_in_small_passes_has_the_same_trees(spark, monkeypatch):
     assert trainer.random_forest(settings).ensemble().nodes == in_small_passes.ensemble().nodes
 
 
+@pytest.fixture
+def running_fits(monkeypatch) -> list[int]:
+    """Stands in for the tree learners, and notes how many were running as each one started."""
+    running, seen, stump = [], [], TreeEnsemble(STUMP, ["a"])
+    stump.ensemble = lambda max_depth: stump
+
+    def fit(trainer, settings):
+        running.append(settings)
+        seen.append(len(running))
+        time.sleep(0.5)
+        running.remove(settings)
+        return stump
+
+    monkeypatch.setattr(TreeTrainer, "random_forest", fit)
+    monkeypatch.setattr(TreeTrainer, "boosted_trees", lambda *call: BoostingResult(fit(*call), []))
+    return seen
+
+
+def test_the_models_of_a_large_table_are_fitted_in_turn(steps, running_fits, monkeypatch):
+    monkeypatch.setitem(steps.sizes, "train", 3_000_000)
+    assert tuple(compare(steps).models) == MODEL_NAMES
+    assert running_fits == [1, 1]
+
+
 def test_subsampling_and_least_gain_reach_the_learners(steps):
     options = {"max_depth": 1, "row_fraction": 0.5, "feature_fraction": 0.4, "min_gain": 0.25}
     trainer = TreeTrainer(steps)
