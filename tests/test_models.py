@@ -295,6 +295,20 @@ def test_the_models_of_a_large_table_are_fitted_in_turn(steps, running_fits, mon
     assert running_fits == [1, 1]
 
 
+def test_early_stopping_hands_the_learner_no_empty_partitions(steps, monkeypatch):
+    partitions, fit = [], RandomForestRegressor.fit
+
+    def counting(learner, rows):
+        partitions.append(rows.rdd.getNumPartitions())
+        return fit(learner, rows)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", counting)
+    model, curve = TreeTrainer(steps).boosted_trees(BoostingSettings(6, max_depth=1, patience=9))
+    assert partitions == [1] * 6
+    train, validation = evaluate(steps.table, "y", {"boosted": model})
+    assert curve[-1][1:3] == pytest.approx((train.rmse, validation.rmse))
+
+
 def test_subsampling_and_least_gain_reach_the_learners(steps):
     options = {"max_depth": 1, "row_fraction": 0.5, "feature_fraction": 0.4, "min_gain": 0.25}
     trainer = TreeTrainer(steps)
