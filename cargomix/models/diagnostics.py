@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cargomix.columns import LABEL
-from cargomix.concurrency import run_together
 from cargomix.functions.numbers import mean_absolute, root_mean_square
 from cargomix.models.base import ShareModel, TrainingSet
 from cargomix.models.evaluation import best_model, evaluate
@@ -96,7 +95,7 @@ def tune_forest(
         )
         return {depth: deepest.ensemble(max_depth=depth) for depth in depths}
 
-    forests = run_together(data.spark, {size: partial(fit_all_depths, size) for size in leaf_sizes})
+    forests = trainer.run_fits({size: partial(fit_all_depths, size) for size in leaf_sizes})
     simplest_first = {
         f"depth {depth}, leaves of {size}": (depth, size)
         for depth in sorted(depths)

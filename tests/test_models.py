@@ -309,6 +309,12 @@ def test_early_stopping_hands_the_learner_no_empty_partitions(steps, monkeypatch
     assert curve[-1][1:3] == pytest.approx((train.rmse, validation.rmse))
 
 
+def test_the_forests_of_a_large_table_are_tuned_in_turn(steps, running_fits, monkeypatch):
+    monkeypatch.setitem(steps.sizes, "train", 3_000_000)
+    assert diagnostics.tune_forest(steps, depths=(1,)).count() == 2
+    assert running_fits == [1, 1]
+
+
 def test_subsampling_and_least_gain_reach_the_learners(steps):
     options = {"max_depth": 1, "row_fraction": 0.5, "feature_fraction": 0.4, "min_gain": 0.25}
     trainer = TreeTrainer(steps)
