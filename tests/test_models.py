@@ -315,6 +315,27 @@ def test_the_forests_of_a_large_table_are_tuned_in_turn(steps, running_fits, mon
     assert running_fits == [1, 1]
 
 
+def is_scored_in_batches(model, table) -> bool:
+    return "ArrowEvalPython" in model.score(table)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_forest_of_a_large_table_predicts_the_same_in_batches(steps, comparison, monkeypatch):
+    monkeypatch.setitem(steps.sizes, "validation", 3_000_000)
+    monkeypatch.setattr("cargomix.models.ensemble.BLOCK_ROWS", 7)
+    small = comparison.models["random_forest"]
+    large = TreeTrainer(steps).random_forest(ForestSettings(5, 4))
+    assert is_scored_in_batches(large, steps.table) and not is_scored_in_batches(small, steps.table)
+    assert predictions(large, steps.table).tolist() == predictions(small, steps.table).tolist()
+
+
+def test_a_forest_with_too_many_nodes_to_fetch_still_scores(steps, comparison, monkeypatch):
+    monkeypatch.setitem(steps.sizes, "validation", 3_000_000)
+    monkeypatch.setattr("cargomix.models.trees.MAX_NODES", 10)
+    large = TreeTrainer(steps).random_forest(ForestSettings(5, 4))
+    expected = predictions(comparison.models["random_forest"], steps.table)
+    assert predictions(large, steps.table).tolist() == expected.tolist()
+
+
 def test_subsampling_and_least_gain_reach_the_learners(steps):
     options = {"max_depth": 1, "row_fraction": 0.5, "feature_fraction": 0.4, "min_gain": 0.25}
     trainer = TreeTrainer(steps)
