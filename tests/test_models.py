@@ -336,6 +336,16 @@ def test_a_forest_with_too_many_nodes_to_fetch_still_scores(steps, comparison, m
     assert predictions(large, steps.table).tolist() == expected.tolist()
 
 
+def test_boosting_on_a_large_table_predicts_the_same_in_batches(steps, comparison, monkeypatch):
+    monkeypatch.setitem(steps.sizes, "validation", 3_000_000)
+    large = TreeTrainer(steps).boosted_trees(BoostingSettings(5, max_depth=4)).model
+    assert is_scored_in_batches(large, steps.table)
+    expected = predictions(comparison.models["boosted_trees"], steps.table)
+    assert predictions(large, steps.table) == pytest.approx(expected, abs=1e-12)
+    for row in large.explain(large.score(steps.rows("validation"))).collect():
+        assert row.base_value + sum(row.contributions) == pytest.approx(row.prediction, abs=1e-9)
+
+
 def test_subsampling_and_least_gain_reach_the_learners(steps):
     options = {"max_depth": 1, "row_fraction": 0.5, "feature_fraction": 0.4, "min_gain": 0.25}
     trainer = TreeTrainer(steps)
