@@ -346,6 +346,16 @@ def test_boosting_on_a_large_table_predicts_the_same_in_batches(steps, compariso
         assert row.base_value + sum(row.contributions) == pytest.approx(row.prediction, abs=1e-9)
 
 
+def test_a_comparison_on_a_large_table_finds_the_same_errors(steps, comparison, monkeypatch):
+    monkeypatch.setitem(steps.sizes, "validation", 3_000_000)
+    large = compare(steps, ModelSettings(BoostingSettings(5, max_depth=4), ForestSettings(5, 4)))
+    assert large.best_name == comparison.best_name
+    assert is_scored_in_batches(large.best, steps.table)
+    for found, expected in zip(large.metrics, comparison.metrics, strict=True):
+        assert found[:3] == expected[:3]
+        assert found[3:] == pytest.approx(expected[3:], rel=1e-10)
+
+
 def test_subsampling_and_least_gain_reach_the_learners(steps):
     options = {"max_depth": 1, "row_fraction": 0.5, "feature_fraction": 0.4, "min_gain": 0.25}
     trainer = TreeTrainer(steps)
