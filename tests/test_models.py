@@ -7,7 +7,7 @@ import pytest
 from pyspark import SparkContext
 from pyspark.ml.regression import RandomForestRegressor
 
-from cargomix.models import diagnostics, explanation
+from cargomix.models import diagnostics, explanation, tree_math
 from cargomix.models.base import MODEL_NAMES, TrainingSet
 from cargomix.models.comparison import compare
 from cargomix.models.ensemble import Node, TreeEnsemble
@@ -123,6 +123,36 @@ def test_tree_contributions_are_the_shapley_values_by_definition(spark, rows):
         assert row.base_value + sum(row.contributions) == pytest.approx(row.prediction, abs=1e-12)
 
 
+def full_tree(random, depth):
+    if depth == 0:
+        return random.normal()
+    split = int(random.integers(4)), random.random(), random.uniform(0.1, 0.9)
+    return *split, full_tree(random, depth - 1), full_tree(random, depth - 1)
+
+
+@pytest.mark.parametrize("depth", [1, 3, 6])
+def test_rows_that_a_branch_treats_alike_are_explained_once(depth, monkeypatch):
+    random = np.random.default_rng(8)
+    tree, columns = full_tree(random, depth), random.random((5, 4000))
+    add, rule = tree_math.add_contributions, tree_math.quadrature(depth)
+    expected, found = np.ones_like(columns), np.ones_like(columns)
+    for start in range(0, 4000, 100):
+        add(tree, columns[:, start : start + 100], rule, {}, expected[:, start : start + 100])
+
+    rows_at_leaves = []
+
+    def counting(branch, rows, *rest):
+        if not isinstance(branch, tuple):
+            rows_at_leaves.append(rows.shape[1])
+        add(branch, rows, *rest)
+
+    monkeypatch.setattr(tree_math, "add_contributions", counting)
+    add(tree, columns, rule, {}, found)
+    np.testing.assert_allclose(found, expected, rtol=0, atol=1e-12)
+    assert (found[4] == 1).all()
+    assert len(rows_at_leaves) == 2**depth and max(rows_at_leaves) <= 512
+
+
 STUMP = [
     Node(1, 1, False, "a", 0.5, 0.0, 4),
     Node(1, 2, True, "", 0.0, 10.0, 3),
